@@ -1,8 +1,10 @@
 """Order-dependent helpers that stay distributed when one group holds a large share of the rows.
 
-A plain ``row_number().over(partitionBy(g).orderBy(o))`` sends each group to a single task. Here groups
-are first range-partitioned on (g, o), so a hot group is spread over many tasks; each slice is numbered
-locally and shifted by the row counts of the earlier slices of the same group (a small table).
+A plain ``row_number().over(partitionBy(g).orderBy(o))`` sends each group to a single task. Here a group
+larger than ``slice_rows`` is cut into slices by equal ranges of its ordering key (from its exact count,
+minimum and maximum, so the cut is the same however often a stage is recomputed). Each slice is numbered
+in its own window partition and shifted by the row counts of the earlier slices of the group, which form
+a small table.
 """
 
 from __future__ import annotations
@@ -12,9 +14,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+SLICE_ROWS_KEY = "convlake.slice.rows"
+DEFAULT_SLICE_ROWS = 1_000_000
 
-def _partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+
+def slice_rows(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get(SLICE_ROWS_KEY, str(DEFAULT_SLICE_ROWS)))
+
+
+def _join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join on keys with null-safe equality, keeping the left key columns."""
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
+    cond = None
+    for c in keys:
+        term = F.col(c).eqNullSafe(F.col(f"_r_{c}"))
+        cond = term if cond is None else cond & term
+    return left.join(renamed, cond, how).drop(*[f"_r_{c}" for c in keys])
 
 
 def number_within(
@@ -22,29 +37,47 @@ def number_within(
     group: Sequence[str],
     order: Sequence[Column | str],
     name: str = "rn",
-    partitions: int | None = None,
+    slice_by: Column | None = None,
+    rows_per_slice: int | None = None,
 ) -> DataFrame:
     """Add ``name``: 1-based position of each row inside its group in the given order.
 
-    The order must be unique within a group (add a tie-breaker) so that the result is deterministic.
+    The order must be unique within a group, so that the numbering is deterministic. ``slice_by`` is a
+    numeric expression that never decreases along the order; it defaults to the first order column.
     """
     group = list(group)
+    dummy = not group
+    if dummy:
+        df, group = df.withColumn("_all", F.lit(0)), ["_all"]
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
-    n = partitions or _partitions(df)
-    ranged = df.repartitionByRange(n, *[F.col(g) for g in group], *order_cols).withColumn(
-        "_slice", F.spark_partition_id()
-    )
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy(*group, "_slice").orderBy(*order_cols))
+    key = slice_by if slice_by is not None else F.col(order[0])
+    target = rows_per_slice or slice_rows(df)
+
+    keyed = df.withColumn("_k", key.cast("double"))
+    sizes = (
+        keyed.groupBy(*group)
+        .agg(F.count(F.lit(1)).alias("_n"), F.min("_k").alias("_lo"), F.max("_k").alias("_hi"))
+        .filter(F.col("_n") > target)
+        .withColumn("_parts", F.ceil(F.col("_n") / target))
     )
-    counts = ranged.groupBy(*group, "_slice").agg(F.count(F.lit(1)).alias("_cnt"))
+    joined = _join_on_keys(keyed, sizes, group, "left")
+    span = F.col("_hi") - F.col("_lo")
+    cut = F.floor((F.col("_k") - F.col("_lo")) / span * F.col("_parts"))
+    sliced = joined.withColumn(
+        "_slice",
+        F.when(F.col("_parts").isNull() | (span <= 0) | F.col("_k").isNull(), F.lit(0))
+        .otherwise(F.least(F.col("_parts") - 1, cut))
+        .cast("long"),
+    ).drop("_k", "_n", "_lo", "_hi", "_parts")
+
+    local = sliced.withColumn("_local", F.row_number().over(Window.partitionBy(*group, "_slice").orderBy(*order_cols)))
+    counts = sliced.groupBy(*group, "_slice").agg(F.count(F.lit(1)).alias("_cnt"))
     before = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_cnt").over(before), F.lit(0))).drop("_cnt")
-    return (
-        local.join(offsets, [*group, "_slice"], "inner")
-        .withColumn(name, (F.col("_offset") + F.col("_local")).cast("long"))
-        .drop("_slice", "_local", "_offset")
-    )
+    keys = [*group, "_slice"]
+    out = _join_on_keys(local, offsets, keys, "inner")
+    out = out.withColumn(name, (F.col("_offset") + F.col("_local")).cast("long")).drop("_slice", "_local", "_offset")
+    return out.drop("_all") if dummy else out
 
 
 def bounded_frame(
@@ -52,24 +85,22 @@ def bounded_frame(
     group: Sequence[str],
     position: str,
     reach: int,
-    aggregates: dict[str, Column],
-    frame: tuple[int, int],
+    aggregates: dict[str, tuple[Column, tuple[int, int]]],
 ) -> DataFrame:
-    """Window aggregates over a bounded frame of ``position`` (consecutive 1-based numbers per group).
+    """Window aggregates over frames that reach back at most ``reach`` rows.
 
-    Rows are cut into blocks of ``reach`` positions; every row is also copied into the next block, so a
-    frame reaching back at most ``reach`` rows lies inside one block of at most 2 x reach rows. Each
-    window partition is therefore bounded however large the group is.
-    ``aggregates`` maps output names to window-free aggregate expressions (e.g. ``F.avg("loss")``),
-    evaluated over rows ``frame = (start, end)`` relative to the current row (start >= -reach, end <= 0).
+    ``position`` must number the rows of each group 1, 2, 3, ... (see ``number_within``). Rows are cut
+    into blocks of ``reach`` positions and every row is also copied into the next block, so any frame
+    ``(start, end)`` with ``-reach <= start <= end <= 0`` lies inside one block of at most 2 x reach rows.
+    Each window partition is therefore bounded however large the group is.
+    ``aggregates`` maps an output name to (window-free aggregate expression, (start, end)).
     """
     group = list(group)
     block = F.floor((F.col(position) - 1) / reach).cast("long")
     own = df.withColumn("_block", block).withColumn("_own", F.lit(True))
     prev = df.withColumn("_block", block + 1).withColumn("_own", F.lit(False))
-    both = own.unionByName(prev)
-    w = Window.partitionBy(*group, "_block").orderBy(position).rowsBetween(*frame)
-    out = both
-    for out_name, agg in aggregates.items():
-        out = out.withColumn(out_name, agg.over(w))
+    out = own.unionByName(prev)
+    base = Window.partitionBy(*group, "_block").orderBy(position)
+    for out_name, (agg, frame) in aggregates.items():
+        out = out.withColumn(out_name, agg.over(base.rowsBetween(*frame)))
     return out.filter("_own").drop("_block", "_own")
