@@ -104,3 +104,31 @@ def bounded_frame(
     for out_name, (agg, frame) in aggregates.items():
         out = out.withColumn(out_name, agg.over(base.rowsBetween(*frame)))
     return out.filter("_own").drop("_block", "_own")
+
+
+def nearest_rank(
+    df: DataFrame,
+    group: Sequence[str],
+    value: str,
+    tiebreak: str,
+    percents: Sequence[int],
+    prefix: str = "p",
+) -> DataFrame:
+    """Nearest-rank percentiles per group: the smallest value with at least p% of the group at or below it.
+
+    The rank ceil(p * n / 100) is computed in integers, so no floating-point rounding moves it; values are
+    ranked with the skew-safe ``number_within``. Returns group columns plus ``{prefix}{p}`` per percent.
+    """
+    group = list(group)
+    ranked = number_within(df.select(*group, value, tiebreak), group, [value, tiebreak], name="_rk",
+                           slice_by=F.col(value))
+    sizes = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
+    targets = sizes.select(
+        *group, F.explode(F.array(*[F.struct(F.lit(int(p)).alias("p"),
+                                             F.floor((F.col("_n") * int(p) + 99) / 100).cast("long").alias("k"))
+                                    for p in percents])).alias("t")
+    ).select(*group, "t.p", "t.k")
+    hits = _join_on_keys(ranked, targets, group, "inner").filter(F.col("_rk") == F.col("k"))
+    return hits.groupBy(*group).pivot("p", [int(p) for p in percents]).agg(F.first(value)).select(
+        *group, *[F.col(str(int(p))).alias(f"{prefix}{int(p)}") for p in percents]
+    )

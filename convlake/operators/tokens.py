@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from convlake.functions.jsonlines import readable_conversations
 from convlake.functions.text import conversation_text, conversation_tokens, tokens
-from convlake.operators.ordering import number_within
+from convlake.operators.ordering import nearest_rank, number_within
 
 IGNORE_INDEX = -100  # label value a causal-LM loss skips
 
@@ -27,21 +27,22 @@ def tokenize_truncate(corpus: DataFrame, max_tokens: int = 2048) -> DataFrame:
 
 
 def truncation_stats(corpus: DataFrame, max_tokens: int = 2048) -> DataFrame:
-    """Per (dataset, version, split): truncation count and rate, min/max/mean and nearest-rank p50/p90.
-
-    percentile_disc keeps one counter per distinct token count, so its state is bounded by the number
-    of distinct lengths rather than by rows.
-    """
-    counted = token_counts(corpus, "dataset", "version", "split")
-    return counted.groupBy("dataset", "version", "split").agg(
+    """Per (dataset, version, split): truncation count and rate, min/max/mean and nearest-rank p50/p90."""
+    keys = ["dataset", "version", "split"]
+    counted = token_counts(corpus, *keys, "line_id")
+    over = F.col("n_tokens") > max_tokens
+    stats = counted.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("samples"),
-        F.count(F.when(F.col("n_tokens") > max_tokens, 1)).alias("truncated"),
-        (F.count(F.when(F.col("n_tokens") > max_tokens, 1)) / F.count(F.lit(1))).alias("truncated_rate"),
+        F.count(F.when(over, 1)).alias("truncated"),
+        (F.count(F.when(over, 1)) / F.count(F.lit(1))).alias("truncated_rate"),
         F.min("n_tokens").cast("int").alias("min_tokens"),
         F.max("n_tokens").cast("int").alias("max_tokens"),
         F.avg("n_tokens").alias("mean_tokens"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY n_tokens)").cast("int").alias("p50_tokens"),
-        F.expr("percentile_disc(0.9) WITHIN GROUP (ORDER BY n_tokens)").cast("int").alias("p90_tokens"),
+    )
+    pct = nearest_rank(counted, keys, "n_tokens", "line_id", [50, 90])
+    return stats.join(pct, keys, "left").select(
+        *keys, "samples", "truncated", "truncated_rate", "min_tokens", "max_tokens", "mean_tokens",
+        F.col("p50").cast("int").alias("p50_tokens"), F.col("p90").cast("int").alias("p90_tokens"),
     )
 
 
