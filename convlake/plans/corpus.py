@@ -116,3 +116,13 @@ def version_fallback(spark: SparkSession, base: str, versions: list[int] | None
         top = lines.agg(F.max("version").alias("v")).first()["v"] or 0
         versions = list(range(1, int(top) + 3))
     return corpus.version_fallback(lines, versions)
+
+
+def corpus_prepare(spark: SparkSession, base: str, dataset: str | None = None, version: int = 0, max_tokens: int = 2048) -> DataFrame:
+    """Prepared samples of a dataset version (all datasets by default, version 0)."""
+    from convlake.operators.chat import prepare_samples
+
+    lines = _lines(spark, base).filter(F.col("version") == version)
+    if dataset is not None:
+        lines = lines.filter(F.col("dataset") == dataset)
+    return prepare_samples(lines, max_tokens)

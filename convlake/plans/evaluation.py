@@ -120,3 +120,10 @@ def dead_heads(spark: SparkSession, base: str) -> DataFrame:
 
 def dead_heads_by_layer(spark: SparkSession, base: str) -> DataFrame:
     return heads.dead_heads_by_layer(read_table(spark, base, "head_couplings"))
+
+
+def phase_budget(spark: SparkSession, base: str) -> DataFrame:
+    from convlake.operators.workflow import phase_budget as budget
+
+    hist = runs.history(read_table(spark, base, "iteration_files"))
+    return budget(hist, read_table(spark, base, "log_lines"), read_table(spark, base, "gen_requests"))
