@@ -19,8 +19,9 @@ def stream_table(spark: SparkSession, base: str, name: str, max_files_per_trigge
 
     A glob is used so that both a single parquet file and a folder of growing part files work.
     """
-    schema = read_table(spark, base, name).schema
+    pattern = f"{base.rstrip('/')}/{name}*.parquet"
+    schema = spark.read.parquet(pattern).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(f"{base.rstrip('/')}/{name}*.parquet")
+    return reader.parquet(pattern)
