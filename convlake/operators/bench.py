@@ -61,8 +61,10 @@ def leaderboard_topk(results: DataFrame, suite: str, k: int = 10) -> DataFrame:
 
 def bench_compare(results: DataFrame, baseline: str, candidate: str) -> DataFrame:
     latest = latest_attempts(results.filter(F.col("model").isin(baseline, candidate)))
-    rate = lambda m: F.count(F.when((F.col("model") == m) & F.col("success"), 1)) / F.count(
-        F.when(F.col("model") == m, F.col("success")))
+
+    def rate(m):
+        return F.count(F.when((F.col("model") == m) & F.col("success"), 1)) / F.count(F.when(F.col("model") == m, F.col("success")))
+
     agg = latest.groupBy("suite", "category").agg(rate(baseline).alias("base_rate"), rate(candidate).alias("cand_rate"))
     b, c = F.col("base_rate"), F.col("cand_rate")
     return agg.withColumn("improvement_pct", F.when(b.isNotNull() & (b != 0), 100.0 * (c - b) / b))

@@ -29,9 +29,11 @@ def test_balanced_golden(spark, base):
 
 def test_chain_golden(spark, base):
     # made-up study history: iterations 1..9 with low loss and no overfitting
-    body = lambda i: json.dumps({"iteration": i, "timestamp": "2026-01-01T00:00:00", "config": {"learning_rate": 1e-4,
-                                 "max_steps": 500, "batch_size_per_device": 2, "lora_r": 16, "lora_alpha": 32},
-                                 "metrics": {"loss": 2.0, "avg_loss": 2.1, "perplexity": 7.4, "num_steps": 100}})
+    def body(i):
+        return json.dumps({"iteration": i, "timestamp": "2026-01-01T00:00:00",
+                           "config": {"learning_rate": 1e-4, "max_steps": 500, "batch_size_per_device": 2, "lora_r": 16, "lora_alpha": 32},
+                           "metrics": {"loss": 2.0, "avg_loss": 2.1, "perplexity": 7.4, "num_steps": 100}})
+
     files = spark.createDataFrame(
         [(f"runs/s1/iterations_summary/iter_{i}.json", 1, None, body(i)) for i in range(1, 10)],
         "path string, study_id long, modified timestamp, body string")
