@@ -54,6 +54,13 @@ def newest_files(files: DataFrame, by: list[str]) -> DataFrame:
     )
 
 
+def newest_paths(log: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """Newest file per key (default run_id): greatest file_mtime, ties to the greatest log_path."""
+    by = by or ["run_id"]
+    files = log.groupBy(*by, "log_path").agg(F.max("file_mtime").alias("file_mtime"))
+    return files.groupBy(*by).agg(F.max_by("log_path", F.struct("file_mtime", "log_path")).alias("log_path"))
+
+
 def latest_log(log: DataFrame) -> DataFrame:
     return newest_files(file_table(log), ["run_id"]).select("run_id", "log_path", "file_mtime", "files", "lines")
 
@@ -70,7 +77,7 @@ def _tail(points: DataFrame, k: int) -> DataFrame:
 
 def run_metrics(log: DataFrame) -> DataFrame:
     """Per run: newest file, point count, final loss, mean of the last <= 10 points, perplexity (inf if none)."""
-    newest = latest_log(log).select("run_id", "log_path")
+    newest = newest_paths(log)
     pts = numbered_points(log.join(newest.select("log_path"), "log_path", "left_semi"))
     per_file = pts.groupBy("log_path").agg(
         F.count(F.lit(1)).alias("n_points"), F.max_by("loss", "line_no").alias("final_loss")
@@ -111,7 +118,7 @@ def loss_trailing10(log: DataFrame) -> DataFrame:
 
 
 def log_tail5(log: DataFrame) -> DataFrame:
-    newest = latest_log(log).select("log_path")
+    newest = newest_paths(log).select("log_path")
     pts = numbered_points(log.join(newest, "log_path", "left_semi"))
     return _tail(pts, 5).select("run_id", "from_end", "line_no", "loss")
 
@@ -203,7 +210,7 @@ def log_name_ts(log: DataFrame) -> DataFrame:
 
 def best_checkpoint(log: DataFrame) -> DataFrame:
     """Lowest evaluation loss in each run's newest file, at step 5 x (loss points before the eval line)."""
-    newest = latest_log(log).select("run_id", "log_path")
+    newest = newest_paths(log)
     lines = unique_lines(log.join(newest.select("log_path"), "log_path", "left_semi"), "run_id", "line")
     marked = lines.select(
         "run_id", "log_path", "line_no", pat.loss_point("line").alias("loss"), pat.eval_loss("line").alias("eval_loss")
@@ -219,7 +226,7 @@ def best_checkpoint(log: DataFrame) -> DataFrame:
 
 def log_summary_fallback(log: DataFrame, runs: DataFrame) -> DataFrame:
     """Summary for every planned run (study_id, iteration); +inf loss and perplexity without log or points."""
-    newest = newest_files(file_table(log), ["study_id", "iteration"]).select("study_id", "iteration", "log_path")
+    newest = newest_paths(log, ["study_id", "iteration"])
     pts = loss_points(log.join(newest.select("log_path"), "log_path", "left_semi"))
     per_file = pts.groupBy("log_path").agg(
         F.count(F.lit(1)).alias("n_points"), F.max_by("loss", "line_no").alias("final_loss")

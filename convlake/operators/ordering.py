@@ -44,40 +44,46 @@ def number_within(
 
     The order must be unique within a group, so that the numbering is deterministic. ``slice_by`` is a
     numeric expression that never decreases along the order; it defaults to the first order column.
+    The input is materialized once (it is read by three branches: sizes, local numbers, slice counts).
     """
+    from convlake.session import materialize
+
     group = list(group)
-    dummy = not group
-    if dummy:
-        df, group = df.withColumn("_all", F.lit(0)), ["_all"]
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
     key = slice_by if slice_by is not None else F.col(order[0])
     target = rows_per_slice or slice_rows(df)
-
-    keyed = df.withColumn("_k", key.cast("double"))
-    sizes = (
-        keyed.groupBy(*group)
-        .agg(F.count(F.lit(1)).alias("_n"), F.min("_k").alias("_lo"), F.max("_k").alias("_hi"))
-        .filter(F.col("_n") > target)
-        .withColumn("_parts", F.ceil(F.col("_n") / target))
-    )
-    joined = _join_on_keys(keyed, sizes, group, "left")
+    keyed = materialize(df.withColumn("_k", key.cast("double")))
     span = F.col("_hi") - F.col("_lo")
-    cut = F.floor((F.col("_k") - F.col("_lo")) / span * F.col("_parts"))
-    sliced = joined.withColumn(
-        "_slice",
-        F.when(F.col("_parts").isNull() | (span <= 0) | F.col("_k").isNull(), F.lit(0))
-        .otherwise(F.least(F.col("_parts") - 1, cut))
-        .cast("long"),
-    ).drop("_k", "_n", "_lo", "_hi", "_parts")
+    cut = F.least(F.col("_parts") - 1, F.floor((F.col("_k") - F.col("_lo")) / span * F.col("_parts")))
+    whole = F.col("_parts").isNull() | (span <= 0) | F.col("_k").isNull()
+
+    parts = None
+    if group:
+        sizes = (
+            keyed.groupBy(*group)
+            .agg(F.count(F.lit(1)).alias("_n"), F.min("_k").alias("_lo"), F.max("_k").alias("_hi"))
+            .filter(F.col("_n") > target)
+            .withColumn("_parts", F.ceil(F.col("_n") / target))
+        )
+        sliced = _join_on_keys(keyed, sizes, group, "left")
+    else:
+        # one group: its size and key range are three numbers, used as literals
+        stats = keyed.agg(F.count(F.lit(1)).alias("n"), F.min("_k").alias("lo"), F.max("_k").alias("hi")).first()
+        parts = -(-stats["n"] // target) if stats["n"] > target else None
+        sliced = keyed.withColumn("_parts", F.lit(parts).cast("long")).withColumn("_lo", F.lit(stats["lo"]).cast("double")) \
+            .withColumn("_hi", F.lit(stats["hi"]).cast("double"))
+    sliced = sliced.withColumn("_slice", F.when(whole, F.lit(0)).otherwise(cut).cast("long")).drop(
+        "_k", "_n", "_lo", "_hi", "_parts")
 
     local = sliced.withColumn("_local", F.row_number().over(Window.partitionBy(*group, "_slice").orderBy(*order_cols)))
+    if not group and parts is None:
+        # a single slice of at most rows_per_slice rows: positions need no offsets
+        return local.withColumn(name, F.col("_local").cast("long")).drop("_slice", "_local")
     counts = sliced.groupBy(*group, "_slice").agg(F.count(F.lit(1)).alias("_cnt"))
     before = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_cnt").over(before), F.lit(0))).drop("_cnt")
-    keys = [*group, "_slice"]
-    out = _join_on_keys(local, offsets, keys, "inner")
-    out = out.withColumn(name, (F.col("_offset") + F.col("_local")).cast("long")).drop("_slice", "_local", "_offset")
-    return out.drop("_all") if dummy else out
+    out = _join_on_keys(local, offsets, [*group, "_slice"], "inner")
+    return out.withColumn(name, (F.col("_offset") + F.col("_local")).cast("long")).drop("_slice", "_local", "_offset")
 
 
 def bounded_frame(

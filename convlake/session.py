@@ -40,8 +40,11 @@ def work_root(spark: SparkSession) -> str:
     On a cluster this must be set to a folder every executor can reach. In local mode, where one
     machine is the whole cluster, an unset value is replaced by a fresh folder of this process.
     """
-    root = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_KEY, None) or sc.getConf().get(CHECKPOINT_KEY, None) or sc.getCheckpointDir()
     if root:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(root)
         return root.rstrip("/")
     if not _is_local(spark):
         raise RuntimeError(f"{CHECKPOINT_KEY} must name a shared folder on a cluster")
@@ -51,6 +54,16 @@ def work_root(spark: SparkSession) -> str:
     return root
 
 
+def materialize(df):
+    """Write a DataFrame once to the shared checkpoint folder and continue from the written copy.
+
+    Used where a plan reads the same intermediate result in several branches: without it each branch
+    would scan and shuffle the input again. The copy survives executor loss, unlike a cached one.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder path under the work root for one run of a job."""
     path = f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
