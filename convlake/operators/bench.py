@@ -112,3 +112,22 @@ def augment_performance(templates: DataFrame, results: DataFrame, num_synthetic:
     order = Window.partitionBy(F.lit(1)).orderBy(F.desc(F.col("_share") - F.col("_base")), "family", "key")
     j = j.withColumn("_extra", F.when((F.sum("_w").over(total) > 0) & (F.row_number().over(order) <= left), 1).otherwise(0))
     return j.select("family", "key", "category", "fail_rate", (F.col("_base") + F.col("_extra")).cast("long").alias("copies"))
+
+
+# Reference SQL (DuckDB dialect) over bench_results.
+BENCH_ROLLUP_SQL = """
+SELECT model, suite, category, (CASE WHEN grouping(suite) = 1 THEN 2 WHEN grouping(category) = 1 THEN 1 ELSE 0 END)::INTEGER AS level,
+       count(*) AS attempts, avg(success::INTEGER) AS success_rate, avg(seconds) AS avg_seconds,
+       avg(cost::DOUBLE) AS avg_cost
+FROM bench_results GROUP BY GROUPING SETS ((model, suite, category), (model, suite), (model))
+"""
+
+BENCHMARK_INGEST_SQL = """
+WITH d AS (
+  SELECT run_id, model, suite, category, task_id, success, seconds, cost, finished_at, min(result_id) AS result_id
+  FROM bench_results GROUP BY ALL),
+l AS (SELECT * FROM d QUALIFY row_number() OVER (PARTITION BY model, suite, task_id ORDER BY finished_at DESC, result_id DESC) = 1)
+SELECT model, suite, category, count(*) AS tasks, avg(success::INTEGER) AS success_rate, avg(seconds) AS avg_seconds,
+       avg(cost::DOUBLE) AS avg_cost
+FROM l GROUP BY GROUPING SETS ((model, suite, category), (model, suite))
+"""

@@ -245,3 +245,28 @@ def log_summary_fallback(log: DataFrame, runs: DataFrame) -> DataFrame:
             F.coalesce(F.exp("final_loss"), inf).alias("perplexity"),
         )
     )
+
+
+# Reference SQL (DuckDB dialect) over log_lines.
+LOG_LOSS_POINTS_SQL = """
+WITH u AS (SELECT DISTINCT ON (log_path, line_no) run_id, log_path, line_no, line FROM log_lines),
+p AS (
+  SELECT run_id, log_path, line_no, regexp_extract(line, '''loss'':\\s*''([0-9.]+)''', 1) AS txt FROM u),
+q AS (SELECT run_id, log_path, line_no, TRY_CAST(txt AS DOUBLE) AS loss FROM p
+      WHERE regexp_matches(txt, '^([0-9]+\\.?[0-9]*|\\.[0-9]+)$'))
+SELECT run_id, log_path, line_no, row_number() OVER (PARTITION BY log_path ORDER BY line_no) AS point_no, loss
+FROM q WHERE loss IS NOT NULL
+"""
+
+LATEST_LOG_SQL = """
+WITH f AS (SELECT run_id, log_path, max(file_mtime) AS file_mtime, count(DISTINCT line_no) AS lines FROM log_lines GROUP BY ALL),
+r AS (SELECT *, count(*) OVER (PARTITION BY run_id) AS files FROM f)
+SELECT run_id, log_path, file_mtime, files, lines FROM r
+QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY file_mtime DESC, log_path DESC) = 1
+"""
+
+LOG_NAME_TS_SQL = """
+WITH f AS (SELECT log_path, max(file_mtime) AS file_mtime FROM log_lines GROUP BY log_path),
+t AS (SELECT *, try_strptime(nullif(regexp_extract(log_path, 'training_([0-9]{8}_[0-9]{6})', 1), ''), '%Y%m%d_%H%M%S') AS s FROM f)
+SELECT log_path, s AS started, CAST(trunc(epoch(file_mtime) - epoch(s)) AS BIGINT) AS lag_seconds FROM t
+"""

@@ -115,3 +115,32 @@ def freed_by_rule(plan: DataFrame) -> DataFrame:
     return plan.filter(F.col("action") == "delete").groupBy("rule").agg(
         F.count(F.lit(1)).alias("files"), F.sum("length").cast("long").alias("bytes")
     )
+
+
+# Reference SQL (DuckDB dialect) over the file_inventory table, used to check the operators above.
+FILE_SIZES_MB_SQL = """
+SELECT path, round(length / 1048576.0, 2) AS size_mb FROM file_inventory
+"""
+
+STORAGE_BY_DIR_SQL = """
+SELECT regexp_extract(path, '^([^/]*)', 1) AS top, count(*) AS files, sum(length)::BIGINT AS bytes,
+       sum(length) / 1073741824.0 AS gb
+FROM file_inventory GROUP BY 1
+"""
+
+COUNT_BY_PATTERN_SQL = """
+SELECT CASE WHEN regexp_matches(path, '(^|/)checkpoint-') THEN 'checkpoint'
+            WHEN regexp_matches(regexp_extract(path, '([^/]*)$', 1), '^training_.*\\.log$') THEN 'log'
+            WHEN regexp_extract(path, '^([^/]*)', 1) = 'tasks' THEN 'task'
+            WHEN regexp_extract(path, '^([^/]*)', 1) = 'merged' THEN 'merged'
+            ELSE 'other' END AS kind,
+       count(*) AS files, sum(length)::BIGINT AS bytes
+FROM file_inventory GROUP BY 1
+"""
+
+RETAIN_NEWEST_K_SQL = """
+WITH logs AS (
+  SELECT path, dir, row_number() OVER (PARTITION BY dir ORDER BY modificationTime DESC, path DESC) AS rank
+  FROM file_inventory WHERE regexp_matches(regexp_extract(path, '([^/]*)$', 1), '^training_.*\\.log$'))
+SELECT path, dir, rank::INTEGER AS rank FROM logs WHERE rank > 3
+"""

@@ -159,3 +159,11 @@ def ngram_perplexity(corpus: DataFrame, n: int = 100) -> DataFrame:
     return per_line.groupBy("dataset").agg(
         F.count(F.lit(1)).alias("samples"), F.avg("line_loss").alias("loss")
     ).withColumn("perplexity", F.exp("loss"))
+
+
+# Reference SQL (DuckDB dialect) over corpus_lines.
+EPOCH_ACCOUNTING_SQL = """
+SELECT dataset, version, count(*) AS rows, 8 AS effective_batch, ceil(count(*) / 8)::BIGINT AS steps_per_epoch,
+       500.0 * 8 / count(*) AS epochs, 15 AS warmup_steps
+FROM corpus_lines WHERE split = 'train' GROUP BY ALL
+"""
