@@ -118,3 +118,10 @@ def general_mix(corpus: DataFrame, num_examples: int = 100, seed: int = 42) -> D
         (F.col("position") - 1).alias("position"), F.col("line_id").alias("source_line_id"),
         F.col("dataset").alias("source_dataset"), "instruction", "response",
     )
+
+
+def augment_report(rows: DataFrame) -> DataFrame:
+    """Original, synthetic and total row counts of a built version (total as the roll-up row)."""
+    origin = F.when(F.col("source_line_id").isNotNull(), F.lit("original")).otherwise(F.lit("synthetic"))
+    rolled = rows.select(origin.alias("origin")).rollup("origin").agg(F.count(F.lit(1)).alias("rows"))
+    return rolled.select(F.coalesce(F.col("origin"), F.lit("total")).alias("origin"), "rows")

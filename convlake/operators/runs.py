@@ -341,3 +341,18 @@ def tune_grid(files: DataFrame, learning_rates=None, max_steps=None, lora_r=None
         return F.struct(new_lr.alias("lr"), new_r.cast("int").alias("r"), new_s.cast("int").alias("steps"))
 
     return _replay(h, ppl, step).select("study_id", "iteration", "next_learning_rate", "next_max_steps", "next_lora_r")
+
+
+CONFIG_FIELDS = ["learning_rate", "max_steps", "batch_size_per_device", "lora_r", "lora_alpha", "dataset_path"]
+
+
+def config_changes(files: DataFrame) -> DataFrame:
+    """What changed in the run configuration from one iteration to the next, one row per changed field."""
+    h = history(files)
+    pairs = ", ".join(f"'{c}', CAST({c} AS STRING)" for c in CONFIG_FIELDS)
+    long = h.selectExpr("study_id", "iteration", f"stack({len(CONFIG_FIELDS)}, {pairs}) AS (field, value)")
+    w = Window.partitionBy("study_id", "field").orderBy("iteration")
+    long = long.withColumn("old_value", F.lag("value").over(w)).withColumn("_prev_it", F.lag("iteration").over(w))
+    changed = F.col("_prev_it").isNotNull() & ~F.col("old_value").eqNullSafe(F.col("value"))
+    return long.filter(changed).select("study_id", "iteration", F.col("_prev_it").alias("previous_iteration"), "field",
+                                       "old_value", F.col("value").alias("new_value"))

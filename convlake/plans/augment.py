@@ -45,3 +45,8 @@ def corpus_augment(spark: SparkSession, base: str, dataset: str | None = None, k
 
 def general_mix(spark: SparkSession, base: str, num_examples: int = 100, seed: int = 42) -> DataFrame:
     return augment.general_mix(read_table(spark, base, "corpus_lines"), num_examples, seed)
+
+
+def augment_report(spark: SparkSession, base: str, num_synthetic: int = 200, seed: int = 42) -> DataFrame:
+    """Counts of the version corpus_augment builds by default."""
+    return augment.augment_report(corpus_augment(spark, base, num_synthetic=num_synthetic, seed=seed))

@@ -134,3 +134,7 @@ def augment_chain(spark: SparkSession, base: str, base_rows: int = 3797) -> Data
     """Uses the number of in-mix templates of the template catalog."""
     mix = read_table(spark, base, "template_catalog").filter(F.col("in_mix")).select("family", "key").distinct().count()
     return runs.augment_chain(_files(spark, base), mix, base_rows)
+
+
+def config_changes(spark: SparkSession, base: str) -> DataFrame:
+    return runs.config_changes(_files(spark, base))

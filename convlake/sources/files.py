@@ -17,9 +17,10 @@ def read_jsonl_lines(spark: SparkSession, paths: list[str] | str, dataset: str,
     Each file is read whole (``wholetext``) and split on line breaks, so line numbers follow the file
     order exactly; a plain text read gives no order guarantee. Empty trailing lines are dropped.
     """
-    text = spark.read.option("wholetext", "true").text(paths).select(F.input_file_name().alias("path"), "value")
-    lines = text.select("path", F.posexplode(F.split("value", "\n", -1)).alias("pos", "raw"))
-    lines = lines.filter(~((F.col("raw") == "") & (F.col("pos") == F.size(F.split(F.col("raw"), "\n")) - 1)))
+    text = spark.read.text(paths, wholetext=True).select(F.col("_metadata.file_path").alias("path"), "value")
+    lines = text.select("path", F.size(F.split("value", "\n", -1)).alias("_n"),
+                        F.posexplode(F.split("value", "\n", -1)).alias("pos", "raw"))
+    lines = lines.filter(~((F.col("raw") == "") & (F.col("pos") == F.col("_n") - 1)))
     return lines.select(
         (F.lit(first_id) + F.xxhash64("path", "pos")).alias("line_id"), "path", F.lit(dataset).alias("dataset"),
         F.lit(split).alias("split"), F.lit(int(version)).alias("version"), (F.col("pos") + 1).cast("long").alias("line_no"),
@@ -37,8 +38,15 @@ def write_conversations_jsonl(rows: DataFrame, path: str, order: str = "position
     out.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
 
 
-def list_files(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
-    """File listing (path, dir, modificationTime, length) of a folder tree; file contents are never read."""
+def list_files(spark: SparkSession, folder: str, glob: str = "*", include_empty: bool = False) -> DataFrame:
+    """File listing (path, dir, modificationTime, length) of a folder tree; file contents are never read.
+
+    The default uses the binaryFile source with its content column pruned. Spark's file scans skip
+    zero-length files, so ``include_empty`` lists the tree through the Hadoop FileSystem instead (paths,
+    sizes and times only, the metadata Spark's own file index also gathers on the driver).
+    """
+    if include_empty:
+        return _hadoop_listing(spark, folder, glob)
     listing = (
         spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", glob).load(folder)
         .select("path", "modificationTime", "length")
@@ -48,9 +56,27 @@ def list_files(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
     )
 
 
+def _hadoop_listing(spark: SparkSession, folder: str, glob: str) -> DataFrame:
+    import fnmatch
+    from datetime import datetime, timezone
+
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    it = fs.listFiles(path, True)
+    rows = []
+    while it.hasNext():
+        st = it.next()
+        p = st.getPath().toString()
+        if fnmatch.fnmatchcase(p.rsplit("/", 1)[-1], glob):
+            rows.append((p, datetime.fromtimestamp(st.getModificationTime() / 1000, tz=timezone.utc), int(st.getLen())))
+    df = spark.createDataFrame(rows, "path string, modificationTime timestamp, length long")
+    return df.withColumn("dir", F.regexp_extract("path", r"^(.*)/[^/]*$", 1)).select("path", "dir", "modificationTime", "length")
+
+
 def read_summary_files(spark: SparkSession, folder: str, glob: str = "iter_*.json") -> DataFrame:
     """Iteration summary files as rows (path, modified, body), each file read whole."""
-    df = spark.read.option("wholetext", "true").option("pathGlobFilter", glob).option("recursiveFileLookup", "true").text(folder)
+    df = spark.read.option("pathGlobFilter", glob).option("recursiveFileLookup", "true").text(folder, wholetext=True)
     return df.select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_modification_time").alias("modified"),
                      F.col("value").alias("body"))
 
@@ -75,3 +101,13 @@ def write_snapshot(df: DataFrame, root: str) -> str:
     path = f"{root}/v={max(taken, default=0) + 1}"
     df.write.mode("errorifexists").parquet(path)
     return path
+
+
+def read_optional_json(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A JSON file or folder with a fixed schema; a typed empty DataFrame when the path does not exist
+    (a benchmark that wrote no metrics file, for example)."""
+    local = path.replace("file:", "")
+    if "://" not in path or path.startswith("file:"):
+        if not os.path.exists(local):
+            return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("multiLine", "true").json(path)

@@ -31,3 +31,33 @@ def test_augment_quantity(spark, base):
 def test_history_keys_unique(spark, base):
     h = rn.iteration_history_ingest(spark, base)
     assert h.count() == h.select("study_id", "iteration").distinct().count() == len(brute.history(rows_of(base, "iteration_files")))
+
+
+def test_config_changes(spark, base):
+    import json
+
+    from convlake.operators.runs import CONFIG_FIELDS
+
+    hist = {}
+    for f in rows_of(base, "iteration_files"):
+        try:
+            obj = json.loads(f["body"])
+        except Exception:
+            continue
+        if isinstance(obj, dict) and isinstance(obj.get("iteration"), (int, float)):
+            key = (f["study_id"], int(obj["iteration"]))
+            if key not in hist or (f["modified"], f["path"]) > hist[key][0]:
+                hist[key] = ((f["modified"], f["path"]), obj.get("config") or {})
+    want = []
+    by = {}
+    for (s, i), (_, cfg) in hist.items():
+        by.setdefault(s, []).append((i, cfg))
+    for s, its in by.items():
+        its.sort()
+        for (pi, pc), (i, c) in zip(its, its[1:]):
+            for k in CONFIG_FIELDS:
+                a, b = pc.get(k), c.get(k)
+                if a != b:
+                    want.append((s, i, k))
+    got = sorted((r.study_id, r.iteration, r.field) for r in rn.config_changes(spark, base).collect())
+    assert got == sorted(want)
