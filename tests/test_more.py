@@ -88,3 +88,98 @@ def test_heads(spark, base):
     assert_same(ev.dead_heads(spark, base), b.dead_heads(heads), ["run_id", "stage", "layer", "head", "tau", "dead"])
     assert_same(ev.dead_heads_by_layer(spark, base), b.dead_heads_by_layer(heads),
                 ["run_id", "stage", "layer", "heads", "dead_heads", "dead_pct", "layer_rank"])
+
+
+def test_skill_usage(spark, base):
+    import json
+    import re
+
+    import brute
+
+    lines = rows_of(base, "corpus_lines")
+    stats = {}
+    for r, turns in brute.readable_lines(lines):
+        calls = brute.calls_of(turns)
+        for no, (_, _, text) in enumerate(calls):
+            valid, _, args = brute.parse_call(text)
+            if not valid or not args:
+                continue
+            obj = json.loads(args)
+            vals = [v for v in obj.values()] if isinstance(obj, dict) else []
+            names = [m.group(1) for v in vals if isinstance(v, str) for m in [re.search(r"skills/([^/]+)/SKILL\.md", v)] if m]
+            if names:
+                s = stats.setdefault(min(names), [0, set(), 0])
+                s[0] += 1
+                s[1].add(r["line_id"])
+                s[2] += len(calls) - 1 - no
+    want = [{"skill": k, "lookups": a, "lines": len(b), "followed_calls": c} for k, (a, b, c) in stats.items()]
+    from convlake.plans import trajectory as tr
+
+    assert_same(tr.skill_usage(spark, base), want, ["skill", "lookups", "lines", "followed_calls"])
+
+
+def test_version_fallback(spark, base):
+    from convlake.plans import corpus as cp
+
+    lines = rows_of(base, "corpus_lines")
+    train = {}
+    has0 = set()
+    for r in lines:
+        if r["split"] == "train":
+            train[(r["dataset"], r["version"])] = train.get((r["dataset"], r["version"]), 0) + 1
+        if r["version"] == 0:
+            has0.add(r["dataset"])
+    want = []
+    for d in {r["dataset"] for r in lines}:
+        for k in [2, 5, 40]:
+            rv = k - 1 if (d, k - 1) in train else 0 if d in has0 else None
+            want.append({"dataset": d, "k": k, "read_version": rv, "fell_back": rv != k - 1, "lines": train.get((d, rv), 0)})
+    assert_same(cp.version_fallback(spark, base, [2, 5, 40]), want, ["dataset", "k", "read_version", "fell_back", "lines"])
+
+
+def test_quality_gates_and_compare(spark, base):
+    import math
+
+    scores = rows_of(base, "eval_scores")
+    gauges = rows_of(base, "gauge_samples")
+    last = {}
+    for s in scores:
+        last[s["run_id"]] = max(last.get(s["run_id"], s["iteration"]), s["iteration"])
+    losses = {}
+    for s in scores:
+        if s["iteration"] == last[s["run_id"]] and b.finite(s["loss"]):
+            losses.setdefault(s["run_id"], []).append(s["loss"])
+    dev = {}
+    for g in gauges:
+        if g["run_id"] is not None:
+            d = dev.setdefault(g["run_id"], [None, []])
+            d[0] = g["allocated_bytes"] / 1e9 if d[0] is None else max(d[0], g["allocated_bytes"] / 1e9)
+            if g["utilisation"] is not None:
+                d[1].append(g["utilisation"])
+    want = []
+    for run in set(last) | set(dev):
+        ppl = math.exp(sum(losses[run]) / len(losses[run])) if losses.get(run) else None
+        mem, utils = dev.get(run, [None, []])
+        util = sum(utils) / len(utils) if utils else None
+        ok = ppl is not None and ppl < 15 and mem is not None and mem < 55 and util is not None and 85 <= util <= 95
+        want.append({"run_id": run, "perplexity": ppl, "peak_mem_gb": mem, "avg_util": util, "passed": ok})
+    assert_same(ev.quality_gates(spark, base), want, ["run_id", "perplexity", "peak_mem_gb", "avg_util", "passed"])
+
+    res = rows_of(base, "bench_results")
+    models = sorted({r["model"] for r in res})
+    base_m, cand_m = models[0], models[-1]
+    latest = b.latest([r for r in res if r["model"] in (base_m, cand_m)])
+    cats = {}
+    for r in latest:
+        c = cats.setdefault((r["suite"], r["category"]), {base_m: [], cand_m: []})
+        if r["success"] is not None:
+            c[r["model"]].append(r["success"])
+        else:
+            c[r["model"]]
+    want = []
+    for (s, c), m in cats.items():
+        br = sum(m[base_m]) / len(m[base_m]) if m[base_m] else None
+        cr = sum(m[cand_m]) / len(m[cand_m]) if m[cand_m] else None
+        want.append({"suite": s, "category": c, "base_rate": br, "cand_rate": cr,
+                     "improvement_pct": 100 * (cr - br) / br if br and cr is not None else None})
+    assert_same(ev.bench_compare(spark, base, base_m, cand_m), want, ["suite", "category", "base_rate", "cand_rate", "improvement_pct"])

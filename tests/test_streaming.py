@@ -170,3 +170,14 @@ def test_run_summary_and_plan_jobs(spark, base):
     plan = ev.retention_plan(spark, base).join(read_table(spark, base, "file_inventory"), "path")
     for r in plan.filter("action = 'delete'").groupBy("rule").sum("length").collect():
         assert freed[r["rule"]] == r["sum(length)"]
+
+
+def test_sliding_equals_batch(spark, base):
+    from pyspark.sql import functions as F
+
+    pts = logs.loss_points(read_table(spark, base, "log_lines"), "written_at")
+    batch = pts.groupBy("run_id", F.window("written_at", "30 minutes", "10 minutes").alias("w")).agg(
+        F.count(F.lit(1)).alias("points"), F.avg("loss").alias("mean_loss")).select(
+        "run_id", F.col("w.start").alias("window_start"), "points", "mean_loss")
+    cols = ["run_id", "window_start", "points", "mean_loss"]
+    assert_same(st.stream_loss_sliding(spark, base), [r.asDict() for r in batch.collect()], cols)
