@@ -1,8 +1,8 @@
 """Synthetic augmentation: template lookup and fan-out, balanced allocation, seeded shuffle, the next dataset
 version, and the general-instruction mix.
 
-The template catalog is fixed and small (tens of rows), so it is broadcast; every synthetic copy is a row
-produced by ``explode(sequence(1, copies))`` next to that broadcast, never a driver-side loop.
+The template catalog is fixed and small (tens of rows), so it is broadcast once its size is checked; every
+synthetic copy is a row produced by ``explode(sequence(1, copies))`` next to it, never a driver-side loop.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from convlake.functions.jsonlines import readable_conversations, with_conversation
+from convlake.operators.joins import broadcast_if_small
 from convlake.operators.ordering import number_within
 
 TEMPLATE_KEY = ["family", "key"]
@@ -27,7 +28,7 @@ def template_lookup(templates: DataFrame, requests: list[tuple[str, str, int]])
     req = spark.createDataFrame(
         [(i, f, k, int(c)) for i, (f, k, c) in enumerate(requests)], "req_no int, family string, key string, copies int"
     )
-    cat = F.broadcast(unique_templates(templates).select(*TEMPLATE_KEY, "turns"))
+    cat = broadcast_if_small(unique_templates(templates).select(*TEMPLATE_KEY, "turns"))
     j = req.join(cat, TEMPLATE_KEY, "left").withColumn("found", F.col("turns").isNotNull())
     copies = F.when(F.col("found"), F.when(F.col("copies") > 0, F.sequence(F.lit(1), F.col("copies"))).otherwise(F.array().cast("array<int>"))) \
         .otherwise(F.when(F.col("copies") > 0, F.array(F.lit(0))).otherwise(F.array().cast("array<int>")))
@@ -88,7 +89,7 @@ def next_version_rows(corpus: DataFrame, templates: DataFrame, dataset: str, k:
         F.lit(None).cast("string").alias("key"), F.lit(None).cast("int").alias("copy_no"), F.col("conv").alias("turns"),
     )
     alloc = augment_balanced(templates, num_synthetic)
-    cat = F.broadcast(mix_templates(templates).select(*TEMPLATE_KEY, "turns").join(alloc, TEMPLATE_KEY))
+    cat = broadcast_if_small(mix_templates(templates).select(*TEMPLATE_KEY, "turns").join(alloc, TEMPLATE_KEY))
     synth = cat.select(
         F.lit(None).cast("long").alias("source_line_id"), *TEMPLATE_KEY,
         F.explode(F.when(F.col("copies") > 0, F.sequence(F.lit(1), F.col("copies").cast("int"))).otherwise(

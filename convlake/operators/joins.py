@@ -1,0 +1,20 @@
+"""Join helpers: broadcast a side only after its size has been checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Catalogs (tools, templates, per-category rates) hold tens of rows; this bound leaves ample room.
+DEFAULT_BROADCAST_ROWS = 100_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else ``df`` unmarked.
+
+    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when the side turns out to be
+    large. An unmarked side is joined the ordinary way: AQE still broadcasts it if its measured size is
+    under the threshold, and otherwise both sides are shuffled on the join keys.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df

@@ -1,0 +1,28 @@
+"""Size-checked broadcast: a small side is broadcast, a side over the bound is joined by shuffling."""
+
+from __future__ import annotations
+
+from convlake.operators.joins import broadcast_if_small
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_broadcast_only_below_bound(spark):
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")
+    saved = {k: spark.conf.get(k) for k in keys}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        big = spark.range(1000).withColumnRenamed("id", "k")
+        small = spark.range(10).withColumnRenamed("id", "k")
+        hinted = big.join(broadcast_if_small(small, max_rows=10), "k")
+        assert "BroadcastHashJoin" in _plan(hinted)
+        assert hinted.count() == 10
+        unhinted = big.join(broadcast_if_small(small, max_rows=9), "k")
+        assert "BroadcastHashJoin" not in _plan(unhinted)
+        assert unhinted.count() == 10
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
