@@ -31,6 +31,11 @@ def loss_point(line: Column | str) -> Column:
     return decimal_text(F.regexp_extract(_c(line), LOSS_PATTERN, 1))
 
 
+def may_hold_loss(line: Column | str) -> Column:
+    """Cheap substring test that every line with a loss point passes; run before the regular expression."""
+    return _c(line).contains("'loss'")
+
+
 def eval_loss(line: Column | str) -> Column:
     return decimal_text(F.regexp_extract(_c(line), EVAL_LOSS_PATTERN, 1))
 

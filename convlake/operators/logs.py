@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from convlake.functions import logs as pat
-from convlake.operators.ordering import bounded_frame, number_within
+from convlake.operators.ordering import bounded_frame, last_k, number_within
 
 INF = float("inf")
 STEPS_PER_POINT = 5  # the trainer logs one record every 5 optimiser steps
@@ -24,10 +24,15 @@ def unique_lines(log: DataFrame, *cols: str) -> DataFrame:
 
 
 def loss_points(log: DataFrame, *cols: str) -> DataFrame:
-    """Loss points (run_id, log_path, line_no, loss, + cols) without numbering."""
-    lines = unique_lines(log, "run_id", "line", *cols)
-    points = lines.withColumn("loss", pat.loss_point("line")).filter(F.col("loss").isNotNull())
-    return points if "line" in cols else points.drop("line")
+    """Loss points (run_id, log_path, line_no, loss, + cols) without numbering, one per (log_path, line_no).
+
+    Repeated rows are exact copies, so the pattern is matched before copies are dropped: only metric lines,
+    not progress bars and tracebacks, reach the de-duplicating shuffle.
+    """
+    keep = list(dict.fromkeys(["log_path", "line_no", "run_id", *cols]))
+    candidates = log.filter(pat.may_hold_loss("line"))
+    points = candidates.withColumn("loss", pat.loss_point("line")).filter(F.col("loss").isNotNull()).select(*keep, "loss")
+    return points.dropDuplicates(["log_path", "line_no"])
 
 
 def numbered_points(log: DataFrame, *cols: str) -> DataFrame:
@@ -65,24 +70,19 @@ def latest_log(log: DataFrame) -> DataFrame:
     return newest_files(file_table(log), ["run_id"]).select("run_id", "log_path", "file_mtime", "files", "lines")
 
 
-def _tail(points: DataFrame, k: int) -> DataFrame:
-    """Last k points of each file, with from_end (1 = last) and the file's point count."""
-    counts = points.groupBy("log_path").agg(F.count(F.lit(1)).alias("_n"))
-    return (
-        points.join(counts, "log_path")
-        .withColumn("from_end", (F.col("_n") - F.col("point_no") + 1).cast("int"))
-        .filter(F.col("from_end") <= k)
-    )
+def newest_file_points(log: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(newest file per run, loss points of those files). The newest-file table has one row per run."""
+    newest = newest_paths(log)
+    return newest, loss_points(log).join(newest.select("log_path"), "log_path", "left_semi")
 
 
 def run_metrics(log: DataFrame) -> DataFrame:
     """Per run: newest file, point count, final loss, mean of the last <= 10 points, perplexity (inf if none)."""
-    newest = newest_paths(log)
-    pts = numbered_points(log.join(newest.select("log_path"), "log_path", "left_semi"))
+    newest, pts = newest_file_points(log)
     per_file = pts.groupBy("log_path").agg(
         F.count(F.lit(1)).alias("n_points"), F.max_by("loss", "line_no").alias("final_loss")
     )
-    last10 = _tail(pts, 10).groupBy("log_path").agg(F.avg("loss").alias("avg_last10"))
+    last10 = last_k(pts, ["log_path"], "line_no", 10).groupBy("log_path").agg(F.avg("loss").alias("avg_last10"))
     inf = F.lit(INF)
     return (
         newest.join(per_file, "log_path", "left")
@@ -99,7 +99,7 @@ def run_metrics(log: DataFrame) -> DataFrame:
 
 
 def log_records(log: DataFrame) -> DataFrame:
-    lines = unique_lines(log, "run_id", "line").filter(pat.is_record("line"))
+    lines = unique_lines(log.filter(pat.is_record("line")), "run_id", "line")
     return lines.select(
         "run_id",
         "log_path",
@@ -118,14 +118,13 @@ def loss_trailing10(log: DataFrame) -> DataFrame:
 
 
 def log_tail5(log: DataFrame) -> DataFrame:
-    newest = newest_paths(log).select("log_path")
-    pts = numbered_points(log.join(newest, "log_path", "left_semi"))
-    return _tail(pts, 5).select("run_id", "from_end", "line_no", "loss")
+    _, pts = newest_file_points(log)
+    return last_k(pts, ["log_path"], "line_no", 5).select("run_id", "from_end", "line_no", "loss")
 
 
 def file_total_steps(log: DataFrame) -> DataFrame:
     """max_steps per file from its first 'Total steps = N' line."""
-    lines = unique_lines(log, "line").withColumn("_m", pat.total_steps("line")).filter(F.col("_m").isNotNull())
+    lines = unique_lines(log.withColumn("_m", pat.total_steps("line")).filter(F.col("_m").isNotNull()), "_m")
     return lines.groupBy("log_path").agg(F.min_by("_m", "line_no").alias("max_steps"))
 
 
@@ -211,10 +210,10 @@ def log_name_ts(log: DataFrame) -> DataFrame:
 def best_checkpoint(log: DataFrame) -> DataFrame:
     """Lowest evaluation loss in each run's newest file, at step 5 x (loss points before the eval line)."""
     newest = newest_paths(log)
-    lines = unique_lines(log.join(newest.select("log_path"), "log_path", "left_semi"), "run_id", "line")
-    marked = lines.select(
+    marked = log.select(
         "run_id", "log_path", "line_no", pat.loss_point("line").alias("loss"), pat.eval_loss("line").alias("eval_loss")
     ).filter(F.col("loss").isNotNull() | F.col("eval_loss").isNotNull())
+    marked = unique_lines(marked.join(newest.select("log_path"), "log_path", "left_semi"), "run_id", "loss", "eval_loss")
     both = number_within(marked, ["log_path"], ["line_no"], name="_r")
     evals = number_within(both.filter(F.col("eval_loss").isNotNull()), ["log_path"], ["line_no"], name="_e")
     evals = evals.withColumn("step", ((F.col("_r") - F.col("_e")) * STEPS_PER_POINT).cast("long"))
@@ -227,7 +226,7 @@ def best_checkpoint(log: DataFrame) -> DataFrame:
 def log_summary_fallback(log: DataFrame, runs: DataFrame) -> DataFrame:
     """Summary for every planned run (study_id, iteration); +inf loss and perplexity without log or points."""
     newest = newest_paths(log, ["study_id", "iteration"])
-    pts = loss_points(log.join(newest.select("log_path"), "log_path", "left_semi"))
+    pts = loss_points(log).join(newest.select("log_path"), "log_path", "left_semi")
     per_file = pts.groupBy("log_path").agg(
         F.count(F.lit(1)).alias("n_points"), F.max_by("loss", "line_no").alias("final_loss")
     )

@@ -16,12 +16,18 @@ from pyspark.sql import functions as F
 
 SLICE_ROWS_KEY = "convlake.slice.rows"
 DEFAULT_SLICE_ROWS = 1_000_000
+CHUNK_WIDTH_KEY = "convlake.chunk.width"
+DEFAULT_CHUNK_WIDTH = 10_000
 
 
 def slice_rows(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get(SLICE_ROWS_KEY, str(DEFAULT_SLICE_ROWS)))
 
 
+def chunk_width(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get(CHUNK_WIDTH_KEY, str(DEFAULT_CHUNK_WIDTH)))
+
+
 def _join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on keys with null-safe equality, keeping the left key columns."""
     renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
@@ -86,6 +92,28 @@ def number_within(
     return out.withColumn(name, (F.col("_offset") + F.col("_local")).cast("long")).drop("_slice", "_local", "_offset")
 
 
+def last_k(df: DataFrame, group: Sequence[str], order: str, k: int, name: str = "from_end",
+           width: int | None = None) -> DataFrame:
+    """The last ``k`` rows of each group by ``order``, with ``name`` = 1 for the last row, 2 for the one before...
+
+    ``order`` must be an integer column that is unique within a group (a line number, say). Groups are cut
+    into chunks of ``width`` consecutive order values, so a chunk holds at most ``width`` rows. A small table
+    of rows per chunk, summed from the end of each group, names the chunks that can hold the last k rows (at
+    most k of them per group); only those rows are numbered. No window partition therefore holds more than
+    k x width rows, however large the group, and no intermediate result has to be written out.
+    """
+    group = list(group)
+    width = width or chunk_width(df)
+    keyed = df.withColumn("_chunk", F.floor(F.col(order) / width).cast("long"))
+    counts = keyed.groupBy(*group, "_chunk").agg(F.count(F.lit(1)).alias("_c"))
+    later = Window.partitionBy(*group).orderBy(F.desc("_chunk")).rowsBetween(Window.unboundedPreceding, -1)
+    needed = counts.withColumn("_after", F.coalesce(F.sum("_c").over(later), F.lit(0))).filter(
+        F.col("_after") < k).select(*group, "_chunk")
+    tail = _join_on_keys(keyed, needed, [*group, "_chunk"], "left_semi")
+    from_end = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc(order)))
+    return tail.withColumn(name, from_end.cast("int")).filter(F.col(name) <= k).drop("_chunk")
+
+
 def bounded_frame(
     df: DataFrame,
     group: Sequence[str],

@@ -26,3 +26,20 @@ def test_broadcast_only_below_bound(spark):
     finally:
         for k, v in saved.items():
             spark.conf.set(k, v)
+
+
+def test_last_k_matches_sorting(spark):
+    from convlake.operators.ordering import last_k
+
+    # one hot group over many chunks, sparse keys, a null group and a group smaller than k
+    rows = [("hot", i * 3, float(i)) for i in range(1, 2000)]
+    rows += [("sparse", i * 1000, float(i)) for i in range(1, 40)]
+    rows += [(None, i, float(i)) for i in range(1, 15)]
+    rows += [("tiny", 5, 1.0), ("tiny", 9, 2.0)]
+    df = spark.createDataFrame(rows, "g string, o long, v double")
+    got = sorted((r.g or "", r.o, r.from_end) for r in last_k(df, ["g"], "o", 10, width=50).collect())
+    want = []
+    for g in {r[0] for r in rows}:
+        keys = sorted((r[1] for r in rows if r[0] == g), reverse=True)[:10]
+        want += [(g or "", o, i + 1) for i, o in enumerate(keys)]
+    assert got == sorted(want)
