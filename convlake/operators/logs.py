@@ -1,8 +1,8 @@
 """Training-log analytics over ``log_lines`` (run_id, study_id, iteration, log_path, file_mtime, line_no,
 written_at, line).
 
-Lines are de-duplicated on (log_path, line_no) first; points are numbered per file with the skew-safe
-``number_within`` so a run that writes a large share of all lines is still spread over many tasks.
+Lines are de-duplicated on (log_path, line_no) first; points are numbered per file in bounded chunks of line
+numbers (``number_by_chunks``), so a run that writes a large share of all lines is still spread over many tasks.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from convlake.functions import logs as pat
-from convlake.operators.ordering import bounded_frame, last_k, number_within
+from convlake.operators.ordering import bounded_frame, last_k, number_by_chunks
 
 INF = float("inf")
 STEPS_PER_POINT = 5  # the trainer logs one record every 5 optimiser steps
@@ -37,7 +37,7 @@ def loss_points(log: DataFrame, *cols: str) -> DataFrame:
 
 def numbered_points(log: DataFrame, *cols: str) -> DataFrame:
     """Loss points with point_no counted from 1 within each file in line_no order."""
-    return number_within(loss_points(log, *cols), ["log_path"], ["line_no"], name="point_no")
+    return number_by_chunks(loss_points(log, *cols), ["log_path"], "line_no", name="point_no")
 
 
 def log_loss_points(log: DataFrame) -> DataFrame:
@@ -180,7 +180,7 @@ def loss_spikes(log: DataFrame, factor: float = 1.5) -> DataFrame:
 def lr_schedule_check(log: DataFrame, peak_lr: float = 2e-4, warmup_ratio: float = 0.03, rel_tol: float = 0.05) -> DataFrame:
     """Logged learning rates against linear warm-up then cosine decay; rows off by more than rel_tol x peak."""
     recs = log_records(log).filter(F.col("learning_rate").isNotNull())
-    numbered = number_within(recs, ["log_path"], ["line_no"], name="_rec")
+    numbered = number_by_chunks(recs, ["log_path"], "line_no", name="_rec")
     steps = file_total_steps(log)
     j = numbered.join(steps, "log_path", "inner")
     m = F.col("max_steps")
@@ -214,8 +214,8 @@ def best_checkpoint(log: DataFrame) -> DataFrame:
         "run_id", "log_path", "line_no", pat.loss_point("line").alias("loss"), pat.eval_loss("line").alias("eval_loss")
     ).filter(F.col("loss").isNotNull() | F.col("eval_loss").isNotNull())
     marked = unique_lines(marked.join(newest.select("log_path"), "log_path", "left_semi"), "run_id", "loss", "eval_loss")
-    both = number_within(marked, ["log_path"], ["line_no"], name="_r")
-    evals = number_within(both.filter(F.col("eval_loss").isNotNull()), ["log_path"], ["line_no"], name="_e")
+    both = number_by_chunks(marked, ["log_path"], "line_no", name="_r")
+    evals = number_by_chunks(both.filter(F.col("eval_loss").isNotNull()), ["log_path"], "line_no", name="_e")
     evals = evals.withColumn("step", ((F.col("_r") - F.col("_e")) * STEPS_PER_POINT).cast("long"))
     best = F.min_by(F.struct("step", "eval_loss"), F.struct("eval_loss", "step"))
     return evals.groupBy("run_id").agg(best.alias("b"), F.count(F.lit(1)).alias("evals")).select(

@@ -92,6 +92,41 @@ def number_within(
     return out.withColumn(name, (F.col("_offset") + F.col("_local")).cast("long")).drop("_slice", "_local", "_offset")
 
 
+def number_by_chunks(df: DataFrame, group: Sequence[str], order: str, name: str = "rn",
+                     width: int | None = None) -> DataFrame:
+    """Add ``name``: 1-based position of each row in its group by ``order``, an integer column unique within
+    the group (a line number, say).
+
+    Rows are cut into chunks of ``width`` consecutive order values, so a chunk holds at most ``width`` rows
+    and is numbered in its own window partition. The offset of a chunk is the number of rows in the earlier
+    chunks of its group, summed over a small table of rows per chunk. Unlike ``number_within`` nothing has to
+    be written out first: the counts and the numbering read the same shuffle.
+    """
+    group = list(group)
+    width = width or chunk_width(df)
+    keyed = df.withColumn("_chunk", F.floor(F.col(order) / width).cast("long"))
+    counts = keyed.groupBy(*group, "_chunk").agg(F.count(F.lit(1)).alias("_c"))
+    before = Window.partitionBy(*group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_c").over(before), F.lit(0))).drop("_c")
+    local = keyed.withColumn("_local", F.row_number().over(Window.partitionBy(*group, "_chunk").orderBy(order)))
+    out = _join_on_keys(local, offsets, [*group, "_chunk"], "inner")
+    return out.withColumn(name, (F.col("_offset") + F.col("_local")).cast("long")).drop("_chunk", "_local", "_offset")
+
+
+def _edge_k(df: DataFrame, group: list[str], order: str, k: int, name: str, width: int | None,
+            from_end: bool) -> DataFrame:
+    width = width or chunk_width(df)
+    keyed = df.withColumn("_chunk", F.floor(F.col(order) / width).cast("long"))
+    counts = keyed.groupBy(*group, "_chunk").agg(F.count(F.lit(1)).alias("_c"))
+    toward = F.desc("_chunk") if from_end else F.asc("_chunk")
+    ahead = Window.partitionBy(*group).orderBy(toward).rowsBetween(Window.unboundedPreceding, -1)
+    needed = counts.withColumn("_ahead", F.coalesce(F.sum("_c").over(ahead), F.lit(0))).filter(
+        F.col("_ahead") < k).select(*group, "_chunk")
+    edge = _join_on_keys(keyed, needed, [*group, "_chunk"], "left_semi")
+    position = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc(order) if from_end else F.asc(order)))
+    return edge.withColumn(name, position.cast("int")).filter(F.col(name) <= k).drop("_chunk")
+
+
 def last_k(df: DataFrame, group: Sequence[str], order: str, k: int, name: str = "from_end",
            width: int | None = None) -> DataFrame:
     """The last ``k`` rows of each group by ``order``, with ``name`` = 1 for the last row, 2 for the one before...
@@ -102,16 +137,13 @@ def last_k(df: DataFrame, group: Sequence[str], order: str, k: int, name: str =
     most k of them per group); only those rows are numbered. No window partition therefore holds more than
     k x width rows, however large the group, and no intermediate result has to be written out.
     """
-    group = list(group)
-    width = width or chunk_width(df)
-    keyed = df.withColumn("_chunk", F.floor(F.col(order) / width).cast("long"))
-    counts = keyed.groupBy(*group, "_chunk").agg(F.count(F.lit(1)).alias("_c"))
-    later = Window.partitionBy(*group).orderBy(F.desc("_chunk")).rowsBetween(Window.unboundedPreceding, -1)
-    needed = counts.withColumn("_after", F.coalesce(F.sum("_c").over(later), F.lit(0))).filter(
-        F.col("_after") < k).select(*group, "_chunk")
-    tail = _join_on_keys(keyed, needed, [*group, "_chunk"], "left_semi")
-    from_end = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc(order)))
-    return tail.withColumn(name, from_end.cast("int")).filter(F.col(name) <= k).drop("_chunk")
+    return _edge_k(df, list(group), order, k, name, width, from_end=True)
+
+
+def first_k(df: DataFrame, group: Sequence[str], order: str, k: int, name: str = "rank",
+            width: int | None = None) -> DataFrame:
+    """The first ``k`` rows of each group by ``order`` with ``name`` = 1, 2, ...; the mirror of ``last_k``."""
+    return _edge_k(df, list(group), order, k, name, width, from_end=False)
 
 
 def bounded_frame(

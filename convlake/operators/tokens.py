@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from convlake.functions.jsonlines import readable_conversations
 from convlake.functions.text import conversation_text, conversation_tokens, tokens
-from convlake.operators.ordering import nearest_rank, number_within
+from convlake.operators.ordering import first_k, nearest_rank, number_by_chunks
 
 IGNORE_INDEX = -100  # label value a causal-LM loss skips
 
@@ -64,7 +64,7 @@ def _batches(corpus: DataFrame, dataset: str, version: int, batch_size: int, max
     lines = token_counts(
         corpus.filter((F.col("dataset") == dataset) & (F.col("version") == version)), "line_id", "split"
     ).withColumn("n", F.least(F.col("n_tokens"), F.lit(max_tokens)))
-    numbered = number_within(lines, ["split"], ["line_id"], name="_pos")
+    numbered = number_by_chunks(lines, ["split"], "line_id", name="_pos")
     return numbered.withColumn("batch_no", F.floor((F.col("_pos") - 1) / batch_size).cast("long"))
 
 
@@ -147,7 +147,7 @@ def ngram_perplexity(corpus: DataFrame, n: int = 100) -> DataFrame:
     valid = base.filter(F.col("split") == "valid").withColumn(
         "_nt", F.size(tokens(conversation_text(F.col("conv"))))
     ).filter(F.col("_nt") > 0).select("dataset", "line_id")
-    first = number_within(valid, ["dataset"], ["line_id"], name="_rank").filter(F.col("_rank") <= n)
+    first = first_k(valid, ["dataset"], "line_id", n, name="_rank")
     scored = (
         toks.filter(F.col("split") == "valid")
         .join(first.select("dataset", "line_id"), ["dataset", "line_id"], "left_semi")

@@ -43,3 +43,22 @@ def test_last_k_matches_sorting(spark):
         keys = sorted((r[1] for r in rows if r[0] == g), reverse=True)[:10]
         want += [(g or "", o, i + 1) for i, o in enumerate(keys)]
     assert got == sorted(want)
+
+
+def test_chunked_numbering_and_first_k(spark):
+    from convlake.operators.ordering import first_k, number_by_chunks
+
+    # a hot group over many chunks, sparse keys, a null group and a group smaller than k
+    rows = [("hot", i * 3, float(i)) for i in range(1, 2000)]
+    rows += [("sparse", i * 1000, float(i)) for i in range(1, 40)]
+    rows += [(None, i, float(i)) for i in range(1, 15)]
+    rows += [("tiny", 5, 1.0), ("tiny", 9, 2.0)]
+    df = spark.createDataFrame(rows, "g string, o long, v double")
+    want = []
+    for g in {r[0] for r in rows}:
+        keys = sorted(r[1] for r in rows if r[0] == g)
+        want += [(g or "", o, i + 1) for i, o in enumerate(keys)]
+    got = sorted((r.g or "", r.o, r.rn) for r in number_by_chunks(df, ["g"], "o", width=50).collect())
+    assert got == sorted(want)
+    got = sorted((r.g or "", r.o, r.rank) for r in first_k(df, ["g"], "o", 10, width=50).collect())
+    assert got == sorted(w for w in want if w[2] <= 10)
