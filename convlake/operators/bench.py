@@ -134,3 +134,22 @@ SELECT model, suite, category, count(*) AS tasks, avg(success::INTEGER) AS succe
        avg(cost::DOUBLE) AS avg_cost
 FROM l GROUP BY GROUPING SETS ((model, suite, category), (model, suite))
 """
+
+# Reference SQL for the leaderboard of the alphabetically first suite, k = 10.
+LEADERBOARD_TOPK_SQL = """
+WITH d AS (SELECT DISTINCT run_id, model, suite, category, task_id, success, seconds, cost, finished_at FROM bench_results
+           WHERE success IS NOT NULL AND suite = (SELECT min(suite) FROM bench_results)),
+s AS (SELECT model, avg(success::INTEGER) AS score, count(*) AS attempts FROM d GROUP BY model),
+r AS (SELECT *, CAST(dense_rank() OVER (ORDER BY score DESC) AS INTEGER) AS rank FROM s)
+SELECT model, score, attempts, rank FROM r WHERE rank <= 10
+"""
+
+WEAK_CATEGORIES_SQL = """
+WITH d AS (SELECT DISTINCT run_id, model, suite, category, task_id, success, seconds, cost, finished_at FROM bench_results
+           WHERE success IS NOT NULL),
+c AS (SELECT model, suite, category, count(*) FILTER (WHERE NOT success) AS failures, count(*) AS attempts
+      FROM d GROUP BY model, suite, category),
+r AS (SELECT *, failures / attempts AS fail_rate,
+             row_number() OVER (PARTITION BY model ORDER BY failures / attempts DESC, failures DESC, category) AS rank FROM c)
+SELECT model, CAST(rank AS INTEGER) AS rank, suite, category, failures, fail_rate FROM r WHERE rank <= 3
+"""

@@ -269,3 +269,65 @@ WITH f AS (SELECT log_path, max(file_mtime) AS file_mtime FROM log_lines GROUP B
 t AS (SELECT *, try_strptime(nullif(regexp_extract(log_path, 'training_([0-9]{8}_[0-9]{6})', 1), ''), '%Y%m%d_%H%M%S') AS s FROM f)
 SELECT log_path, s AS started, CAST(trunc(epoch(file_mtime) - epoch(s)) AS BIGINT) AS lag_seconds FROM t
 """
+
+# Loss points of every file as a DuckDB common table expression: copies dropped, first 'loss' match only.
+_POINTS_CTE = """
+u AS (SELECT DISTINCT ON (log_path, line_no) run_id, log_path, line_no, written_at, line FROM log_lines),
+m AS (SELECT run_id, log_path, line_no, written_at, regexp_extract(line, '''loss'':\\s*''([0-9.]+)''', 1) AS txt FROM u),
+p AS (SELECT run_id, log_path, line_no, written_at, CAST(txt AS DOUBLE) AS loss FROM m
+      WHERE regexp_matches(txt, '^([0-9]+\\.?[0-9]*|\\.[0-9]+)$'))"""
+
+# Newest file per run: greatest file_mtime, ties to the greatest path.
+_NEWEST_CTE = """
+f AS (SELECT run_id, log_path, max(file_mtime) AS mt FROM log_lines GROUP BY run_id, log_path),
+newest AS (SELECT run_id, log_path FROM f QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY mt DESC, log_path DESC) = 1)"""
+
+RUN_METRICS_SQL = f"""
+WITH {_POINTS_CTE}, {_NEWEST_CTE},
+q AS (SELECT p.*, row_number() OVER (PARTITION BY log_path ORDER BY line_no DESC) AS from_end FROM p
+      WHERE log_path IN (SELECT log_path FROM newest))
+SELECT n.run_id, n.log_path, count(q.loss) AS n_points,
+       coalesce(max(q.loss) FILTER (WHERE q.from_end = 1), 'inf'::DOUBLE) AS final_loss,
+       coalesce(avg(q.loss) FILTER (WHERE q.from_end <= 10), 'inf'::DOUBLE) AS avg_last10,
+       coalesce(exp(max(q.loss) FILTER (WHERE q.from_end = 1)), 'inf'::DOUBLE) AS perplexity
+FROM newest n LEFT JOIN q ON q.log_path = n.log_path
+GROUP BY n.run_id, n.log_path
+"""
+
+LOG_TAIL5_SQL = f"""
+WITH {_POINTS_CTE}, {_NEWEST_CTE},
+q AS (SELECT p.*, row_number() OVER (PARTITION BY log_path ORDER BY line_no DESC) AS from_end FROM p
+      WHERE log_path IN (SELECT log_path FROM newest))
+SELECT n.run_id, CAST(q.from_end AS INTEGER) AS from_end, q.line_no, q.loss
+FROM q JOIN newest n ON q.log_path = n.log_path WHERE q.from_end <= 5
+"""
+
+LOSS_TRAILING10_SQL = f"""
+WITH {_POINTS_CTE}
+SELECT log_path, line_no, loss, avg(loss) OVER w AS trailing_mean, CAST(count(*) OVER w AS INTEGER) AS "window"
+FROM p WINDOW w AS (PARTITION BY log_path ORDER BY line_no ROWS BETWEEN 9 PRECEDING AND CURRENT ROW)
+"""
+
+LOSS_SPIKES_SQL = f"""
+WITH {_POINTS_CTE},
+s AS (SELECT log_path, line_no, loss,
+             avg(loss) OVER (PARTITION BY log_path ORDER BY line_no ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING) AS prior_mean,
+             lag(loss) OVER (PARTITION BY log_path ORDER BY line_no) AS prev
+      FROM p)
+SELECT log_path, line_no, loss, prior_mean, loss - prev AS jump FROM s
+WHERE prior_mean IS NOT NULL AND loss > 1.5 * prior_mean
+"""
+
+RATE_ETA_SQL = f"""
+WITH {_POINTS_CTE},
+files AS (SELECT log_path, any_value(run_id) AS run_id FROM log_lines GROUP BY log_path),
+steps AS (SELECT log_path, arg_min(CAST(v AS BIGINT), line_no) AS max_steps
+          FROM (SELECT log_path, line_no, regexp_extract(line, 'Total steps = ([0-9]+)', 1) AS v FROM u) WHERE v <> ''
+          GROUP BY log_path),
+agg AS (SELECT log_path, count(*) AS points, arg_min(written_at, line_no) AS t0, arg_max(written_at, line_no) AS t1
+        FROM p GROUP BY log_path),
+r AS (SELECT files.log_path, files.run_id, coalesce(agg.points, 0) AS points, steps.max_steps,
+             CASE WHEN agg.points >= 2 THEN (epoch_us(t1) - epoch_us(t0)) / 1e6 / ((agg.points - 1) * 5) END AS sec_per_step
+      FROM files LEFT JOIN agg USING (log_path) LEFT JOIN steps USING (log_path))
+SELECT log_path, run_id, points, sec_per_step, (max_steps - points * 5) * sec_per_step AS eta_seconds FROM r
+"""

@@ -144,3 +144,20 @@ WITH logs AS (
   FROM file_inventory WHERE regexp_matches(regexp_extract(path, '([^/]*)$', 1), '^training_.*\\.log$'))
 SELECT path, dir, rank::INTEGER AS rank FROM logs WHERE rank > 3
 """
+
+RETAIN_NEWEST_SQL = """
+WITH c AS (SELECT path, length, modificationTime, regexp_extract(path, '^(.*)/[^/]*$', 1) AS folder FROM file_inventory),
+k AS (SELECT *, regexp_extract(folder, '([^/]*)$', 1) AS checkpoint, regexp_extract(folder, '^(.*)/[^/]*$', 1) AS owner FROM c),
+ck AS (SELECT *, CAST(regexp_extract(checkpoint, '^checkpoint-([0-9]+)$', 1) AS DECIMAL(38, 0)) AS n FROM k
+       WHERE regexp_matches(checkpoint, '^checkpoint-([0-9]+)$')),
+fo AS (SELECT owner, folder, n, max(modificationTime) AS t FROM ck GROUP BY owner, folder, n),
+kept AS (SELECT owner, folder FROM fo QUALIFY row_number() OVER (PARTITION BY owner ORDER BY t DESC, n DESC) = 1)
+SELECT ck.path, ck.owner, ck.checkpoint, ck.length FROM ck JOIN kept USING (owner) WHERE ck.folder <> kept.folder
+"""
+
+# Reference SQL with a capacity of 10^12 bytes and a 7 GB minimum.
+HEADROOM_SQL = """
+SELECT CAST(sum(length) AS BIGINT) AS used_bytes, (1e12 - sum(length)) / 1e9 AS free_gb,
+       100.0 * sum(length) / 1e12 AS used_pct, (1e12 - sum(length)) / 1e9 < 7.0 AS low
+FROM file_inventory
+"""
