@@ -190,3 +190,15 @@ def result_size_flags(lines, large_chars=4000):
             if size == 0 or size > large_chars:
                 out.append({"line_id": r["line_id"], "turn": i, "size": size, "flag": "empty" if size == 0 else "large"})
     return out
+
+
+def corpus_prepare(lines, version=0, max_tokens=2048, dataset=None):
+    out = []
+    for r, turns in brute.readable_lines(lines):
+        if r["version"] != version or (dataset is not None and r["dataset"] != dataset):
+            continue
+        roles = [brute.ROLE_MAP.get(brute.text_value(t, "from"), brute.text_value(t, "from")) for t in turns]
+        n = brute.n_tokens(turns)
+        out.append({"line_id": r["line_id"], "split": r["split"], "n_turns": len(turns), "roles": roles,
+                    "n_tokens": n, "truncated": n > max_tokens})
+    return out

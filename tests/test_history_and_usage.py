@@ -85,3 +85,13 @@ def test_headroom(spark, base):
     assert abs(r.free_gb - (cap - used) / 1e9) < 1e-9
     assert abs(r.used_pct - 100.0 * used / cap) < 1e-9
     assert r.low == ((cap - used) / 1e9 < 7.0)
+
+
+def test_corpus_prepare(spark, base):
+    lines = rows_of(base, "corpus_lines")
+    assert_same(cp.corpus_prepare(spark, base), brute3.corpus_prepare(lines),
+                ["line_id", "split", "n_turns", "roles", "n_tokens", "truncated"])
+    dataset = max(r["dataset"] for r in lines)
+    assert_same(cp.corpus_prepare(spark, base, dataset=dataset, max_tokens=50),
+                brute3.corpus_prepare(lines, max_tokens=50, dataset=dataset),
+                ["line_id", "split", "n_turns", "roles", "n_tokens", "truncated"])
