@@ -198,3 +198,28 @@ def nearest_rank(
     return hits.groupBy(*group).pivot("p", [int(p) for p in percents]).agg(F.first(value)).select(
         *group, *[F.col(str(int(p))).alias(f"{prefix}{int(p)}") for p in percents]
     )
+
+
+def nearest_rank_from_counts(
+    hist: DataFrame,
+    group: Sequence[str],
+    value: str,
+    count: str,
+    percents: Sequence[int],
+    prefix: str = "p",
+) -> DataFrame:
+    """Nearest-rank percentiles per group from a histogram: one row per (group, value) with its row count.
+
+    Meant for values with few distinct values per group (token counts, say): the histogram is built with
+    map-side partial aggregation, and each window partition holds one group's distinct values rather than
+    its rows. The percentile is the least value whose running count reaches ceil(p * n / 100).
+    """
+    group = list(group)
+    upto = Window.partitionBy(*group).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy(*group)
+    cum = hist.withColumn("_cum", F.sum(count).over(upto)).withColumn("_n", F.sum(count).over(whole))
+    picks = [
+        F.min(F.when(F.col("_cum") >= F.floor((F.col("_n") * int(p) + 99) / 100), F.col(value))).alias(f"{prefix}{int(p)}")
+        for p in percents
+    ]
+    return cum.groupBy(*group).agg(*picks)

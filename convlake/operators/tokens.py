@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from convlake.functions.jsonlines import readable_conversations
 from convlake.functions.text import conversation_text, conversation_tokens, tokens
-from convlake.operators.ordering import first_k, nearest_rank, number_by_chunks
+from convlake.operators.ordering import first_k, nearest_rank_from_counts, number_by_chunks
 
 IGNORE_INDEX = -100  # label value a causal-LM loss skips
 
@@ -27,21 +27,26 @@ def tokenize_truncate(corpus: DataFrame, max_tokens: int = 2048) -> DataFrame:
 
 
 def truncation_stats(corpus: DataFrame, max_tokens: int = 2048) -> DataFrame:
-    """Per (dataset, version, split): truncation count and rate, min/max/mean and nearest-rank p50/p90."""
+    """Per (dataset, version, split): truncation count and rate, min/max/mean and nearest-rank p50/p90.
+
+    Everything is derived from one histogram of token counts per split (rows per distinct count), so the
+    samples themselves are aggregated once, map-side, and never sorted or numbered.
+    """
     keys = ["dataset", "version", "split"]
-    counted = token_counts(corpus, *keys, "line_id")
+    hist = token_counts(corpus, *keys).groupBy(*keys, "n_tokens").agg(F.count(F.lit(1)).alias("_c"))
     over = F.col("n_tokens") > max_tokens
-    stats = counted.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("samples"),
-        F.count(F.when(over, 1)).alias("truncated"),
-        (F.count(F.when(over, 1)) / F.count(F.lit(1))).alias("truncated_rate"),
+    samples = F.sum("_c")
+    stats = hist.groupBy(*keys).agg(
+        samples.alias("samples"),
+        F.coalesce(F.sum(F.when(over, F.col("_c"))), F.lit(0)).alias("truncated"),
         F.min("n_tokens").cast("int").alias("min_tokens"),
         F.max("n_tokens").cast("int").alias("max_tokens"),
-        F.avg("n_tokens").alias("mean_tokens"),
+        (F.sum(F.col("n_tokens") * F.col("_c")) / samples).alias("mean_tokens"),
     )
-    pct = nearest_rank(counted, keys, "n_tokens", "line_id", [50, 90])
+    pct = nearest_rank_from_counts(hist, keys, "n_tokens", "_c", [50, 90])
     return stats.join(pct, keys, "left").select(
-        *keys, "samples", "truncated", "truncated_rate", "min_tokens", "max_tokens", "mean_tokens",
+        *keys, "samples", "truncated", (F.col("truncated") / F.col("samples")).alias("truncated_rate"),
+        "min_tokens", "max_tokens", "mean_tokens",
         F.col("p50").cast("int").alias("p50_tokens"), F.col("p90").cast("int").alias("p90_tokens"),
     )
 
