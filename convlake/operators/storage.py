@@ -54,19 +54,29 @@ def retain_newest_k(files: DataFrame, k: int = 3) -> DataFrame:
 
 
 def retention_plan(files: DataFrame, keep_logs: int = 3) -> DataFrame:
-    """keep/delete for every file, decided by the first rule that applies: checkpoint, log, task, none."""
+    """keep/delete for every file, decided by the first rule that applies: checkpoint, log, task, none.
+
+    The rules split the listing into disjoint sets (checkpoint files; other training logs; the rest), each
+    decided on its own and unioned, so no file is joined back to the listing by path. Only the per-owner
+    table of kept folders (one row per run output) is joined, on the owner.
+    """
+    in_ckpt = paths.name(paths.parent("path")).rlike(paths.CHECKPOINT_FOLDER)
     ckpt = checkpoint_files(files)
     kept = kept_checkpoints(ckpt).select("owner", "kept_folder")
     ck = ckpt.join(kept, "owner").select(
-        "path", F.when(F.col("folder") == F.col("kept_folder"), "keep").otherwise("delete").alias("_ck")
+        "path", F.when(F.col("folder") == F.col("kept_folder"), "keep").otherwise("delete").alias("action"),
+        F.lit("checkpoint").alias("rule"), "length",
+    )
+    lg = ranked_logs(files).filter(~in_ckpt).select(
+        "path", F.when(F.col("rank") <= keep_logs, "keep").otherwise("delete").alias("action"), F.lit("log").alias("rule"),
+        "length",
     )
-    lg = ranked_logs(files).select("path", F.when(F.col("rank") <= keep_logs, "keep").otherwise("delete").alias("_lg"))
-    j = files.select("path", "length").join(ck, "path", "left").join(lg, "path", "left")
     task = paths.top("path") == "tasks"
-    action = F.coalesce("_ck", "_lg", F.when(task, F.lit("delete")), F.lit("keep"))
-    rule = (F.when(F.col("_ck").isNotNull(), "checkpoint").when(F.col("_lg").isNotNull(), "log")
-            .when(task, "task").otherwise("none"))
-    return j.select("path", action.alias("action"), rule.alias("rule"), "length")
+    rest = files.filter(~in_ckpt & ~paths.name("path").rlike(paths.LOG_NAME)).select(
+        "path", F.when(task, "delete").otherwise("keep").alias("action"), F.when(task, "task").otherwise("none").alias("rule"),
+        "length",
+    )
+    return ck.unionByName(lg).unionByName(rest)
 
 
 DEFAULT_RULES = (("task_outputs", "tasks/**"), ("checkpoints", "**/checkpoint-*/**"))

@@ -183,3 +183,29 @@ def test_quality_gates_and_compare(spark, base):
         want.append({"suite": s, "category": c, "base_rate": br, "cand_rate": cr,
                      "improvement_pct": 100 * (cr - br) / br if br and cr is not None else None})
     assert_same(ev.bench_compare(spark, base, base_m, cand_m), want, ["suite", "category", "base_rate", "cand_rate", "improvement_pct"])
+
+
+def test_retention_rule_precedence(spark):
+    from datetime import datetime
+
+    from convlake.operators import storage
+
+    t = datetime(2026, 1, 1)
+    later = datetime(2026, 1, 2)
+    # made-up listing: a log inside a checkpoint folder, logs under tasks/, tied times, an empty folder name
+    rows = [
+        ("outputs/s1/iter_1/checkpoint-5/training_20260101_000000.log", "outputs/s1/iter_1/checkpoint-5", t, 1),
+        ("outputs/s1/iter_1/checkpoint-5/model.bin", "outputs/s1/iter_1/checkpoint-5", t, 10),
+        ("outputs/s1/iter_1/checkpoint-10/model.bin", "outputs/s1/iter_1/checkpoint-10", t, 10),
+        ("tasks/a/training_20260101_000000.log", "tasks/a", t, 2),
+        ("tasks/a/result.json", "tasks/a", t, 3),
+        *[(f"runs/s1/training_2026010{i}_000000.log", "runs/s1", later if i < 3 else t, 4) for i in range(1, 6)],
+        ("merged/model.bin", "merged", t, 5),
+    ]
+    files = spark.createDataFrame(rows, "path string, dir string, modificationTime timestamp, length bigint")
+    got = {r.path: (r.action, r.rule) for r in storage.retention_plan(files).collect()}
+    want = {r["path"]: (r["action"], r["rule"]) for r in b.retention_plan(
+        [dict(zip(["path", "dir", "modificationTime", "length"], x)) for x in rows])}
+    assert got == want
+    assert got["outputs/s1/iter_1/checkpoint-5/training_20260101_000000.log"] == ("delete", "checkpoint")
+    assert got["tasks/a/training_20260101_000000.log"] == ("keep", "log")
