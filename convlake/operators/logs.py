@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from convlake.functions import logs as pat
-from convlake.operators.ordering import bounded_frame, last_k, number_by_chunks
+from convlake.operators.ordering import bounded_frame, count_before, last_k, number_by_chunks
 
 INF = float("inf")
 STEPS_PER_POINT = 5  # the trainer logs one record every 5 optimiser steps
@@ -210,13 +210,13 @@ def log_name_ts(log: DataFrame) -> DataFrame:
 def best_checkpoint(log: DataFrame) -> DataFrame:
     """Lowest evaluation loss in each run's newest file, at step 5 x (loss points before the eval line)."""
     newest = newest_paths(log)
-    marked = log.select(
+    marked = log.filter(F.col("line").contains("loss'")).select(
         "run_id", "log_path", "line_no", pat.loss_point("line").alias("loss"), pat.eval_loss("line").alias("eval_loss")
     ).filter(F.col("loss").isNotNull() | F.col("eval_loss").isNotNull())
-    marked = unique_lines(marked.join(newest.select("log_path"), "log_path", "left_semi"), "run_id", "loss", "eval_loss")
-    both = number_by_chunks(marked, ["log_path"], "line_no", name="_r")
-    evals = number_by_chunks(both.filter(F.col("eval_loss").isNotNull()), ["log_path"], "line_no", name="_e")
-    evals = evals.withColumn("step", ((F.col("_r") - F.col("_e")) * STEPS_PER_POINT).cast("long"))
+    marked = unique_lines(marked, "run_id", "loss", "eval_loss").join(newest.select("log_path"), "log_path", "left_semi")
+    counted = count_before(marked, ["log_path"], "line_no", F.col("loss").isNotNull(), name="_points_before")
+    evals = counted.filter(F.col("eval_loss").isNotNull()).withColumn(
+        "step", (F.col("_points_before") * STEPS_PER_POINT).cast("long"))
     best = F.min_by(F.struct("step", "eval_loss"), F.struct("eval_loss", "step"))
     return evals.groupBy("run_id").agg(best.alias("b"), F.count(F.lit(1)).alias("evals")).select(
         "run_id", F.col("b.step").alias("best_step"), F.col("b.eval_loss").alias("best_eval_loss"), "evals"

@@ -92,25 +92,36 @@ def number_within(
     return out.withColumn(name, (F.col("_offset") + F.col("_local")).cast("long")).drop("_slice", "_local", "_offset")
 
 
-def number_by_chunks(df: DataFrame, group: Sequence[str], order: str, name: str = "rn",
-                     width: int | None = None) -> DataFrame:
-    """Add ``name``: 1-based position of each row in its group by ``order``, an integer column unique within
-    the group (a line number, say).
-
-    Rows are cut into chunks of ``width`` consecutive order values, so a chunk holds at most ``width`` rows
-    and is numbered in its own window partition. The offset of a chunk is the number of rows in the earlier
-    chunks of its group, summed over a small table of rows per chunk. Unlike ``number_within`` nothing has to
-    be written out first: the counts and the numbering read the same shuffle.
+def count_before(df: DataFrame, group: Sequence[str], order: str, flag: Column, name: str,
+                 width: int | None = None) -> DataFrame:
+    """Add ``name``: how many rows of the same group come earlier by ``order`` and satisfy ``flag``.
+
+    ``order`` must be an integer column unique within a group (a line number, say). Rows are cut into chunks
+    of ``width`` consecutive order values, so a chunk holds at most ``width`` rows and is counted in its own
+    window partition. Flagged rows of earlier chunks are summed over a small table of per-chunk counts. Nothing
+    has to be written out first: the counts and the running sums read the same shuffle.
     """
     group = list(group)
     width = width or chunk_width(df)
-    keyed = df.withColumn("_chunk", F.floor(F.col(order) / width).cast("long"))
-    counts = keyed.groupBy(*group, "_chunk").agg(F.count(F.lit(1)).alias("_c"))
+    keyed = df.withColumn("_chunk", F.floor(F.col(order) / width).cast("long")).withColumn(
+        "_f", F.when(flag, 1).otherwise(0))
+    counts = keyed.groupBy(*group, "_chunk").agg(F.sum("_f").alias("_c"))
     before = Window.partitionBy(*group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_c").over(before), F.lit(0))).drop("_c")
-    local = keyed.withColumn("_local", F.row_number().over(Window.partitionBy(*group, "_chunk").orderBy(order)))
+    inside = Window.partitionBy(*group, "_chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    local = keyed.withColumn("_local", F.coalesce(F.sum("_f").over(inside), F.lit(0)))
     out = _join_on_keys(local, offsets, [*group, "_chunk"], "inner")
-    return out.withColumn(name, (F.col("_offset") + F.col("_local")).cast("long")).drop("_chunk", "_local", "_offset")
+    return out.withColumn(name, (F.col("_offset") + F.col("_local")).cast("long")).drop(
+        "_chunk", "_f", "_local", "_offset")
+
+
+def number_by_chunks(df: DataFrame, group: Sequence[str], order: str, name: str = "rn",
+                     width: int | None = None) -> DataFrame:
+    """Add ``name``: 1-based position of each row in its group by ``order``, an integer column unique within
+    the group (a line number, say); ``count_before`` of every row, plus one. Unlike ``number_within`` nothing
+    has to be written out first.
+    """
+    return count_before(df, group, order, F.lit(True), name, width).withColumn(name, F.col(name) + 1)
 
 
 def _edge_k(df: DataFrame, group: list[str], order: str, k: int, name: str, width: int | None,

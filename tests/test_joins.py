@@ -62,3 +62,22 @@ def test_chunked_numbering_and_first_k(spark):
     assert got == sorted(want)
     got = sorted((r.g or "", r.o, r.rank) for r in first_k(df, ["g"], "o", 10, width=50).collect())
     assert got == sorted(w for w in want if w[2] <= 10)
+
+
+def test_count_before_matches_scan(spark):
+    from pyspark.sql import functions as F
+
+    from convlake.operators.ordering import count_before
+
+    # made-up rows: every third row flagged, one hot group over many chunks, a null group
+    rows = [("hot", i * 2, i % 3 == 0) for i in range(1, 900)]
+    rows += [(None, i * 700, i % 2 == 0) for i in range(1, 30)]
+    df = spark.createDataFrame(rows, "g string, o long, f boolean")
+    got = sorted((r.g or "", r.o, r.n) for r in count_before(df, ["g"], "o", F.col("f"), "n", width=25).collect())
+    want = []
+    for g in {r[0] for r in rows}:
+        seen = 0
+        for _, o, f in sorted((r for r in rows if r[0] == g), key=lambda r: r[1]):
+            want.append((g or "", o, seen))
+            seen += f
+    assert got == sorted(want)
