@@ -331,3 +331,40 @@ r AS (SELECT files.log_path, files.run_id, coalesce(agg.points, 0) AS points, st
       FROM files LEFT JOIN agg USING (log_path) LEFT JOIN steps USING (log_path))
 SELECT log_path, run_id, points, sec_per_step, (max_steps - points * 5) * sec_per_step AS eta_seconds FROM r
 """
+
+# A record value: after 'key': and optional white space, quoted or not, a decimal with optional sign and exponent.
+_RECORD_VALUE = """CASE WHEN regexp_matches(regexp_extract(line, '''{key}'':\\s*''?([^'',}}\\s]*)', 1),
+                  '^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?$')
+             THEN CAST(regexp_extract(line, '''{key}'':\\s*''?([^'',}}\\s]*)', 1) AS DOUBLE) END"""
+
+LOG_RECORDS_SQL = f"""
+WITH u AS (SELECT DISTINCT ON (log_path, line_no) run_id, log_path, line_no, line FROM log_lines)
+SELECT run_id, log_path, line_no, {_RECORD_VALUE.format(key="loss")} AS loss,
+       {_RECORD_VALUE.format(key="grad_norm")} AS grad_norm,
+       {_RECORD_VALUE.format(key="learning_rate")} AS learning_rate, {_RECORD_VALUE.format(key="epoch")} AS epoch
+FROM u WHERE regexp_matches(line, '''loss''\\s*:')
+"""
+
+PROGRESS_TABLE_SQL = f"""
+WITH {_POINTS_CTE},
+steps AS (SELECT log_path, arg_min(CAST(v AS BIGINT), line_no) AS max_steps
+          FROM (SELECT log_path, line_no, regexp_extract(line, 'Total steps = ([0-9]+)', 1) AS v FROM u) WHERE v <> ''
+          GROUP BY log_path),
+n AS (SELECT p.log_path, p.line_no, p.loss, 5 * row_number() OVER (PARTITION BY p.log_path ORDER BY p.line_no) AS step,
+             u.line FROM p JOIN u USING (log_path, line_no))
+SELECT n.log_path, n.line_no, n.step, n.loss,
+       {_RECORD_VALUE.format(key="learning_rate")} AS learning_rate,
+       CAST(round(CAST(CAST(100.0 * n.step / steps.max_steps AS VARCHAR) AS DECIMAL(38, 18)), 1) AS DOUBLE) AS pct
+FROM n JOIN steps USING (log_path)
+"""
+
+BEST_CHECKPOINT_SQL = f"""
+WITH {_POINTS_CTE}, {_NEWEST_CTE},
+e AS (SELECT run_id, log_path, line_no, regexp_extract(line, '''eval_loss'':\\s*''([0-9.]+)''', 1) AS txt FROM u),
+ev AS (SELECT run_id, log_path, line_no, CAST(txt AS DOUBLE) AS eval_loss FROM e
+       WHERE regexp_matches(txt, '^([0-9]+\\.?[0-9]*|\\.[0-9]+)$') AND log_path IN (SELECT log_path FROM newest)),
+st AS (SELECT ev.run_id, ev.eval_loss,
+              5 * (SELECT count(*) FROM p WHERE p.log_path = ev.log_path AND p.line_no < ev.line_no) AS step FROM ev)
+SELECT run_id, arg_min(step, (eval_loss, step)) AS best_step, min(eval_loss) AS best_eval_loss, count(*) AS evals
+FROM st GROUP BY run_id
+"""

@@ -171,3 +171,10 @@ SELECT CAST(sum(length) AS BIGINT) AS used_bytes, (1e12 - sum(length)) / 1e9 AS
        100.0 * sum(length) / 1e12 AS used_pct, (1e12 - sum(length)) / 1e9 < 7.0 AS low
 FROM file_inventory
 """
+
+# Reference SQL for the default rules: tasks/** and **/checkpoint-*/** as anchored regular expressions.
+RETENTION_RULES_SQL = """
+SELECT path, 'task_outputs' AS rule, length FROM file_inventory WHERE regexp_matches(path, '^tasks/.*$')
+UNION ALL
+SELECT path, 'checkpoints' AS rule, length FROM file_inventory WHERE regexp_matches(path, '^.*/checkpoint-[^/]*/.*$')
+"""
