@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from convlake.functions.jsonlines import readable_conversations
@@ -111,10 +111,9 @@ def label_mask(
             1, max_tokens,
         ),
     )
-    pad_len = b.groupBy("split", "batch_no").agg(
-        (F.ceil(F.max("n") / multiple) * multiple).cast("int").alias("padded_len")
-    )
-    j = b.join(pad_len, ["split", "batch_no"])
+    # a batch holds at most batch_size rows, so this window partition is tiny and needs no join back
+    in_batch = Window.partitionBy("split", "batch_no")
+    j = b.withColumn("padded_len", (F.ceil(F.max("n").over(in_batch) / multiple) * multiple).cast("int"))
     fill = F.greatest(F.col("padded_len") - F.size("_ids"), F.lit(0))
     return j.select(
         "line_id", "split", "batch_no", F.col("n").cast("int").alias("n_tokens"), "padded_len",
