@@ -142,7 +142,7 @@ def ngram_perplexity(corpus: DataFrame, n: int = 100) -> DataFrame:
     """Add-one unigram model from each dataset's base train split, scored on its first n valid lines.
 
     Token counts are aggregated map-side before the shuffle; the scoring join is on (dataset, token),
-    with AQE free to broadcast the count table when it turns out small.
+    with AQE free to broadcast the count table when it turns out small and to split a hot word's partition.
     """
     base = readable_conversations(corpus.filter(F.col("version") == 0), "dataset", "split", "line_id")
     toks = base.select("dataset", "split", "line_id", F.explode(tokens(conversation_text(F.col("conv")))).alias("w"))
@@ -152,14 +152,18 @@ def ngram_perplexity(corpus: DataFrame, n: int = 100) -> DataFrame:
         "_nt", F.size(tokens(conversation_text(F.col("conv"))))
     ).filter(F.col("_nt") > 0).select("dataset", "line_id")
     first = first_k(valid, ["dataset"], "line_id", n, name="_rank")
-    scored = (
+    # held-out tokens are counted per (line, token) first, so a frequent word reaches the join once per line
+    held = (
         toks.filter(F.col("split") == "valid")
         .join(first.select("dataset", "line_id"), ["dataset", "line_id"], "left_semi")
-        .join(counts, ["dataset", "w"], "left")
+        .groupBy("dataset", "line_id", "w").agg(F.count(F.lit(1)).alias("k"))
+    )
+    scored = (
+        held.join(counts, ["dataset", "w"], "left")
         .join(totals, "dataset", "inner")
         .withColumn("nll", -F.log((F.coalesce(F.col("c"), F.lit(0)) + 1) / (F.col("T") + F.col("V") + 1)))
     )
-    per_line = scored.groupBy("dataset", "line_id").agg(F.avg("nll").alias("line_loss"))
+    per_line = scored.groupBy("dataset", "line_id").agg((F.sum(F.col("nll") * F.col("k")) / F.sum("k")).alias("line_loss"))
     return per_line.groupBy("dataset").agg(
         F.count(F.lit(1)).alias("samples"), F.avg("line_loss").alias("loss")
     ).withColumn("perplexity", F.exp("loss"))
