@@ -178,3 +178,20 @@ SELECT path, 'task_outputs' AS rule, length FROM file_inventory WHERE regexp_mat
 UNION ALL
 SELECT path, 'checkpoints' AS rule, length FROM file_inventory WHERE regexp_matches(path, '^.*/checkpoint-[^/]*/.*$')
 """
+
+# Reference SQL: the retention plan's deletions with their deciding rule, then files and bytes per rule.
+FREED_BY_RULE_SQL = """
+WITH f AS (SELECT path, dir, modificationTime, length, regexp_extract(path, '^(.*)/[^/]*$', 1) AS folder,
+                  regexp_extract(path, '([^/]*)$', 1) AS name FROM file_inventory),
+g AS (SELECT *, regexp_extract(folder, '([^/]*)$', 1) AS checkpoint, regexp_extract(folder, '^(.*)/[^/]*$', 1) AS owner,
+             regexp_matches(regexp_extract(folder, '([^/]*)$', 1), '^checkpoint-([0-9]+)$') AS is_ckpt,
+             regexp_matches(name, '^training_.*\\.log$') AS is_log FROM f),
+ck AS (SELECT *, CAST(regexp_extract(checkpoint, '^checkpoint-([0-9]+)$', 1) AS DECIMAL(38, 0)) AS n FROM g WHERE is_ckpt),
+fo AS (SELECT owner, folder, n, max(modificationTime) AS t FROM ck GROUP BY owner, folder, n),
+kept AS (SELECT owner, folder AS kept_folder FROM fo QUALIFY row_number() OVER (PARTITION BY owner ORDER BY t DESC, n DESC) = 1),
+logs AS (SELECT *, row_number() OVER (PARTITION BY dir ORDER BY modificationTime DESC, path DESC) AS rank FROM g WHERE is_log),
+d AS (SELECT 'checkpoint' AS rule, length FROM ck JOIN kept USING (owner) WHERE folder <> kept_folder
+      UNION ALL SELECT 'log', length FROM logs WHERE rank > 3 AND NOT is_ckpt
+      UNION ALL SELECT 'task', length FROM g WHERE NOT is_ckpt AND NOT is_log AND regexp_extract(path, '^([^/]*)', 1) = 'tasks')
+SELECT rule, count(*) AS files, CAST(sum(length) AS BIGINT) AS bytes FROM d GROUP BY rule
+"""

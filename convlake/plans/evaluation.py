@@ -83,6 +83,11 @@ def retention_plan(spark: SparkSession, base: str) -> DataFrame:
     return storage.retention_plan(_files(spark, base)).select("path", "action", "rule")
 
 
+def freed_by_rule(spark: SparkSession, base: str) -> DataFrame:
+    """Files and bytes the retention plan would delete, per deciding rule (checkpoint, log, task)."""
+    return storage.freed_by_rule(storage.retention_plan(_files(spark, base)))
+
+
 def retain_newest(spark: SparkSession, base: str) -> DataFrame:
     return storage.retain_newest(_files(spark, base))
 
