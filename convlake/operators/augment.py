@@ -102,12 +102,16 @@ def next_version_rows(corpus: DataFrame, templates: DataFrame, dataset: str, k:
 
 
 def general_pairs(corpus: DataFrame) -> DataFrame:
-    """Readable base train lines that are a plain instruction pair: one human turn then one gpt turn, no tools."""
+    """Readable base train lines that are a plain instruction pair: one human turn then one gpt turn, no tools,
+    and neither side blank (a pair without an answer teaches nothing)."""
     lines = readable_conversations(corpus.filter((F.col("split") == "train") & (F.col("version") == 0)), "line_id", "dataset")
+    instruction = F.coalesce(F.get(F.col("conv"), 0)["value"], F.lit(""))
+    response = F.coalesce(F.get(F.col("conv"), 1)["value"], F.lit(""))
     pair = (F.size("conv") == 2) & (F.get(F.col("conv"), 0)["from"] == "human") & (F.get(F.col("conv"), 1)["from"] == "gpt")
-    plain = ~F.coalesce(F.get(F.col("conv"), 1)["value"], F.lit("")).contains("<tool_call>")
-    return lines.filter(pair & plain).select(
-        "line_id", "dataset", F.get(F.col("conv"), 0)["value"].alias("instruction"), F.get(F.col("conv"), 1)["value"].alias("response")
+    plain = ~response.contains("<tool_call>")
+    filled = instruction.rlike(r"(?U)\S") & response.rlike(r"(?U)\S")
+    return lines.filter(pair & plain & filled).select(
+        "line_id", "dataset", instruction.alias("instruction"), response.alias("response")
     )
 
 
