@@ -29,9 +29,16 @@ def is_blank(raw: Column | str) -> Column:
     return F.coalesce(_c(raw).rlike(r"^\s*$"), F.lit(True))
 
 
-def is_single_value(raw: Column | str) -> Column:
-    """True when nothing but white space follows the first JSON value of raw."""
-    return F.coalesce(F.json_array_length(F.concat(F.lit("["), _c(raw), F.lit(",0]"))) == 2, F.lit(False))
+def is_single_value(raw: Column | str, options: dict | None = None) -> Column:
+    """True when nothing but white space follows the first JSON value of raw.
+
+    Without ``options`` the value must be standard JSON. With a ``from_json`` option map it is read with
+    those options instead, e.g. accepting NaN and Infinity as summary files write them.
+    """
+    wrapped = F.concat(F.lit("["), _c(raw), F.lit(",0]"))
+    if options is None:
+        return F.coalesce(F.json_array_length(wrapped) == 2, F.lit(False))
+    return F.coalesce(F.size(F.from_json(wrapped, "array<string>", options)) == 2, F.lit(False))
 
 
 def parse_record(raw: Column | str) -> Column:

@@ -23,17 +23,20 @@ SUMMARY_SCHEMA = (
     "val_metrics: struct<val_loss: double, val_perplexity: double, num_samples: int>, "
     "overfitting: struct<overfitting: boolean, message: string>, model_path: string, run_name: string>"
 )
+# Summary files write non-finite metrics as bare Infinity / NaN; they are read as such.
+SUMMARY_JSON = {"allowNonNumericNumbers": "true"}
 NUMERIC_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE"]
 
 
 def parse_summaries(files: DataFrame) -> DataFrame:
     """Every file with ``readable`` (one JSON object with a numeric iteration) and the parsed body ``s``."""
-    wrapped = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), f"array<{SUMMARY_SCHEMA}>")
+    wrapped = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), f"array<{SUMMARY_SCHEMA}>", SUMMARY_JSON)
     parsed = files.withColumn("_arr", wrapped).withColumn("_s0", F.get(F.col("_arr"), 0))
     s = F.col("_s0")
     it_type = F.schema_of_variant(s["iteration"])
     numeric = it_type.isin(*NUMERIC_TYPES) | it_type.startswith("DECIMAL")
-    readable = F.coalesce((F.size("_arr") == 1) & s.isNotNull() & numeric & is_single_value(F.col("body")), F.lit(False))
+    single = is_single_value(F.col("body"), SUMMARY_JSON)
+    readable = F.coalesce((F.size("_arr") == 1) & s.isNotNull() & numeric & single, F.lit(False))
     return (
         parsed.withColumn("readable", readable)
         .withColumn("s", F.when(F.col("readable"), s))
@@ -356,3 +359,86 @@ def config_changes(files: DataFrame) -> DataFrame:
     changed = F.col("_prev_it").isNotNull() & ~F.col("old_value").eqNullSafe(F.col("value"))
     return long.filter(changed).select("study_id", "iteration", F.col("_prev_it").alias("previous_iteration"), "field",
                                        "old_value", F.col("value").alias("new_value"))
+
+
+# Reference SQL (DuckDB dialect). The history: readable bodies (one JSON object with a numeric iteration), the
+# latest file per (study_id, iteration) by modified then path, and the typed fields of that file.
+def _json_number(doc: str, path: str, sql_type: str, kinds: str = "'UBIGINT', 'BIGINT', 'DOUBLE'") -> str:
+    return f"CASE WHEN json_type({doc}, '{path}') IN ({kinds}) THEN CAST(json_extract({doc}, '{path}') AS {sql_type}) END"
+
+
+_INTS = "'UBIGINT', 'BIGINT'"
+_HISTORY_CTE = f"""
+j AS (SELECT path, study_id, modified, TRY_CAST(body AS JSON) AS b FROM iteration_files WHERE json_valid(body)),
+r AS (SELECT *, CAST(CAST(json_extract(b, '$.iteration') AS DOUBLE) AS INTEGER) AS iteration FROM j
+      WHERE json_type(b) = 'OBJECT' AND json_type(b, '$.iteration') IN ('UBIGINT', 'BIGINT', 'DOUBLE')),
+l AS (SELECT *, CASE WHEN json_type(b, '$.train_metrics') = 'OBJECT' THEN json_extract(b, '$.train_metrics')
+                     ELSE json_extract(b, '$.metrics') END AS tm
+      FROM r QUALIFY row_number() OVER (PARTITION BY study_id, iteration ORDER BY modified DESC, path DESC) = 1),
+h AS (SELECT study_id, iteration, TRY_CAST(json_extract_string(b, '$.timestamp') AS TIMESTAMP) AS ts,
+             {_json_number("b", "$.config.learning_rate", "DOUBLE")} AS learning_rate,
+             {_json_number("b", "$.config.max_steps", "INTEGER", _INTS)} AS max_steps,
+             {_json_number("b", "$.config.batch_size_per_device", "INTEGER", _INTS)} AS batch_size_per_device,
+             {_json_number("b", "$.config.lora_r", "INTEGER", _INTS)} AS lora_r,
+             {_json_number("b", "$.config.lora_alpha", "INTEGER", _INTS)} AS lora_alpha,
+             json_extract_string(b, '$.config.dataset_path') AS dataset_path,
+             {_json_number("tm", "$.loss", "DOUBLE")} AS train_loss,
+             {_json_number("tm", "$.avg_loss", "DOUBLE")} AS train_avg_loss,
+             {_json_number("tm", "$.perplexity", "DOUBLE")} AS train_perplexity,
+             {_json_number("tm", "$.num_steps", "BIGINT", _INTS)} AS num_steps,
+             {_json_number("b", "$.val_metrics.val_loss", "DOUBLE")} AS val_loss,
+             {_json_number("b", "$.val_metrics.val_perplexity", "DOUBLE")} AS val_perplexity,
+             {_json_number("b", "$.val_metrics.num_samples", "INTEGER", _INTS)} AS val_samples,
+             CASE WHEN json_type(b, '$.overfitting.overfitting') = 'BOOLEAN'
+                  THEN CAST(json_extract(b, '$.overfitting.overfitting') AS BOOLEAN) END AS overfitting,
+             json_extract_string(b, '$.model_path') AS model_path
+      FROM l)"""
+
+ITERATION_HISTORY_SQL = f"""
+WITH {_HISTORY_CTE}
+SELECT * FROM h
+"""
+
+STUDY_REPORT_SQL = f"""
+WITH {_HISTORY_CTE},
+s AS (SELECT study_id, count(*) AS n_iterations, max(iteration) AS last_iteration, count(val_loss) AS nv,
+             arg_min(iteration, (val_loss, iteration)) FILTER (WHERE val_loss IS NOT NULL) AS bv_it,
+             min(val_loss) AS bv,
+             arg_min(iteration, (coalesce(train_loss, 'inf'::DOUBLE), iteration)) AS bt_it,
+             min(coalesce(train_loss, 'inf'::DOUBLE)) AS bt
+      FROM h GROUP BY study_id)
+SELECT study_id, n_iterations, last_iteration, CASE WHEN nv > 0 THEN bv_it ELSE bt_it END AS best_iteration,
+       CASE WHEN nv > 0 THEN bv ELSE bt END AS best_loss, last_iteration + 1 AS resume_iteration
+FROM s
+"""
+
+RESUME_POINT_SQL = f"""
+WITH {_HISTORY_CTE}
+SELECT study_id, iteration AS last_iteration, iteration + 1 AS next_iteration, learning_rate, max_steps, lora_r,
+       lora_alpha, dataset_path
+FROM h QUALIFY row_number() OVER (PARTITION BY study_id ORDER BY iteration DESC) = 1
+"""
+
+OVERFIT_CHECK_SQL = f"""
+WITH {_HISTORY_CTE},
+o AS (SELECT *, CASE WHEN isfinite(train_loss) AND isfinite(val_loss) AND train_loss > 0 THEN val_loss / train_loss END
+                AS ratio FROM h)
+SELECT study_id, iteration, train_loss, val_loss, ratio, coalesce(ratio > 1.5, false) AS overfitting,
+       CASE WHEN ratio IS NULL THEN 'no_data' WHEN ratio > 1.5 THEN 'overfit' ELSE 'ok' END AS status
+FROM o
+"""
+
+VAL_SCHEDULE_SQL = f"""
+WITH {_HISTORY_CTE}
+SELECT study_id, iteration, iteration % 3 = 0 AS scheduled, val_loss IS NOT NULL AS validated,
+       (iteration % 3 = 0) <> (val_loss IS NOT NULL) AS off_schedule
+FROM h
+"""
+
+CONFIG_COMPARE_SQL = f"""
+WITH {_HISTORY_CTE}
+SELECT lora_r, lora_alpha, learning_rate, count(*) AS iterations, count(*) FILTER (WHERE isfinite(train_loss)) AS finite,
+       min(train_loss) FILTER (WHERE isfinite(train_loss)) AS min_loss,
+       avg(train_loss) FILTER (WHERE isfinite(train_loss)) AS mean_loss, count(DISTINCT study_id) AS studies
+FROM h GROUP BY lora_r, lora_alpha, learning_rate
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 import brute3
 from conftest import assert_same, rows_of
 
+from convlake.operators import runs
 from convlake.plans import corpus as cp
 from convlake.plans import evaluation as ev
 from convlake.plans import runs as rn
@@ -95,3 +96,21 @@ def test_corpus_prepare(spark, base):
     assert_same(cp.corpus_prepare(spark, base, dataset=dataset, max_tokens=50),
                 brute3.corpus_prepare(lines, max_tokens=50, dataset=dataset),
                 ["line_id", "split", "n_turns", "roles", "n_tokens", "truncated"])
+
+
+def test_history_reads_non_finite_metrics(spark):
+    from datetime import datetime
+
+    # made-up summary bodies: non-finite metrics, trailing text, a non-numeric iteration and a rerun
+    bodies = [
+        ("a", 1, '{"iteration": 1, "config": {"lora_r": 16}, "metrics": {"loss": Infinity, "perplexity": Infinity}}'),
+        ("b", 2, '{"iteration": 2, "train_metrics": {"loss": 1.5}, "val_metrics": {"val_loss": NaN}}'),
+        ("c", 3, '{"iteration": 3, "metrics": {"loss": 1.0}} trailing'),
+        ("d", 4, '{"iteration": "4", "metrics": {"loss": 1.0}}'),
+        ("e", 5, '{"iteration": 2, "train_metrics": {"loss": 1.25}}'),
+    ]
+    rows = [{"path": p, "study_id": 7, "modified": datetime(2026, 1, m), "body": b} for p, m, b in bodies]
+    files = spark.createDataFrame(rows, "path string, study_id long, modified timestamp, body string")
+    assert_same(runs.iteration_history(files), brute3.history_full(rows), HISTORY)
+    got = {r.iteration: r.train_loss for r in runs.iteration_history(files).collect()}
+    assert got == {1: float("inf"), 2: 1.25}
