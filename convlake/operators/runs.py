@@ -442,3 +442,64 @@ SELECT lora_r, lora_alpha, learning_rate, count(*) AS iterations, count(*) FILTE
        avg(train_loss) FILTER (WHERE isfinite(train_loss)) AS mean_loss, count(DISTINCT study_id) AS studies
 FROM h GROUP BY lora_r, lora_alpha, learning_rate
 """
+
+
+def _pct_change(new: str, old: str) -> str:
+    """round(100 x (new - old) / old, 1), rounding the shortest decimal form half up; null unless both finite, old <> 0."""
+    x = f"100 * ({new} - {old}) / {old}"
+    rounded = f"CAST(round(coalesce(TRY_CAST(CAST({x} AS VARCHAR) AS DECIMAL(38, 18)), {x}), 1) AS DOUBLE)"
+    return f"CASE WHEN isfinite({new}) AND isfinite({old}) AND {old} <> 0 THEN {rounded} END"
+
+
+OVERFIT_PATTERN_SQL = f"""
+WITH {_HISTORY_CTE},
+o AS (SELECT study_id, iteration,
+             coalesce(CASE WHEN isfinite(train_loss) AND isfinite(val_loss) AND train_loss > 0
+                           THEN val_loss / train_loss > 1.5 END, false) AS flag FROM h)
+SELECT a.study_id, a.iteration, CAST(count(b.iteration) AS INTEGER) AS recent_flags,
+       count(b.iteration) >= 2 AND a.iteration > 1 AS pattern
+FROM o a LEFT JOIN o b ON b.study_id = a.study_id AND b.iteration BETWEEN a.iteration - 2 AND a.iteration AND b.flag
+GROUP BY a.study_id, a.iteration
+"""
+
+UNTIL_FAILURE_SQL = f"""
+WITH {_HISTORY_CTE},
+f AS (SELECT study_id, min(iteration) FILTER (WHERE train_loss IS NULL OR train_loss = 'inf'::DOUBLE) AS first_fail
+      FROM h GROUP BY study_id)
+SELECT h.study_id, h.iteration, h.train_loss FROM h JOIN f USING (study_id)
+WHERE f.first_fail IS NULL OR h.iteration < f.first_fail
+"""
+
+IMPROVEMENT_SQL = f"""
+WITH {_HISTORY_CTE},
+x AS (SELECT h.study_id, h.iteration, h.train_loss AS loss,
+             coalesce({_json_number("l.b", "$.train_metrics.perplexity", "DOUBLE")},
+                      {_json_number("l.b", "$.metrics.perplexity", "DOUBLE")}) AS ppl
+      FROM h JOIN l USING (study_id, iteration)),
+y AS (SELECT *, lag(loss) OVER w AS pl, lag(ppl) OVER w AS pp, first_value(loss) OVER w AS fl, first_value(ppl) OVER w AS fp
+      FROM x WINDOW w AS (PARTITION BY study_id ORDER BY iteration))
+SELECT study_id, iteration, {_pct_change("loss", "pl")} AS loss_vs_prev, {_pct_change("ppl", "pp")} AS ppl_vs_prev,
+       {_pct_change("loss", "fl")} AS loss_vs_first, {_pct_change("ppl", "fp")} AS ppl_vs_first
+FROM y
+"""
+
+BEST_BY_PERPLEXITY_SQL = f"""
+WITH {_HISTORY_CTE},
+p AS (SELECT study_id, path, iteration,
+             coalesce({_json_number("b", "$.metrics.perplexity", "DOUBLE")},
+                      {_json_number("b", "$.train_metrics.perplexity", "DOUBLE")}) AS perplexity FROM r)
+SELECT study_id, path, iteration, perplexity FROM p WHERE perplexity IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY study_id ORDER BY perplexity, path) = 1
+"""
+
+EARLY_STOP_SQL = f"""
+WITH {_HISTORY_CTE},
+v AS (SELECT study_id, iteration, val_loss, row_number() OVER (PARTITION BY study_id ORDER BY iteration) - 1 AS j
+      FROM h WHERE val_loss IS NOT NULL),
+m AS (SELECT *, min(val_loss) OVER (PARTITION BY study_id ORDER BY j ROWS BETWEEN 1 PRECEDING AND CURRENT ROW) AS recent,
+             min(val_loss) OVER (PARTITION BY study_id ORDER BY j ROWS BETWEEN UNBOUNDED PRECEDING AND 2 PRECEDING) AS best_before
+      FROM v)
+SELECT s.study_id, count(m.j) AS val_points,
+       arg_min(m.iteration, m.j) FILTER (WHERE m.j >= 2 AND m.recent >= m.best_before) AS stop_iteration
+FROM (SELECT DISTINCT study_id FROM h) s LEFT JOIN m USING (study_id) GROUP BY s.study_id
+"""
