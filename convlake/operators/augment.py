@@ -130,3 +130,10 @@ def augment_report(rows: DataFrame) -> DataFrame:
     origin = F.when(F.col("source_line_id").isNotNull(), F.lit("original")).otherwise(F.lit("synthetic"))
     rolled = rows.select(origin.alias("origin")).rollup("origin").agg(F.count(F.lit(1)).alias("rows"))
     return rolled.select(F.coalesce(F.col("origin"), F.lit("total")).alias("origin"), "rows")
+
+
+# Reference SQL (DuckDB dialect) for 200 synthetic rows; copies of a (family, key) count as one template.
+AUGMENT_BALANCED_SQL = """
+WITH m AS (SELECT DISTINCT family, key FROM template_catalog WHERE in_mix), c AS (SELECT count(*) AS c FROM m)
+SELECT family, key, CAST(200 // c AS BIGINT) AS copies, CAST((200 // c) * c AS BIGINT) AS total_added FROM m, c
+"""

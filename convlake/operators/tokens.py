@@ -175,3 +175,23 @@ SELECT dataset, version, count(*) AS rows, 8 AS effective_batch, ceil(count(*) /
        500.0 * 8 / count(*) AS epochs, 15 AS warmup_steps
 FROM corpus_lines WHERE split = 'train' GROUP BY ALL
 """
+
+# Reference SQL for N = 100, every dataset; tokens use Java's white-space class as the library does.
+NGRAM_PERPLEXITY_SQL = r"""
+WITH rd AS (SELECT line_id, dataset, split, json_extract(raw, '$.conversations') AS conv FROM corpus_lines
+            WHERE version = 0
+              AND coalesce(CASE WHEN json_valid(raw) THEN json_type(TRY_CAST(raw AS JSON)) = 'OBJECT' END, false)),
+tn AS (SELECT line_id, i, json_extract_string(conv, '$[' || i || '].value') AS v
+       FROM (SELECT *, unnest(range(CAST(json_array_length(conv) AS BIGINT))) AS i FROM rd WHERE json_type(conv) = 'ARRAY')),
+txt AS (SELECT rd.line_id, rd.dataset, rd.split, coalesce(string_agg(coalesce(tn.v, ''), chr(10) ORDER BY tn.i), '') AS text
+        FROM rd LEFT JOIN tn USING (line_id) GROUP BY rd.line_id, rd.dataset, rd.split),
+tok AS (SELECT line_id, dataset, split, unnest(regexp_extract_all(text, '[^ \t\n\x0B\f\r]+')) AS w FROM txt),
+cnt AS (SELECT dataset, w, count(*) AS cw FROM tok WHERE split = 'train' GROUP BY dataset, w),
+tot AS (SELECT dataset, sum(cw) AS t, count(*) AS v FROM cnt GROUP BY dataset),
+vl AS (SELECT DISTINCT line_id, dataset FROM tok WHERE split = 'valid'),
+firstn AS (SELECT * FROM vl QUALIFY row_number() OVER (PARTITION BY dataset ORDER BY line_id) <= 100),
+sc AS (SELECT tok.dataset, tok.line_id, avg(-ln((coalesce(cnt.cw, 0) + 1) / (tot.t + tot.v + 1))) AS ll
+       FROM tok JOIN firstn USING (dataset, line_id) LEFT JOIN cnt USING (dataset, w) JOIN tot USING (dataset)
+       WHERE tok.split = 'valid' GROUP BY tok.dataset, tok.line_id)
+SELECT dataset, count(*) AS samples, avg(ll) AS loss, exp(avg(ll)) AS perplexity FROM sc GROUP BY dataset
+"""
