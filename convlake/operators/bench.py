@@ -153,3 +153,21 @@ r AS (SELECT *, failures / attempts AS fail_rate,
              row_number() OVER (PARTITION BY model ORDER BY failures / attempts DESC, failures DESC, category) AS rank FROM c)
 SELECT model, CAST(rank AS INTEGER) AS rank, suite, category, failures, fail_rate FROM r WHERE rank <= 3
 """
+
+# Reference SQL for the default pair: the most-attempted reference model (no run) against the most-attempted
+# tuned model, ties to the greater name.
+BENCH_COMPARE_SQL = """
+WITH cnt AS (SELECT model, run_id IS NULL AS ref, count(*) AS n FROM bench_results GROUP BY model, run_id IS NULL),
+pick AS (SELECT ref, arg_max(model, (n, model)) AS m FROM cnt GROUP BY ref),
+l AS (SELECT * FROM bench_results WHERE model IN (SELECT m FROM pick)
+      QUALIFY row_number() OVER (PARTITION BY model, suite, task_id ORDER BY finished_at DESC, result_id DESC) = 1),
+r AS (SELECT suite, category,
+             count(*) FILTER (WHERE model = (SELECT m FROM pick WHERE ref) AND success)
+               / nullif(count(success) FILTER (WHERE model = (SELECT m FROM pick WHERE ref)), 0) AS base_rate,
+             count(*) FILTER (WHERE model = (SELECT m FROM pick WHERE NOT ref) AND success)
+               / nullif(count(success) FILTER (WHERE model = (SELECT m FROM pick WHERE NOT ref)), 0) AS cand_rate
+      FROM l GROUP BY suite, category)
+SELECT suite, category, base_rate, cand_rate,
+       CASE WHEN base_rate IS NOT NULL AND base_rate <> 0 THEN 100.0 * (cand_rate - base_rate) / base_rate END AS improvement_pct
+FROM r
+"""

@@ -368,3 +368,34 @@ st AS (SELECT ev.run_id, ev.eval_loss,
 SELECT run_id, arg_min(step, (eval_loss, step)) AS best_step, min(eval_loss) AS best_eval_loss, count(*) AS evals
 FROM st GROUP BY run_id
 """
+
+LOG_SUMMARY_FALLBACK_SQL = f"""
+WITH {_POINTS_CTE},
+j AS (SELECT study_id, TRY_CAST(body AS JSON) AS b FROM iteration_files WHERE json_valid(body)),
+pl AS (SELECT DISTINCT study_id, CAST(CAST(json_extract(b, '$.iteration') AS DOUBLE) AS INTEGER) AS iteration FROM j
+       WHERE json_type(b) = 'OBJECT' AND json_type(b, '$.iteration') IN ('UBIGINT', 'BIGINT', 'DOUBLE')),
+nf AS (SELECT study_id, iteration, log_path FROM (
+         SELECT study_id, iteration, log_path, max(file_mtime) AS mt FROM log_lines GROUP BY study_id, iteration, log_path)
+       QUALIFY row_number() OVER (PARTITION BY study_id, iteration ORDER BY mt DESC, log_path DESC) = 1),
+pf AS (SELECT log_path, count(*) AS n, arg_max(loss, line_no) AS final FROM p GROUP BY log_path)
+SELECT pl.study_id, pl.iteration, nf.log_path IS NOT NULL AS has_log, coalesce(pf.n, 0) AS n_points,
+       coalesce(pf.final, 'inf'::DOUBLE) AS final_loss, coalesce(exp(pf.final), 'inf'::DOUBLE) AS perplexity
+FROM pl LEFT JOIN nf ON nf.study_id = pl.study_id AND nf.iteration = pl.iteration LEFT JOIN pf ON pf.log_path = nf.log_path
+"""
+
+# Reference SQL with peak_lr 2e-4, warmup_ratio 0.03 and rel_tol 0.05.
+LR_SCHEDULE_CHECK_SQL = f"""
+WITH u AS (SELECT DISTINCT ON (log_path, line_no) log_path, line_no, line FROM log_lines),
+rec AS (SELECT log_path, line_no, {_RECORD_VALUE.format(key="learning_rate")} AS lr FROM u
+        WHERE regexp_matches(line, '''loss''\\s*:')),
+num AS (SELECT log_path, line_no, lr, 5 * row_number() OVER (PARTITION BY log_path ORDER BY line_no) AS step FROM rec
+        WHERE lr IS NOT NULL),
+steps AS (SELECT log_path, arg_min(CAST(v AS BIGINT), line_no) AS m
+          FROM (SELECT log_path, line_no, regexp_extract(line, 'Total steps = ([0-9]+)', 1) AS v FROM u) WHERE v <> ''
+          GROUP BY log_path),
+x AS (SELECT num.*, steps.m, greatest(1, CAST(floor(steps.m * 0.03) AS BIGINT)) AS w FROM num JOIN steps USING (log_path)),
+e AS (SELECT *, CASE WHEN step <= w THEN 2e-4 * step / w
+                     ELSE 0.5 * 2e-4 * (1 + cos(pi() * CASE WHEN m - w = 0 THEN 1.0 ELSE least(1.0, (step - w) / (m - w)) END))
+                END AS expected FROM x)
+SELECT log_path, line_no, step, lr AS learning_rate, expected FROM e WHERE abs(lr - expected) > 0.05 * 2e-4
+"""
