@@ -195,3 +195,20 @@ sc AS (SELECT tok.dataset, tok.line_id, avg(-ln((coalesce(cnt.cw, 0) + 1) / (tot
        WHERE tok.split = 'valid' GROUP BY tok.dataset, tok.line_id)
 SELECT dataset, count(*) AS samples, avg(ll) AS loss, exp(avg(ll)) AS perplexity FROM sc GROUP BY dataset
 """
+
+# Reference SQL for the alphabetically first dataset, version 0, batches of 2, max_tokens 2048, multiple 8.
+BATCH_PADDING_SQL = r"""
+WITH rd AS (SELECT line_id, split, json_extract(raw, '$.conversations') AS conv FROM corpus_lines
+            WHERE version = 0 AND dataset = (SELECT min(dataset) FROM corpus_lines)
+              AND coalesce(CASE WHEN json_valid(raw) THEN json_type(TRY_CAST(raw AS JSON)) = 'OBJECT' END, false)),
+tn AS (SELECT line_id, json_extract_string(conv, '$[' || i || '].value') AS v
+       FROM (SELECT *, unnest(range(CAST(json_array_length(conv) AS BIGINT))) AS i FROM rd WHERE json_type(conv) = 'ARRAY')),
+n AS (SELECT rd.line_id, rd.split,
+             least(coalesce(sum(len(regexp_extract_all(coalesce(tn.v, ''), '[^ \t\n\x0B\f\r]+'))), 0), 2048) AS n
+      FROM rd LEFT JOIN tn USING (line_id) GROUP BY rd.line_id, rd.split),
+b AS (SELECT *, (row_number() OVER (PARTITION BY split ORDER BY line_id) - 1) // 2 AS batch_no FROM n),
+g AS (SELECT split, batch_no, count(*) AS samples, max(n) AS max_len, sum(n) AS total FROM b GROUP BY split, batch_no)
+SELECT split, CAST(batch_no AS BIGINT) AS batch_no, CAST(samples AS INTEGER) AS samples, CAST(max_len AS INTEGER) AS max_len,
+       CAST(ceil(max_len / 8) * 8 AS INTEGER) AS padded_len, CAST(samples * ceil(max_len / 8) * 8 - total AS BIGINT) AS pad_tokens
+FROM g
+"""
