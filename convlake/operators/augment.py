@@ -137,3 +137,19 @@ AUGMENT_BALANCED_SQL = """
 WITH m AS (SELECT DISTINCT family, key FROM template_catalog WHERE in_mix), c AS (SELECT count(*) AS c FROM m)
 SELECT family, key, CAST(200 // c AS BIGINT) AS copies, CAST((200 // c) * c AS BIGINT) AS total_added FROM m, c
 """
+
+# Reference SQL for the default requests: two copies of every catalog template in (family, key) order, then one
+# zero-copy request for the first template and one request for an unknown template.
+TEMPLATE_LOOKUP_SQL = """
+WITH t AS (SELECT family, key, any_value(turns) AS turns FROM template_catalog GROUP BY family, key),
+req AS (SELECT CAST(row_number() OVER (ORDER BY family, key) - 1 AS INTEGER) AS req_no, family, key, 2 AS copies FROM t
+        UNION ALL
+        SELECT CAST((SELECT count(*) FROM t) AS INTEGER), family, key, 0 FROM (SELECT family, key FROM t ORDER BY family, key LIMIT 1)
+        UNION ALL
+        SELECT CAST((SELECT count(*) FROM t) + 1 AS INTEGER), 'unknown_family', 'unknown_key', 1),
+x AS (SELECT r.req_no, r.family, r.key, t.turns,
+             unnest(CASE WHEN t.family IS NOT NULL THEN range(1, r.copies + 1)
+                         WHEN r.copies > 0 THEN [CAST(0 AS BIGINT)] ELSE CAST([] AS BIGINT[]) END) AS copy_no
+      FROM req r LEFT JOIN t ON t.family = r.family AND t.key = r.key)
+SELECT req_no, family, key, CAST(copy_no AS INTEGER) AS copy_no, turns IS NOT NULL AS found, turns FROM x
+"""
