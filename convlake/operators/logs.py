@@ -258,7 +258,8 @@ FROM q WHERE loss IS NOT NULL
 """
 
 LATEST_LOG_SQL = """
-WITH f AS (SELECT run_id, log_path, max(file_mtime) AS file_mtime, count(DISTINCT line_no) AS lines FROM log_lines GROUP BY ALL),
+WITH f AS (SELECT run_id, log_path, CAST(max(file_mtime) AS TIMESTAMP) AS file_mtime, count(DISTINCT line_no) AS lines
+           FROM log_lines GROUP BY ALL),
 r AS (SELECT *, count(*) OVER (PARTITION BY run_id) AS files FROM f)
 SELECT run_id, log_path, file_mtime, files, lines FROM r
 QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY file_mtime DESC, log_path DESC) = 1
