@@ -121,7 +121,7 @@ def augment_performance(templates: DataFrame, results: DataFrame, num_synthetic:
 BENCH_ROLLUP_SQL = """
 SELECT model, suite, category, (CASE WHEN grouping(suite) = 1 THEN 2 WHEN grouping(category) = 1 THEN 1 ELSE 0 END)::INTEGER AS level,
        count(*) AS attempts, avg(success::INTEGER) AS success_rate, avg(seconds) AS avg_seconds,
-       avg(cost::DOUBLE) AS avg_cost
+       CAST(avg(cost) AS DOUBLE) AS avg_cost
 FROM bench_results GROUP BY GROUPING SETS ((model, suite, category), (model, suite), (model))
 """
 
@@ -131,7 +131,7 @@ WITH d AS (
   FROM bench_results GROUP BY ALL),
 l AS (SELECT * FROM d QUALIFY row_number() OVER (PARTITION BY model, suite, task_id ORDER BY finished_at DESC, result_id DESC) = 1)
 SELECT model, suite, category, count(*) AS tasks, avg(success::INTEGER) AS success_rate, avg(seconds) AS avg_seconds,
-       avg(cost::DOUBLE) AS avg_cost
+       CAST(avg(cost) AS DOUBLE) AS avg_cost
 FROM l GROUP BY GROUPING SETS ((model, suite, category), (model, suite))
 """
 
