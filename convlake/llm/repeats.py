@@ -156,9 +156,9 @@ WITH w AS (SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\\x20\\x09-\
 s AS (SELECT doc_id, unnest(range(1, len(words) - 11)) AS p, words FROM w),
 r AS (SELECT doc_id, p, doc_id > min(doc_id) OVER (PARTITION BY array_to_string(words[p:p + 12], ' ')) AS gone FROM s),
 g AS (SELECT doc_id, list(p) AS gone FROM r WHERE gone GROUP BY doc_id),
-k AS (SELECT doc_id, words, list_filter(range(1, len(words) + 1), i -> len(list_filter(coalesce(gone, []), g -> i BETWEEN g AND g + 12)) = 0) AS kept
+k AS (SELECT doc_id, words, list_filter(range(1, len(words) + 1), lambda i: len(list_filter(coalesce(gone, []), lambda g: i BETWEEN g AND g + 12)) = 0) AS kept
       FROM w LEFT JOIN g USING (doc_id))
 SELECT doc_id, len(words) AS n_words, len(words) - len(kept) AS n_removed,
-       sha256(array_to_string(list_transform(kept, i -> words[i]), ' ')) AS kept_sha256
+       sha256(array_to_string(list_transform(kept, lambda i: words[i]), ' ')) AS kept_sha256
 FROM k
 """
