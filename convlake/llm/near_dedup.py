@@ -20,7 +20,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from convlake.llm.words import mix, pieces, runs, words
@@ -31,6 +31,8 @@ REGISTERS, BAND = 128, 4
 MANTISSA = 10
 #: Shingles of the documents in one cell, and in one half of it if a group needs several.
 CELL = 1 << 20
+#: Bits of the filter that spares most texts the way to the candidates; a power of two.
+FILTER_BITS = 1 << 24
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -129,6 +131,23 @@ def _stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _filter(wanted: DataFrame, column: str, tested: Column) -> Column:
+    """False only where `tested` is not in the column. The filter has FILTER_BITS however many values there are; with very
+    many it lets more rows pass."""
+    place = F.pmod(F.col(column), F.lit(FILTER_BITS))
+    filled = wanted.select(F.floor(place / 64).alias("at"), F.lit(1).cast("long").alias("one"), (place % 64).cast("int").alias("bit"))
+    found = filled.groupBy("at").agg(F.bit_or(F.expr("shiftleft(one, bit)")).alias("bits")).toPandas()  # at most FILTER_BITS / 64 rows
+    bits = np.zeros(FILTER_BITS // 64, np.int64)
+    bits[found["at"]] = found.bits
+
+    @F.arrow_udf("boolean")
+    def may_have(values: pa.Array) -> pa.Array:
+        at = values.to_numpy(zero_copy_only=False).astype(np.int64) % FILTER_BITS
+        return pa.array((bits[at // 64] >> (at % 64)) & 1 != 0)
+
+    return may_have(tested)
+
+
 def components(links: DataFrame) -> DataFrame:
     """The smallest node that each linked node is connected with, from links (a, b) of integers: columns node and root.
 
@@ -183,7 +202,8 @@ def _grouped(df: DataFrame, text: str, id_col: str, percent: int) -> DataFrame:
     members = _stored(group.join(sets.drop("registers"), "node"), "candidates")
     parts = members.groupBy("root").agg(F.ceil(F.sum("n") / CELL).cast("int").alias("parts"))
     wanted = members.join(parts, "root").select("root", "node", "parts", F.col("row.id").alias("own_id"), F.col("row.x").alias("own_x"))
-    found = df.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("x"), F.col(text).alias("text")).join(
+    texts = df.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("x"), F.col(text).alias("text"))
+    found = texts.where(_filter(wanted, "own_x", F.col("x"))).join(
         wanted, (F.col("x") == F.col("own_x")) & F.col("id").eqNullSafe(F.col("own_id")))
     part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
     cells = found.withColumn("i", part).withColumn("j", F.explode(F.expr("sequence(0, parts - 1)"))).select(
