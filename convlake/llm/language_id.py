@@ -29,6 +29,8 @@ _FOLD[65:91] = np.arange(97, 123)
 _FOLD[128:] = np.arange(128, 256)
 GRAM_BYTES = 4
 PROBES = 3
+#: N-grams take over a hundred bytes of memory for each byte of text, so that texts are read in small pieces.
+PIECE = 1 << 19
 
 
 def gram_names(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -98,7 +100,7 @@ def train(df: DataFrame, text: str = "text", lang: str = "lang", order: str = "d
         for b in batches:
             which = np.array([number[x] for x in b.column("l").to_pylist()], np.uint64)
             per += np.bincount(which.astype(np.int64), minlength=len(languages))
-            for first, part in pieces(b.column("t")):
+            for first, part in pieces(b.column("t"), PIECE):
                 grams, owner = gram_names(part)
                 once = np.unique((owner.astype(np.uint64) << np.uint64(32)) | grams)
                 keys.append((which[first + (once >> np.uint64(32)).astype(np.int64)] << np.uint64(32)) | (once & np.uint64(0xFFFFFFFF)))
@@ -135,7 +137,7 @@ def predict(text: Column, model: LanguageFilters) -> Column:
         names = pa.array([*model.languages, UNKNOWN])
         for batch in batches:
             best, score = np.full(len(batch), len(model.languages)), np.zeros(len(batch))
-            for first, part in pieces(batch) if model.languages else ():
+            for first, part in pieces(batch, PIECE) if model.languages else ():
                 shares = model.shares(part)
                 letters = pc.fill_null(pc.match_substring_regex(part, r"\p{L}"), False).to_numpy(zero_copy_only=False)
                 here = slice(first, first + len(part))
