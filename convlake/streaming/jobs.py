@@ -1,175 +1,207 @@
 """Structured Streaming jobs over growing tables.
 
-Stage 1 jobs de-duplicate raw rows inside an event-time watermark and append them, exactly once, to a
-Parquet table (the file sink commits each batch through its checkpoint). Stage 2 jobs read that table as
-a stream and aggregate in update mode into a changelog sink; a late row within the watermark updates its
-window again, and state older than the watermark is dropped, which bounds it.
+Each micro-batch drops the rows it repeats, compares the rest with the stored rows of the same part (the day in a log's
+name, the day of a reading), and stores what is new. Results are then computed again for the windows, runs or owners that
+got new rows, and for no others. A row therefore counts however late it comes, and no state has to be kept for it.
 
-Every job takes a ``work`` folder that holds its checkpoints and sinks; running a job again with the same
+Every job takes a ``work`` folder that holds its checkpoints, rows and results; running a job again with the same
 folder resumes where it stopped. Without one, a fresh folder under spark.checkpoint.dir is used.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from convlake.functions import logs as pat
 from convlake.functions.jsonlines import with_conversation
-from convlake.operators.storage import checkpoint_files
+from convlake.operators.storage import checkpoint_files, kept_checkpoints
 from convlake.session import fresh_dir
 from convlake.sources.tables import stream_table
-from convlake.streaming.sinks import ChangelogSink, run_available
+from convlake.streaming.sinks import BatchTable, ChangelogSink, run_available
 
-LATE_DELAY = "24 hours"  # late rows within this delay are still counted
+LOG_KEY = ["log_path", "line_no"]
+# All rows and the new ones -> the results of whatever the new ones touch.
+Results = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 def _work(spark: SparkSession, work: str | None, label: str) -> str:
     return work.rstrip("/") if work else fresh_dir(spark, label)
 
 
-# ---- stage 1: de-duplicated tables --------------------------------------------------------------------
+def _log_day() -> Column:
+    """The day in a log's name; all copies of a line share it."""
+    return F.regexp_extract("log_path", r"(\d{8})_\d{6}", 1)
+
+
+def follow(source: DataFrame, work: str, key: list[str], part: Column, results: dict[ChangelogSink, Results] | None = None) -> DataFrame:
+    """Store each distinct row of a stream once and keep the results up to date; returns all stored rows."""
+    spark = source.sparkSession
+    table = BatchTable(spark, f"{work}/rows", source.schema)
 
-def dedup_log_lines(spark: SparkSession, base: str, work: str, delay: str = LATE_DELAY) -> str:
-    """Append each distinct (log_path, line_no) of the log stream once to ``{work}/lines``."""
-    src = stream_table(spark, base, "log_lines")
-    deduped = (
-        src.select("run_id", "study_id", "iteration", "log_path", "line_no", "written_at", "line")
-        .withWatermark("written_at", delay)
-        .dropDuplicatesWithinWatermark(["log_path", "line_no"])
-    )
-    run_available(deduped.writeStream.format("parquet").option("path", f"{work}/lines").outputMode("append"),
-                  f"{work}/_checkpoints/lines")
-    return f"{work}/lines"
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        new = batch.dropDuplicates(key).withColumn("part", part).withColumn("_key", F.struct(*key))
+        parts = [r["part"] for r in new.select("part").distinct().collect()]  # days, not rows
+        before = table.read().filter((F.col("batch") < batch_id) & F.col("part").isin(parts)).select(F.struct(*key).alias("_key"))
+        table.write(new.join(before, "_key", "left_anti").drop("_key"), batch_id)
+        stored = table.read().filter(F.col("batch") <= batch_id)
+        for sink, result in (results or {}).items():
+            sink.write(result(stored, stored.filter(F.col("batch") == batch_id)), batch_id)
 
+    run_available(source.writeStream.foreachBatch(on_batch), f"{work}/_checkpoints/rows")
+    return table.read().drop("batch", "part")
 
-def _lines_stream(spark: SparkSession, work: str) -> DataFrame:
-    schema = spark.read.parquet(f"{work}/lines").schema
-    return spark.readStream.schema(schema).parquet(f"{work}/lines")
 
+def _lines(spark: SparkSession, base: str) -> DataFrame:
+    return stream_table(spark, base, "log_lines").select("run_id", *LOG_KEY, "written_at", "line")
 
-def _points_stream(spark: SparkSession, work: str) -> DataFrame:
-    return _lines_stream(spark, work).withColumn("loss", pat.loss_point("line")).filter(F.col("loss").isNotNull())
+
+def _points(spark: SparkSession, base: str) -> DataFrame:
+    """Only lines with a loss go any further; most of a log is something else."""
+    return _lines(spark, base).withColumn("loss", pat.loss_point("line")).filter(F.col("loss").isNotNull()).drop("line")
 
 
 def stream_dedup(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
-    work = _work(spark, work, "stream_dedup")
-    dedup_log_lines(spark, base, work)
-    return spark.read.parquet(f"{work}/lines").select("run_id", "log_path", "line_no", "written_at", "line")
+    """Each line of each log once."""
+    rows = follow(_lines(spark, base), _work(spark, work, "stream_dedup"), LOG_KEY, _log_day())
+    return rows.select("run_id", "log_path", "line_no", "written_at", "line")
 
 
 def log_stream_monitor(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
-    """Loss points appended once each to ``{work}/points``, resuming from the checkpoint after a stop."""
-    work = _work(spark, work, "log_stream_monitor")
-    dedup_log_lines(spark, base, work)
-    points = _points_stream(spark, work).select("run_id", "log_path", "line_no", "written_at", "loss")
-    run_available(points.writeStream.format("parquet").option("path", f"{work}/points").outputMode("append"),
-                  f"{work}/_checkpoints/points")
-    return spark.read.parquet(f"{work}/points")
+    """Each loss point once, resuming from the checkpoint after a stop."""
+    rows = follow(_points(spark, base), _work(spark, work, "log_stream_monitor"), LOG_KEY, _log_day())
+    return rows.select("run_id", "log_path", "line_no", "written_at", "loss")
+
+
+def _windows(spark: SparkSession, base: str, work: str, schema: str, length: str, slide: str, *measures: Column) -> DataFrame:
+    """Measures of the loss points in each run's windows."""
+    sink = ChangelogSink(spark, f"{work}/windows", schema, ["run_id", "window_start"])
 
+    def in_windows(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("w", F.window("written_at", length, slide)).withColumn("window_start", F.col("w.start")).drop("w")
 
-# ---- stage 2: aggregations ------------------------------------------------------------------------------
+    def result(stored: DataFrame, new: DataFrame) -> DataFrame:
+        touched = in_windows(new).select("run_id", "window_start").distinct()
+        return in_windows(stored).join(touched, ["run_id", "window_start"], "left_semi").groupBy("run_id", "window_start").agg(*measures)
 
-def _aggregate(spark, work, name, frame: DataFrame, keys, schema, mode="update"):
-    sink = ChangelogSink(f"{work}/{name}")
-    run_available(frame.writeStream.outputMode(mode).foreachBatch(sink), f"{work}/_checkpoints/{name}")
-    return sink.current(spark, keys, schema)
+    follow(_points(spark, base), work, LOG_KEY, _log_day(), {sink: result})
+    return sink.current()
 
 
-def stream_loss_tumbling(spark: SparkSession, base: str, work: str | None = None, delay: str = LATE_DELAY) -> DataFrame:
-    work = _work(spark, work, "stream_loss_tumbling")
-    dedup_log_lines(spark, base, work, delay)
-    pts = _points_stream(spark, work).withWatermark("written_at", delay)
+def stream_loss_tumbling(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
     last = F.max_by("loss", F.struct("written_at", "log_path", "line_no"))
-    agg = pts.groupBy("run_id", F.window("written_at", "1 hour").alias("w")).agg(
-        F.count(F.lit(1)).alias("points"), F.avg("loss").alias("mean_loss"), F.min("loss").alias("min_loss"),
-        last.alias("last_loss"),
-    ).select("run_id", F.col("w.start").alias("window_start"), "points", "mean_loss", "min_loss", "last_loss")
     schema = "run_id bigint, window_start timestamp, points bigint, mean_loss double, min_loss double, last_loss double"
-    return _aggregate(spark, work, "tumbling", agg, ["run_id", "window_start"], schema)
+    return _windows(spark, base, _work(spark, work, "stream_loss_tumbling"), schema, "1 hour", "1 hour",
+                    F.count(F.lit(1)).alias("points"), F.avg("loss").alias("mean_loss"), F.min("loss").alias("min_loss"), last.alias("last_loss"))
 
 
-def stream_loss_sliding(spark: SparkSession, base: str, work: str | None = None, delay: str = LATE_DELAY) -> DataFrame:
-    work = _work(spark, work, "stream_loss_sliding")
-    dedup_log_lines(spark, base, work, delay)
-    pts = _points_stream(spark, work).withWatermark("written_at", delay)
-    agg = pts.groupBy("run_id", F.window("written_at", "30 minutes", "10 minutes").alias("w")).agg(
-        F.count(F.lit(1)).alias("points"), F.avg("loss").alias("mean_loss")
-    ).select("run_id", F.col("w.start").alias("window_start"), "points", "mean_loss")
+def stream_loss_sliding(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
     schema = "run_id bigint, window_start timestamp, points bigint, mean_loss double"
-    return _aggregate(spark, work, "sliding", agg, ["run_id", "window_start"], schema)
+    return _windows(spark, base, _work(spark, work, "stream_loss_sliding"), schema, "30 minutes", "10 minutes",
+                    F.count(F.lit(1)).alias("points"), F.avg("loss").alias("mean_loss"))
 
 
-def stream_sessions(spark: SparkSession, base: str, work: str | None = None, gap: str = "30 minutes",
-                    delay: str = LATE_DELAY) -> DataFrame:
-    """Sessions of each run's lines, closed by a silence of at least ``gap`` (complete mode; one row per session)."""
+def sessions(lines: DataFrame, gap_minutes: int) -> DataFrame:
+    """Sessions of each run, which end where no line follows within the gap.
+
+    Lines are summed up per minute first, so that the ordered part of a run grows with its duration and not its lines.
+    """
+    gap = F.expr(f"interval {gap_minutes} minutes")
+    minutes = lines.groupBy("run_id", F.date_trunc("minute", "written_at").alias("minute")).agg(
+        F.min("written_at").alias("first"), F.max("written_at").alias("last"), F.count(F.lit(1)).alias("lines"))
+    by_time = Window.partitionBy("run_id").orderBy("minute")
+    starts = F.coalesce(F.col("first") >= F.lag("last").over(by_time) + gap, F.lit(True))
+    numbered = minutes.withColumn("starts", starts.cast("int")).withColumn("no", F.sum("starts").over(by_time))
+    return numbered.groupBy("run_id", "no").agg(F.min("first").alias("session_start"), (F.max("last") + gap).alias("session_end"),
+                                                F.sum("lines").alias("lines")).drop("no")
+
+
+def stream_sessions(spark: SparkSession, base: str, work: str | None = None, gap_minutes: int = 30) -> DataFrame:
+    """Sessions of each run's lines, closed by a silence of at least the gap. A late line may join two sessions, so all
+    sessions of its run are written again."""
     work = _work(spark, work, "stream_sessions")
-    dedup_log_lines(spark, base, work, delay)
-    lines = _lines_stream(spark, work).withWatermark("written_at", delay)
-    agg = lines.groupBy("run_id", F.session_window("written_at", gap).alias("s")).agg(F.count(F.lit(1)).alias("lines")).select(
-        "run_id", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"), "lines"
-    )
     schema = "run_id bigint, session_start timestamp, session_end timestamp, lines bigint"
-    sink = ChangelogSink(f"{work}/sessions")
-    run_available(agg.writeStream.outputMode("complete").foreachBatch(sink), f"{work}/_checkpoints/sessions")
-    return sink.latest_batch(spark, schema)
+    sink = ChangelogSink(spark, f"{work}/sessions", schema, ["run_id"])
+    follow(_lines(spark, base).drop("line"), work, LOG_KEY, _log_day(),
+           {sink: lambda stored, new: sessions(stored.join(new.select("run_id").distinct(), "run_id", "left_semi"), gap_minutes)})
+    return sink.current()
 
 
 def stream_best_so_far(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
+    """The lowest loss of each run; earlier results and new points are enough to find it."""
     work = _work(spark, work, "stream_best_so_far")
-    dedup_log_lines(spark, base, work)
-    pts = _points_stream(spark, work)
-    best = F.min_by(F.struct("loss", "log_path", "line_no"), F.struct("loss", "written_at", "log_path", "line_no"))
-    agg = pts.groupBy("run_id").agg(best.alias("b"), F.count(F.lit(1)).alias("points")).select(
-        "run_id", F.col("b.loss").alias("best_loss"), F.col("b.log_path").alias("best_log_path"),
-        F.col("b.line_no").alias("best_line_no"), "points",
-    )
     schema = "run_id bigint, best_loss double, best_log_path string, best_line_no bigint, points bigint"
-    return _aggregate(spark, work, "best", agg, ["run_id"], schema)
+    sink = ChangelogSink(spark, f"{work}/best", schema, ["run_id"])
+
+    def result(stored: DataFrame, new: DataFrame) -> DataFrame:
+        best = F.min_by(F.struct("loss", "log_path", "line_no"), F.struct("loss", "written_at", "log_path", "line_no"))
+        rows = stored.join(new.select("run_id").distinct(), "run_id", "left_semi").groupBy("run_id").agg(best.alias("b"), F.count(F.lit(1)).alias("points"))
+        return rows.select("run_id", F.col("b.loss").alias("best_loss"), F.col("b.log_path").alias("best_log_path"), F.col("b.line_no").alias("best_line_no"), "points")
+
+    follow(_points(spark, base), work, LOG_KEY, _log_day(), {sink: result})
+    return sink.current()
 
 
 GAUGE_KEY = ["host", "ts", "run_id", "utilisation", "allocated_bytes", "reserved_bytes", "total_bytes"]
 
 
-def gauge_stream_alerts(spark: SparkSession, base: str, work: str | None = None, delay: str = LATE_DELAY,
-                        low: float = 85.0, high: float = 95.0) -> DataFrame:
-    """Per host and minute of a run, average utilisation outside [low, high]."""
+def gauge_stream_alerts(spark: SparkSession, base: str, work: str | None = None, low: float = 85.0, high: float = 95.0) -> DataFrame:
+    """Minutes of a host, during runs, whose average utilisation is outside [low, high].
+
+    The sink gets alerts only, and a minute that late readings have brought back into the range is written once more as
+    closed.
+    """
     work = _work(spark, work, "gauge_stream_alerts")
-    src = stream_table(spark, base, "gauge_samples").select(*GAUGE_KEY)
-    deduped = src.withWatermark("ts", delay).dropDuplicatesWithinWatermark(GAUGE_KEY)
-    run_available(deduped.writeStream.format("parquet").option("path", f"{work}/samples").outputMode("append"),
-                  f"{work}/_checkpoints/samples")
-    schema = spark.read.parquet(f"{work}/samples").schema
-    s = spark.readStream.schema(schema).parquet(f"{work}/samples")
-    s = s.filter(F.col("run_id").isNotNull() & F.col("utilisation").isNotNull()).withWatermark("ts", delay)
-    agg = s.groupBy("host", F.window("ts", "1 minute").alias("w")).agg(
-        F.avg("utilisation").alias("avg_util"), F.max(F.col("reserved_bytes") / 1e9).alias("max_reserved_gb"),
-        F.count(F.lit(1)).alias("samples"),
-    ).select("host", F.col("w.start").alias("window_start"), "avg_util", "max_reserved_gb", "samples")
-    out_schema = "host string, window_start timestamp, avg_util double, max_reserved_gb double, samples bigint"
-    cur = _aggregate(spark, work, "minutes", agg, ["host", "window_start"], out_schema)
-    return cur.filter((F.col("avg_util") < low) | (F.col("avg_util") > high))
+    keys = ["host", "window_start"]
+    sink = ChangelogSink(spark, f"{work}/alerts", "host string, window_start timestamp, avg_util double, max_reserved_gb double, samples bigint, open boolean", keys)
+    source = stream_table(spark, base, "gauge_samples").select(*GAUGE_KEY).filter(F.col("run_id").isNotNull() & F.col("utilisation").isNotNull())
+
+    def result(stored: DataFrame, new: DataFrame) -> DataFrame:
+        minute = F.date_trunc("minute", "ts").alias("window_start")
+        days = stored.join(new.select("part").distinct(), "part", "left_semi").select("*", minute)
+        rows = days.join(new.select("host", minute).distinct(), keys, "left_semi").groupBy(*keys).agg(
+            F.avg("utilisation").alias("avg_util"), F.max(F.col("reserved_bytes") / 1e9).alias("max_reserved_gb"), F.count(F.lit(1)).alias("samples"))
+        rows = rows.withColumn("open", (F.col("avg_util") < low) | (F.col("avg_util") > high))
+        batch_id = new.select("batch").first()
+        was_open = sink.current(batch_id["batch"] if batch_id else 0).filter("open").select(*keys)
+        return rows.filter("open").unionByName(rows.filter(~F.col("open")).join(was_open, keys, "left_semi"))
+
+    follow(source, work, GAUGE_KEY, F.date_format("ts", "yyyyMMdd"), {sink: result})
+    return sink.current().filter("open").drop("open")
+
+
+def _follow_checkpoints(spark: SparkSession, base: str, work: str) -> tuple[ChangelogSink, ChangelogSink]:
+    """Keep, for each owner, its newest checkpoint folder and the folders that this one supersedes."""
+    newest = ChangelogSink(spark, f"{work}/newest", "owner string, newest string, newest_time timestamp, folders bigint", ["owner"])
+    old = ChangelogSink(spark, f"{work}/superseded", "owner string, checkpoint string, last_saved timestamp, files bigint, bytes bigint, superseded_by string", ["owner"])
+    source = checkpoint_files(stream_table(spark, base, "file_inventory")).select("path", "modificationTime", "length", "folder", "checkpoint", "_n", "owner")
+
+    def touched(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return stored.join(new.select("part", "owner").distinct(), ["part", "owner"], "left_semi")
+
+    def kept(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return kept_checkpoints(touched(stored, new)).select("owner", "newest", "newest_time", "folders")
+
+    def superseded(stored: DataFrame, new: DataFrame) -> DataFrame:
+        files = touched(stored, new)
+        folders = files.groupBy("owner", F.col("folder").alias("checkpoint")).agg(
+            F.max("modificationTime").alias("last_saved"), F.count(F.lit(1)).alias("files"), F.sum("length").alias("bytes"))
+        return folders.join(kept_checkpoints(files).select("owner", F.col("kept_folder").alias("superseded_by")), "owner").filter("checkpoint <> superseded_by")
+
+    follow(source, work, ["path", "modificationTime", "length"], F.pmod(F.xxhash64("owner"), F.lit(64)).cast("string"), {newest: kept, old: superseded})
+    return newest, old
 
 
 def stream_retain_newest(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
-    """Current newest checkpoint folder per owner as listings arrive; older versions in the changelog
-    are the superseded folders, i.e. deletion candidates (see ``superseded_folders``)."""
-    work = _work(spark, work, "stream_retain_newest")
-    ck = checkpoint_files(stream_table(spark, base, "file_inventory"))
-    pick = F.max_by(F.struct("checkpoint", "modificationTime"), F.struct("modificationTime", "_n"))
-    agg = ck.groupBy("owner").agg(pick.alias("k"), F.size(F.collect_set("folder")).cast("long").alias("folders")).select(
-        "owner", F.col("k.checkpoint").alias("newest"), F.col("k.modificationTime").alias("newest_time"), "folders"
-    )
-    schema = "owner string, newest string, newest_time timestamp, folders bigint"
-    return _aggregate(spark, work, "newest", agg, ["owner"], schema)
-
-
-def superseded_folders(spark: SparkSession, work: str) -> DataFrame:
-    """Checkpoint folders that were newest for their owner in some batch and are no longer."""
-    sink = ChangelogSink(f"{work}/newest")
-    cur = sink.current(spark, ["owner"]).select("owner", F.col("newest").alias("_cur"))
-    seen = sink.history(spark).select("owner", "newest").distinct()
-    return seen.join(cur, "owner").filter(F.col("newest") != F.col("_cur")).select("owner", F.col("newest").alias("checkpoint"))
+    """Current newest checkpoint folder per owner as listings arrive; ``superseded`` beside it has the others."""
+    return _follow_checkpoints(spark, base, _work(spark, work, "stream_retain_newest"))[0].current()
+
+
+def superseded_checkpoints(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
+    """Checkpoint folders that are not their owner's newest: candidates for deletion. Nothing is deleted."""
+    return _follow_checkpoints(spark, base, _work(spark, work, "superseded_checkpoints"))[1].current()
 
 
 def stream_corpus_ingest(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:

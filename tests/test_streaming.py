@@ -181,3 +181,37 @@ def test_sliding_equals_batch(spark, base):
         "run_id", F.col("w.start").alias("window_start"), "points", "mean_loss")
     cols = ["run_id", "window_start", "points", "mean_loss"]
     assert_same(st.stream_loss_sliding(spark, base), [r.asDict() for r in batch.collect()], cols)
+
+
+def test_rows_a_month_late_count(spark):
+    """Log lines and samples made up for the test: each second delivery is a month older than the first."""
+    from datetime import datetime, timedelta
+
+    src, work = tempfile.mkdtemp(prefix="stream-src-"), tempfile.mkdtemp(prefix="stream-work-")
+    day = datetime(2025, 5, 1, 12)
+    for n, start in enumerate([day, day - timedelta(days=30)]):
+        log = f"runs/s1/iter_1/training_{start:%Y%m%d_%H%M%S}.log"
+        lines = [(1, log, i, start + timedelta(minutes=30 * i), f"{{'loss': '{i + 1 + n}.5'}}") for i in range(3)]
+        spark.createDataFrame([*lines, lines[0]], "run_id long, log_path string, line_no long, written_at timestamp, line string").coalesce(1).write.parquet(f"{src}/log_lines-{n}.parquet")
+        gauges = [(f"h{n}", start, 1, 10.0, 1e9, 2e9, 3e9)] * 2 + [("h0", day, 1, 170.0 * n + 10, None, 2e9, 3e9)]
+        spark.createDataFrame(gauges, "host string, ts timestamp, run_id long, utilisation double, allocated_bytes double, reserved_bytes double, total_bytes double").coalesce(1).write.parquet(f"{src}/gauge_samples-{n}.parquet")
+        found = {name: getattr(st, name)(spark, src, f"{work}/{name}").collect() for name in (
+            "log_stream_monitor", "stream_dedup", "stream_loss_tumbling", "stream_loss_sliding", "stream_sessions", "stream_best_so_far", "gauge_stream_alerts")}
+        assert len(found["log_stream_monitor"]) == len(found["stream_dedup"]) == 3 * (n + 1)
+        assert sum(r.points for r in found["stream_loss_tumbling"]) == 3 * (n + 1)
+        assert sum(r.points for r in found["stream_loss_sliding"]) == 9 * (n + 1)
+        assert [r.lines for r in found["stream_sessions"]] == [1] * 3 * (n + 1)  # a silence of exactly the gap ends a session
+        assert [(r.best_loss, r.points) for r in found["stream_best_so_far"]] == [(1.5, 3 * (n + 1))]
+    # h0: 10, 10 and 180 in one minute make an average under the range; h1 has only its own minute
+    assert sorted((r.host, r.samples) for r in found["gauge_stream_alerts"]) == [("h0", 3), ("h1", 1)]
+
+
+def test_superseded_in_any_order(spark):
+    """A listing made up for the test, delivered with the newest folder first."""
+    from datetime import datetime
+
+    src, work = tempfile.mkdtemp(prefix="stream-src-"), tempfile.mkdtemp(prefix="stream-work-")
+    for n, step in enumerate([30, 10, 20]):
+        spark.createDataFrame([(f"out/a/checkpoint-{step}/w", f"out/a/checkpoint-{step}", datetime(2025, 1, step), 5)], "path string, dir string, modificationTime timestamp, length long").write.parquet(f"{src}/file_inventory-{n}.parquet")
+        found = st.superseded_checkpoints(spark, src, work).collect()
+    assert {(r.checkpoint, r.superseded_by, r.bytes) for r in found} == {(f"out/a/checkpoint-{k}", "out/a/checkpoint-30", 5) for k in (10, 20)}
