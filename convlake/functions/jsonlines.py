@@ -46,6 +46,15 @@ def parse_record(raw: Column | str) -> Column:
     return F.from_json(F.concat(F.lit("["), _c(raw), F.lit("]")), RECORD_IN_ARRAY, STRICT_JSON)
 
 
+def parse_turns(raw: Column | str) -> Column:
+    """The turns of a record read one by one, for conversations in which some are not objects: those become turns
+    without ``from`` and ``value``, and the others keep theirs."""
+    texts = F.get(F.from_json(F.concat(F.lit("["), _c(raw), F.lit("]")), "array<struct<conversations: array<string>>>", STRICT_JSON), 0)
+    return F.transform(texts["conversations"], lambda t: F.coalesce(
+        F.when(t.startswith("{"), F.from_json(t, TURN_TYPE, STRICT_JSON)), F.struct(
+            F.lit(None).cast("string").alias("from"), F.lit(None).cast("string").alias("value"))))
+
+
 def is_readable(parsed: Column, raw: Column | str) -> Column:
     """raw is exactly one JSON object (white space around it allowed)."""
     return F.coalesce((F.size(parsed) == 1) & F.get(parsed, 0).isNotNull() & is_single_value(raw), F.lit(False))
@@ -67,7 +76,7 @@ def with_conversation(df, raw_col: str = "raw", out: str = "conv", readable_col:
     """Add ``readable`` and the parsed turns ``conv`` (empty array when absent or null, null when unreadable)."""
     parsed = df.withColumn("_rec", parse_record(raw_col))
     readable = is_readable(F.col("_rec"), raw_col)
-    turns = F.coalesce(F.get(F.col("_rec"), 0)["conversations"], F.array().cast(TURNS_TYPE))
+    turns = F.coalesce(F.get(F.col("_rec"), 0)["conversations"], parse_turns(raw_col), F.array().cast(TURNS_TYPE))
     return (
         parsed.withColumn(readable_col, readable)
         .withColumn(out, F.when(F.col(readable_col), turns))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-TOKEN_PATTERN = r"\S+"
+#: White space as Unicode has it, so that no-break and ideographic spaces count too.
+TOKEN_PATTERN = r"(?U)\S+"
 
 
 def _c(col: Column | str) -> Column:
@@ -14,7 +15,7 @@ def _c(col: Column | str) -> Column:
 
 def strip_ws(text: Column | str) -> Column:
     """Remove leading and trailing white space of any kind (spaces, tabs, line breaks)."""
-    return F.regexp_replace(_c(text), r"^\s+|\s+$", "")
+    return F.regexp_replace(_c(text), r"(?U)^\s+|\s+$", "")
 
 
 def token_count(text: Column | str) -> Column:

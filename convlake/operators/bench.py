@@ -26,7 +26,7 @@ def latest_attempts(results: DataFrame) -> DataFrame:
 
 def _rates():
     return [
-        (F.count(F.when(F.col("success"), 1)) / F.count("success")).alias("success_rate"),
+        F.try_divide(F.count(F.when(F.col("success"), 1)), F.count("success")).alias("success_rate"),
         F.avg("seconds").alias("avg_seconds"),
         F.avg(F.col("cost").cast("double")).alias("avg_cost"),
     ]
@@ -65,7 +65,7 @@ def bench_compare(results: DataFrame, baseline: str, candidate: str) -> DataFram
     latest = latest_attempts(results.filter(F.col("model").isin(baseline, candidate)))
 
     def rate(m):
-        return F.count(F.when((F.col("model") == m) & F.col("success"), 1)) / F.count(F.when(F.col("model") == m, F.col("success")))
+        return F.try_divide(F.count(F.when((F.col("model") == m) & F.col("success"), 1)), F.count(F.when(F.col("model") == m, F.col("success"))))
 
     agg = latest.groupBy("suite", "category").agg(rate(baseline).alias("base_rate"), rate(candidate).alias("cand_rate"))
     b, c = F.col("base_rate"), F.col("cand_rate")
@@ -76,12 +76,23 @@ def weak_categories(results: DataFrame, k: int = 3) -> DataFrame:
     rows = distinct_reports(results)
     per = rows.groupBy("model", "suite", "category").agg(
         F.count(F.when(~F.col("success"), 1)).alias("failures"), F.count("success").alias("_att")
-    ).withColumn("fail_rate", F.col("failures") / F.col("_att"))
+    ).withColumn("fail_rate", F.try_divide("failures", "_att"))
     w = Window.partitionBy("model").orderBy(F.desc_nulls_last("fail_rate"), F.desc("failures"), F.asc("category"), F.asc("suite"))
     ranked = per.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
     return ranked.select("model", "rank", "suite", "category", "failures", "fail_rate")
 
 
+def failed_tasks(results: DataFrame) -> DataFrame:
+    """Tasks that a model's latest attempt has failed, with the number of attempts and failures, and whether an earlier
+    attempt had succeeded. Repeated reports count once; attempts without an outcome don't count."""
+    rows = results.filter(F.col("success").isNotNull())
+    rows = rows.groupBy(*[c for c in results.columns if c != "result_id"]).agg(F.max("result_id").alias("result_id"))
+    latest = F.max_by(F.struct("success", "category", "finished_at"), F.struct("finished_at", "result_id"))
+    tasks = rows.groupBy("model", "suite", "task_id").agg(latest.alias("a"), F.count(F.lit(1)).alias("attempts"), F.count_if(~F.col("success")).alias("failures"))
+    return tasks.filter(~F.col("a.success")).select("model", "suite", "task_id", F.col("a.category").alias("category"), F.col("a.finished_at").alias("failed_at"),
+                                                    "attempts", "failures", (F.col("failures") < F.col("attempts")).alias("regressed"))
+
+
 # Benchmark category each template family trains (our own mapping, used to weight augmentation).
 FAMILY_CATEGORY = {
     "one_shot": "code",
@@ -104,7 +115,7 @@ def augment_performance(templates: DataFrame, results: DataFrame, num_synthetic:
     mapping = F.create_map(*[x for kv in FAMILY_CATEGORY.items() for x in (F.lit(kv[0]), F.lit(kv[1]))])
     mix = mix.withColumn("category", mapping[F.col("family")])
     rates = distinct_reports(results).groupBy("category").agg(
-        (F.count(F.when(~F.col("success"), 1)) / F.count("success")).alias("fail_rate")
+        F.try_divide(F.count(F.when(~F.col("success"), 1)), F.count("success")).alias("fail_rate")
     )
     # the template mix is the small side: broadcast it (after a size check) and keep every template
     j = rates.join(broadcast_if_small(mix), "category", "right").withColumn("_w", F.coalesce("fail_rate", F.lit(0.0)))

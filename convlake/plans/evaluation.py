@@ -39,6 +39,10 @@ def bench_compare(spark: SparkSession, base: str, baseline: str | None = None, c
     return bench.bench_compare(r, baseline, candidate)
 
 
+def failed_tasks(spark: SparkSession, base: str) -> DataFrame:
+    return bench.failed_tasks(read_table(spark, base, "bench_results"))
+
+
 def weak_categories(spark: SparkSession, base: str, k: int = 3) -> DataFrame:
     return bench.weak_categories(read_table(spark, base, "bench_results"), k)
 
