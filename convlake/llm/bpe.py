@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -22,7 +22,7 @@ import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from convlake.llm.words import pieces
+from convlake.llm.words import pieces, tidy
 
 #: The split pattern published with the vocabulary: contractions, letters, numbers, other signs and white space.
 PRETOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -45,15 +45,18 @@ def _encoding(ranks: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte-bpe", pat_str=PRETOKEN, mergeable_ranks=table, special_tokens={})
 
 
+def _each(f: Callable, values: pa.Array) -> pa.Array:
+    """f of each value as binary; null and empty values give nothing. Only a piece at a time is held as Python objects."""
+    return pa.concat_arrays([pa.array([], pa.binary()), *(pa.array([f(v) if v else b"" for v in part.to_pylist()], pa.binary()) for _, part in pieces(values))])
+
+
 def encode(text: Column, ranks: bytes) -> Column:
     """Packed ids of each text, encoded in one piece."""
 
     @F.arrow_udf("binary")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         to_ids = _encoding(ranks).encode_ordinary
-        for batch in batches:
-            yield pa.chunked_array([pa.array([np.array(to_ids(t), "<u4").tobytes() if t else b"" for t in part.to_pylist()], pa.binary())
-                                    for _, part in pieces(batch)], pa.binary()).combine_chunks()
+        return tidy(_each(lambda t: np.array(to_ids(t), "<u4").tobytes(), batch) for batch in batches)
 
     return run(text)
 
@@ -64,8 +67,7 @@ def decode(ids: Column, ranks: bytes) -> Column:
     @F.arrow_udf("binary")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         to_bytes = _encoding(ranks).decode_bytes
-        for batch in batches:
-            yield pa.array([to_bytes(np.frombuffer(x, "<u4").tolist()) if x else b"" for x in batch.to_pylist()], pa.binary())
+        return tidy(_each(lambda x: to_bytes(np.frombuffer(x, "<u4").tolist()), batch) for batch in batches)
 
     return run(ids)
 

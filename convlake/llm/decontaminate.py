@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from convlake.llm.words import pieces, run_owner, runs, words
+from convlake.llm.words import pieces, run_owner, runs, tidy, words
 
 #: A tile has at least this many words; an item counts as leaked from this coverage on.
 LEAST_WORDS, LEAST_COVERAGE = 5, 0.6
@@ -139,8 +139,7 @@ def leaks(text: Column, items: TestItems, coverage: float = LEAST_COVERAGE) -> C
 
     @F.arrow_udf("array<struct<item: long, coverage: double, tiles: long>>")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            yield pa.array([h for _, part in pieces(batch) for h in found(part)], kind)
+        return tidy(pa.array([h for _, part in pieces(batch) for h in found(part)], kind) for batch in batches)
 
     return run(text)
 

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from convlake.llm.words import mix, pieces, utf8
+from convlake.llm.words import mix, pieces, tidy, utf8
 
 UNKNOWN = "und"
 #: Characters that separate words for this purpose: all ASCII bytes but letters.
@@ -30,7 +30,7 @@ _FOLD[128:] = np.arange(128, 256)
 GRAM_BYTES = 4
 PROBES = 3
 #: N-grams take over a hundred bytes of memory for each byte of text, so that texts are read in small pieces.
-PIECE = 1 << 19
+PIECE = 1 << 18
 
 
 def gram_names(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -132,8 +132,7 @@ def predict(text: Column, model: LanguageFilters) -> Column:
     shares go to the first language by name.
     """
 
-    @F.arrow_udf("lang string, score double")
-    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def answer(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         names = pa.array([*model.languages, UNKNOWN])
         for batch in batches:
             best, score = np.full(len(batch), len(model.languages)), np.zeros(len(batch))
@@ -145,4 +144,8 @@ def predict(text: Column, model: LanguageFilters) -> Column:
                 score[here] = np.where(letters, shares.max(axis=1) / np.maximum(shares.sum(axis=1), 1e-12), 0)
             yield pa.StructArray.from_arrays([names.take(pa.array(best)), pa.array(score)], ["lang", "score"])
 
+    @F.arrow_udf("lang string, score double")
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return tidy(answer(batches))
+
     return run(text)

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from convlake.llm.words import mix, pieces, runs, words
+from convlake.llm.words import mix, pieces, runs, tidy, words
 from convlake.session import fresh_dir
 
 SHINGLE = 5
@@ -173,8 +173,7 @@ def _grouped(df: DataFrame, text: str, id_col: str, percent: int) -> DataFrame:
     component by id and x."""
     width = REGISTERS // BAND
 
-    @F.arrow_udf("n long, node long, registers binary")
-    def sign(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def signed_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             n, node, registers = [], [], []
             for _, part in pieces(batch):
@@ -185,6 +184,10 @@ def _grouped(df: DataFrame, text: str, id_col: str, percent: int) -> DataFrame:
                 registers += [r.tobytes() for r in signatures(shingles, at)]
             yield pa.StructArray.from_arrays([pa.array(np.concatenate(n)), pa.array(np.concatenate(node)), pa.array(registers, pa.binary())], ["n", "node", "registers"])
 
+    @F.arrow_udf("n long, node long, registers binary")
+    def sign(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return tidy(signed_batches(batches))
+
     @F.arrow_udf("array<long>")
     def bands(registers: pa.Array) -> pa.Array:
         rows = np.frombuffer(b"".join(registers.to_pylist()), np.uint64).reshape(-1, width)  # four registers are 64 bits

@@ -7,6 +7,7 @@ which lets Spark join and group them without a shared dictionary.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -15,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Text is turned into names in pieces of about this many bytes, so that temporaries stay small.
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 17
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
@@ -126,7 +127,18 @@ def run_owner(at: np.ndarray, k: int) -> np.ndarray:
     return np.where(owner[:n] == owner[k - 1 : k - 1 + n], owner[:n], -1)
 
 
-def pieces(texts: pa.Array, max_bytes: int = 4 * PIECE_BYTES) -> Iterator[tuple[int, pa.Array]]:
+def tidy(results: Iterator) -> Iterator:
+    """Pass on the results for batches, giving freed memory back to the system after each. Spark keeps Python workers for
+    later stages, and without this each would go on holding the most that it ever used."""
+    for result in results:
+        yield result
+        del result
+        pa.default_memory_pool().release_unused()
+        if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # only some C libraries have it
+            trim(0)
+
+
+def pieces(texts: pa.Array, max_bytes: int = 1 << 21) -> Iterator[tuple[int, pa.Array]]:
     """Slices of a column with about max_bytes of text each, and the row each begins at. A longer text comes alone."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
