@@ -13,17 +13,15 @@ from convlake.llm import bpe, decontaminate, exact_dedup, language_id, near_dedu
 from convlake.session import fresh_dir
 from convlake.sources.tables import read_table
 
-#: A document whose language takes less than this part of all languages' n-grams is not in any of them.
-LEAST_LANGUAGE_SCORE = 0.35
-
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in one of the languages that the corpus names. If it names none, those with any letters."""
+    """Documents with any text in the languages that the corpus names; mixed and short ones stay. If it names none, those
+    with any letters."""
     model = language_id.train(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language_id.predict(F.col("text"), model)
-    return docs.where((found["lang"] != language_id.UNKNOWN) & (found["score"] >= LEAST_LANGUAGE_SCORE))
+    return docs.where((found["lang"] != language_id.UNKNOWN) & (found["score"] > 0))
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
