@@ -7,10 +7,11 @@ synthetic copy is a row produced by ``explode(sequence(1, copies))`` next to it,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from convlake.functions.jsonlines import readable_conversations, with_conversation
+from convlake.functions.jsonlines import STRICT_JSON, readable_conversations, with_conversation
+from convlake.operators.corpus import conversation_digest
 from convlake.operators.joins import broadcast_if_small
 from convlake.operators.ordering import number_within
 
@@ -49,15 +50,18 @@ def augment_balanced(templates: DataFrame, num_synthetic: int) -> DataFrame:
     return mix.select(*TEMPLATE_KEY, each.alias("copies"), (each * c).cast("long").alias("total_added"))
 
 
+def with_shuffle_key(df: DataFrame, identity: list, seed: int) -> DataFrame:
+    """Add the columns _h and _id; sorting by them is a permutation that depends on row contents and seed alone."""
+    return df.withColumns({"_h": F.xxhash64(F.lit(int(seed)), *identity), "_id": F.to_json(F.struct(*identity))})
+
+
 def shuffle_positions(df: DataFrame, identity: list, seed: int, name: str = "position") -> DataFrame:
     """Seeded permutation 0..n-1: rows ordered by a 64-bit hash of (seed, identity), identity breaking ties.
 
     Depends only on row contents and seed, never on input order or partitioning; numbered with the
     skew-safe ``number_within`` over hash ranges, so no single task holds the whole set.
     """
-    h = F.xxhash64(F.lit(int(seed)), *identity)
-    keyed = df.withColumn("_h", h).withColumn("_id", F.to_json(F.struct(*identity)))
-    out = number_within(keyed, [], ["_h", "_id"], name=name, slice_by=F.col("_h"))
+    out = number_within(with_shuffle_key(df, identity, seed), [], ["_h", "_id"], name=name, slice_by=F.col("_h"))
     return out.withColumn(name, F.col(name) - 1).drop("_h", "_id")
 
 
@@ -74,9 +78,11 @@ def base_version(corpus: DataFrame, dataset: str, k: int) -> int:
     return int(row["v"]) if row is not None and row["v"] is not None else 0
 
 
-def next_version_rows(corpus: DataFrame, templates: DataFrame, dataset: str, k: int, num_synthetic: int,
-                      seed: int) -> tuple[DataFrame, DataFrame, int]:
-    """Rows of version k: readable base train lines plus balanced template copies, each with its position.
+ROW_ORIGIN = ["source_line_id", *TEMPLATE_KEY, "copy_no"]  # tells the rows of a built version apart
+
+
+def next_version_rows(corpus: DataFrame, templates: DataFrame, dataset: str, k: int, num_synthetic: int) -> tuple[DataFrame, DataFrame, int]:
+    """Rows of version k, in no order yet: readable base train lines plus balanced template copies.
 
     Returns (rows with turns, unreadable base lines, the version read as base).
     """
@@ -96,9 +102,12 @@ def next_version_rows(corpus: DataFrame, templates: DataFrame, dataset: str, k:
             F.array().cast("array<int>"))).alias("copy_no"),
         "turns",
     )
-    rows = base.unionByName(synth)
-    ident = [F.col("source_line_id"), F.col("family"), F.col("key"), F.col("copy_no")]
-    return shuffle_positions(rows, ident, seed), bad, v
+    return base.unionByName(synth), bad, v
+
+
+def shuffled_origins(rows: DataFrame, seed: int) -> DataFrame:
+    """Where each row of a built version comes from and its position; the conversations themselves are not moved."""
+    return shuffle_positions(rows.select(*ROW_ORIGIN), [F.col(c) for c in ROW_ORIGIN], seed)
 
 
 def general_pairs(corpus: DataFrame) -> DataFrame:
@@ -125,6 +134,66 @@ def general_mix(corpus: DataFrame, num_examples: int = 100, seed: int = 42) -> D
     )
 
 
+def instruction_pairs(corpus: DataFrame, source: str) -> DataFrame:
+    """The distinct plain pairs of a dataset's base train lines: one human turn, then one gpt turn, both with text.
+
+    Equal pairs count once, as the one with the least line_id. Values that are not JSON strings make no pair.
+    """
+    base = (F.col("dataset") == source) & (F.col("split") == "train") & (F.col("version") == 0)
+    lines = with_conversation(corpus.filter(base).select("line_id", "raw")).filter("readable")
+    typed = "array<struct<conversations: array<struct<value: variant>>>>"
+    values = F.get(F.from_json(F.concat(F.lit("["), "raw", F.lit("]")), typed, STRICT_JSON), 0)["conversations"]
+
+    def is_text(i: int) -> Column:
+        return F.schema_of_variant(F.get(values, i)["value"]) == "STRING"
+
+    first, second = F.get(F.col("conv"), 0), F.get(F.col("conv"), 1)
+    pair = (F.size("conv") == 2) & (first["from"] == "human") & (second["from"] == "gpt")
+    return lines.filter(pair).filter(is_text(0) & is_text(1)).groupBy(
+        first["value"].alias("instruction"), second["value"].alias("response")).agg(F.min("line_id").alias("line_id"))
+
+
+def newest_train_versions(corpus: DataFrame, but: str) -> DataFrame:
+    """The greatest version with train lines of every dataset but one."""
+    return corpus.filter((F.col("split") == "train") & (F.col("dataset") != but)).groupBy("dataset").agg(F.max("version").alias("version"))
+
+
+def pairs_to_append(corpus: DataFrame, source: str) -> DataFrame:
+    """Each pair of ``source`` once for the newest train version of every other dataset: dataset, version, line_id and
+    conversations."""
+    targets = newest_train_versions(corpus, source).agg(F.collect_list(F.struct("dataset", "version"))).scalar()  # one per dataset
+    turns = F.array(F.struct(F.lit("human").alias("from"), F.col("instruction").alias("value")),
+                    F.struct(F.lit("gpt").alias("from"), F.col("response").alias("value")))
+    return instruction_pairs(corpus, source).select("line_id", turns.alias("conversations"), F.explode(targets).alias("to")).select(
+        "to.dataset", "to.version", "line_id", "conversations")
+
+
+def extended_lines(corpus: DataFrame, appended: DataFrame, source: str) -> DataFrame:
+    """The train lines of every extended version: those already there, and those appended."""
+    there = corpus.filter(F.col("split") == "train").join(newest_train_versions(corpus, source), ["dataset", "version"], "left_semi")
+    columns = ["dataset", "version", "line_id"]
+    return there.select(*columns, F.lit(False).alias("appended")).union(appended.select(*columns, F.lit(True)))
+
+
+def template_balance(corpus: DataFrame, templates: DataFrame) -> DataFrame:
+    """Copies of every template among the readable train lines of each dataset version, and their share.
+
+    Lines are reduced to one count per version and template before anything is put together, so the work after the scan
+    depends on the catalog alone.
+    """
+    catalog = unique_templates(templates).select(*TEMPLATE_KEY, "in_mix", conversation_digest("turns").alias("digest"))
+    lines = readable_conversations(corpus.filter(F.col("split") == "train"), "dataset", "version").select(
+        "dataset", "version", conversation_digest().alias("digest"))
+    known = catalog.select(F.col("digest").alias("template")).distinct()
+    counts = lines.join(known, F.col("digest") == F.col("template"), "left").groupBy("dataset", "version", "template").agg(F.count("*").alias("n"))
+    versions = counts.groupBy("dataset", "version").agg(
+        F.sum("n").alias("lines"), F.map_from_entries(F.collect_list(F.when(F.col("template").isNotNull(), F.struct("template", "n")))).alias("copies"))
+    every = catalog.agg(F.collect_list(F.struct(*catalog.columns))).scalar()
+    copies = F.coalesce(F.try_element_at("copies", F.col("t.digest")), F.lit(0))
+    return versions.withColumn("t", F.explode(every)).select(
+        "dataset", "version", "t.family", "t.key", "t.in_mix", copies.alias("copies"), (copies / F.col("lines")).alias("share"))
+
+
 def augment_report(rows: DataFrame) -> DataFrame:
     """Original, synthetic and total row counts of a built version (total as the roll-up row)."""
     origin = F.when(F.col("source_line_id").isNotNull(), F.lit("original")).otherwise(F.lit("synthetic"))

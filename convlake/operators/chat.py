@@ -72,25 +72,37 @@ def chat_render(corpus: DataFrame, generation_prompt: bool = False) -> DataFrame
     )
 
 
-def render_failures(corpus: DataFrame) -> DataFrame:
-    """Lines a strict user/assistant alternation cannot render, with reason empty, other_role or bad_order."""
-    conv = readable_conversations(corpus, "line_id", "dataset").withColumn("roles", F.transform(
-        messages(F.col("conv")), lambda m: m["role"]))
-    rest = F.when(F.coalesce(F.get(F.col("roles"), 0) == "system", F.lit(False)), F.slice("roles", 2, 1 << 30)).otherwise(
-        F.col("roles")
-    )
-    checked = conv.select("line_id", "dataset", rest.alias("rest"))
-    other = F.exists("rest", lambda r: ~r.isin("user", "assistant"))
+def refusal_reason(roles: Column) -> Column:
+    """Why a strict user/assistant alternation cannot render these mapped roles: empty, other_role or bad_order; null if
+    it can. One leading system message does not count."""
+    rest = F.when(F.coalesce(F.get(roles, 0) == "system", F.lit(False)), F.slice(roles, 2, 1 << 30)).otherwise(roles)
     misordered = F.exists(
-        F.transform("rest", lambda r, i: r != F.when(i % 2 == 0, F.lit("user")).otherwise(F.lit("assistant"))),
+        F.transform(rest, lambda r, i: r != F.when(i % 2 == 0, F.lit("user")).otherwise(F.lit("assistant"))),
         lambda bad: bad,
     )
-    reason = (
-        F.when(F.size("rest") == 0, F.lit("empty"))
-        .when(other, F.lit("other_role"))
+    return (
+        F.when(F.size(rest) == 0, F.lit("empty"))
+        .when(F.exists(rest, lambda r: ~r.isin("user", "assistant")), F.lit("other_role"))
         .when(misordered, F.lit("bad_order"))
     )
-    return checked.select("line_id", "dataset", reason.alias("reason")).filter(F.col("reason").isNotNull())
+
+
+def _with_messages(corpus: DataFrame, *keep: str) -> DataFrame:
+    """Readable lines with their ``messages`` and the ``reason`` for which a strict format refuses them, if any."""
+    lines = readable_conversations(corpus, *keep).select(*keep, messages(F.col("conv")).alias("messages"))
+    return lines.withColumn("reason", refusal_reason(F.transform("messages", lambda m: m["role"])))
+
+
+def render_failures(corpus: DataFrame) -> DataFrame:
+    """Lines a strict user/assistant alternation cannot render, with the reason."""
+    return _with_messages(corpus, "line_id", "dataset").select("line_id", "dataset", "reason").filter(F.col("reason").isNotNull())
+
+
+def training_text(corpus: DataFrame) -> DataFrame:
+    """The text that training sees for each readable line: empty where the strict format refuses it, the row kept."""
+    rendered = F.col("reason").isNull()
+    return _with_messages(corpus, "line_id").select(
+        "line_id", F.when(rendered, render_messages(F.col("messages"))).otherwise(F.lit("")).alias("text"), rendered.alias("rendered"))
 
 
 def prepare_samples(corpus: DataFrame, max_tokens: int = 2048) -> DataFrame:

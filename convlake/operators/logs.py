@@ -98,6 +98,23 @@ def run_metrics(log: DataFrame) -> DataFrame:
     )
 
 
+def iteration_summaries(log: DataFrame, scores: DataFrame, every: int = 3, threshold: float = 1.5) -> DataFrame:
+    """Summary of every run: the metrics of its newest log, and on every third iteration its validation loss over all
+    finite scores and whether that shows overfitting."""
+    newest = log.groupBy("run_id").agg(F.max_by(F.struct("study_id", "iteration"), F.struct("file_mtime", "log_path")).alias("of"))
+    finite = F.abs("loss") < INF  # false for NaN too, which is greater than any number
+    valid = scores.filter((F.col("split") == "valid") & finite).groupBy("run_id", "iteration").agg(
+        F.count("*").alias("n"), F.avg("loss").alias("mean"))
+    checked = F.col("iteration") % every == 0
+    loss, val_loss = F.col("final_loss"), F.coalesce("mean", F.lit(INF))
+    overfitting = checked & (loss < INF) & (val_loss < INF) & (val_loss > threshold * loss)
+    return run_metrics(log).join(newest.select("run_id", "of.*"), "run_id").join(valid, ["run_id", "iteration"], "left").select(
+        "run_id", "study_id", "iteration", loss.alias("loss"), F.col("avg_last10").alias("avg_loss"), "perplexity",
+        F.col("n_points").alias("num_steps"), F.when(checked, val_loss).alias("val_loss"),
+        F.when(checked, F.exp(val_loss)).alias("val_perplexity"), F.when(checked, F.coalesce("n", F.lit(0))).alias("num_samples"),
+        F.coalesce(overfitting, F.lit(False)).alias("overfitting"))
+
+
 def log_records(log: DataFrame) -> DataFrame:
     lines = unique_lines(log.filter(pat.is_record("line")), "run_id", "line")
     return lines.select(

@@ -10,6 +10,26 @@ from convlake.functions import paths
 from convlake.operators.ordering import number_within
 
 
+
+def best_models(history: DataFrame, report: DataFrame) -> DataFrame:
+    """The output folder of each study's best iteration: the one its summary names, else the usual one."""
+    usual = F.concat(F.lit("outputs/s"), "study_id", F.lit("/iter_"), "iteration")
+    return history.join(report.select("study_id", F.col("best_iteration").alias("iteration")), ["study_id", "iteration"]).select(
+        "study_id", "iteration", F.coalesce("model_path", usual).alias("folder"))
+
+
+def release_manifest(files: DataFrame, models: DataFrame) -> DataFrame:
+    """Files of each model: those in its folder, or, if there are none, those of its newest checkpoint folder."""
+    number = r"/checkpoint-([0-9]+)\z"
+    steps = F.regexp_replace(F.regexp_extract("dir", number, 1), "^0+", "")
+    folders = files.groupBy("dir").agg(F.max("modificationTime").alias("newest"))
+    places = folders.select("dir", F.lit(True).alias("own"), F.col("dir").alias("folder"), F.lit(None).cast("timestamp").alias("newest"), F.lit("").alias("steps")).union(
+        folders.filter(F.col("dir").rlike(number)).select("dir", F.lit(False), F.regexp_replace("dir", number, ""), "newest", steps))
+    rank = F.struct("own", "newest", F.length("steps"), "steps", "dir")
+    chosen = models.join(places, "folder").groupBy("study_id", "iteration").agg(F.max_by("dir", rank).alias("dir"))
+    return files.join(chosen, "dir").select("study_id", "iteration", "dir", "path", "length")
+
+
 def checkpoint_files(files: DataFrame) -> DataFrame:
     """Files directly inside a checkpoint-N folder, with folder, checkpoint name, N and owner (its parent)."""
     folder = paths.parent("path")

@@ -31,22 +31,33 @@ def seeded_shuffle(spark: SparkSession, base: str, dataset: str | None = None, v
     return augment.seeded_shuffle(lines, dataset or first_value(lines, "dataset"), version, seed)
 
 
-def corpus_augment(spark: SparkSession, base: str, dataset: str | None = None, k: int | None = None,
-                   num_synthetic: int = 200, seed: int = 42) -> DataFrame:
+def _next_version(spark: SparkSession, base: str, num_synthetic: int, dataset: str | None = None, k: int | None = None) -> DataFrame:
     """Rows of the next version (default: one above the greatest stored version of the dataset)."""
     lines = read_table(spark, base, "corpus_lines")
     dataset = dataset or first_value(lines, "dataset")
-    if k is None:
-        top = lines.filter(F.col("dataset") == dataset).agg(F.max("version").alias("v")).first()["v"]
-        k = int(top or 0) + 1
-    rows, _, _ = augment.next_version_rows(lines, read_table(spark, base, "template_catalog"), dataset, k, num_synthetic, seed)
-    return rows.select("source_line_id", "family", "key", "copy_no", "position")
+    k = k or next_version(lines, dataset)
+    return augment.next_version_rows(lines, read_table(spark, base, "template_catalog"), dataset, k, num_synthetic)[0]
+
+
+def next_version(lines: DataFrame, dataset: str) -> int:
+    return int(lines.filter(F.col("dataset") == dataset).agg(F.max("version").alias("v")).first()["v"] or 0) + 1
+
+
+def corpus_augment(spark: SparkSession, base: str, dataset: str | None = None, k: int | None = None,
+                   num_synthetic: int = 200, seed: int = 42) -> DataFrame:
+    """Origin and position of each row of the next version."""
+    rows = augment.shuffled_origins(_next_version(spark, base, num_synthetic, dataset, k), seed)
+    return rows.select(*augment.ROW_ORIGIN, "position")
 
 
 def general_mix(spark: SparkSession, base: str, num_examples: int = 100, seed: int = 42) -> DataFrame:
     return augment.general_mix(read_table(spark, base, "corpus_lines"), num_examples, seed)
 
 
-def augment_report(spark: SparkSession, base: str, num_synthetic: int = 200, seed: int = 42) -> DataFrame:
+def augment_report(spark: SparkSession, base: str, num_synthetic: int = 200) -> DataFrame:
     """Counts of the version corpus_augment builds by default."""
-    return augment.augment_report(corpus_augment(spark, base, num_synthetic=num_synthetic, seed=seed))
+    return augment.augment_report(_next_version(spark, base, num_synthetic))
+
+
+def template_balance(spark: SparkSession, base: str) -> DataFrame:
+    return augment.template_balance(read_table(spark, base, "corpus_lines"), read_table(spark, base, "template_catalog"))

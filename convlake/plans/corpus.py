@@ -63,6 +63,10 @@ def render_failures(spark: SparkSession, base: str) -> DataFrame:
     return chat.render_failures(_lines(spark, base))
 
 
+def training_text(spark: SparkSession, base: str) -> DataFrame:
+    return chat.training_text(_lines(spark, base))
+
+
 def tokenize_truncate(spark: SparkSession, base: str, max_tokens: int = 2048) -> DataFrame:
     return tokens.tokenize_truncate(_lines(spark, base), max_tokens)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from convlake.operators import bench, evaluate, heads, runs, storage
+from convlake.operators import bench, corpus, evaluate, heads, runs, storage
 from convlake.plans.common import first_value
 from convlake.sources.tables import read_table
 
@@ -136,3 +136,14 @@ def phase_budget(spark: SparkSession, base: str) -> DataFrame:
 
     hist = runs.history(read_table(spark, base, "iteration_files"))
     return budget(hist, read_table(spark, base, "log_lines"), read_table(spark, base, "gen_requests"))
+
+
+def leak_free_loss(spark: SparkSession, base: str) -> DataFrame:
+    """Held-out loss with and without the samples that training has seen."""
+    scores = read_table(spark, base, "eval_scores")
+    leaked = corpus.leaked_samples(read_table(spark, base, "corpus_lines"), scores.select(F.col("sample_id").alias("line_id")))
+    return evaluate.leak_free_loss(scores, leaked)
+
+
+def prune_degradation(spark: SparkSession, base: str) -> DataFrame:
+    return evaluate.prune_degradation(read_table(spark, base, "stage_scores"))

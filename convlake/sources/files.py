@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,13 +26,10 @@ def read_jsonl_lines(spark: SparkSession, paths: list[str] | str, dataset: str,
     )
 
 
-def write_conversations_jsonl(rows: DataFrame, path: str, order: str = "position") -> None:
-    """Write ``{"conversations": [...]}`` lines, range-partitioned and sorted on ``order`` so part files
-    concatenate in order. Overwrites the target folder."""
-    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    out = rows.repartitionByRange(parts, order).sortWithinPartitions(order).select(
-        F.col("turns").alias("conversations")
-    )
+def write_conversations_jsonl(rows: DataFrame, path: str, order: list[str]) -> None:
+    """Write ``{"conversations": [...]}`` lines from the column ``turns``, range-partitioned and sorted on ``order`` so
+    that part files concatenate in order. Overwrites the target folder."""
+    out = rows.repartitionByRange(*order).sortWithinPartitions(*order).select(F.col("turns").alias("conversations"))
     out.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
 
 
@@ -81,24 +76,31 @@ def read_summary_files(spark: SparkSession, folder: str, glob: str = "iter_*.jso
                      F.col("value").alias("body"))
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop path of a file or folder, and the file system that it is on."""
+    at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return at, at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _snapshots(spark: SparkSession, root: str) -> dict[int, bool]:
+    """The ``v=<n>`` folders of a versioned table, each with whether it is complete."""
+    at, fs = _file_system(spark, root)
+    if not fs.exists(at):
+        return {}
+    found = [s.getPath() for s in fs.listStatus(at)]
+    return {int(p.getName()[2:]): fs.exists(p.suffix("/_SUCCESS")) for p in found
+            if p.getName().startswith("v=") and p.getName()[2:].isdigit()}
+
+
 def latest_snapshot(spark: SparkSession, root: str) -> DataFrame | None:
-    """The newest ``v=<n>`` snapshot of a versioned table folder, or None when there is none."""
-    local = root.replace("file:", "")
-    if not os.path.isdir(local):
-        return None
-    versions = sorted(int(d[2:]) for d in os.listdir(local) if d.startswith("v=") and d[2:].isdigit()
-                      and os.path.exists(os.path.join(local, d, "_SUCCESS")))
-    if not versions:
-        return None
-    return spark.read.parquet(f"{root}/v={versions[-1]}")
+    """The newest complete snapshot of a versioned table folder, or None when there is none."""
+    complete = [v for v, whole in _snapshots(spark, root).items() if whole]
+    return spark.read.parquet(f"{root}/v={max(complete)}") if complete else None
 
 
 def write_snapshot(df: DataFrame, root: str) -> str:
     """Write the next ``v=<n>`` snapshot; readers only see complete snapshots (with _SUCCESS)."""
-    local = root.replace("file:", "")
-    os.makedirs(local, exist_ok=True)
-    taken = [int(d[2:]) for d in os.listdir(local) if d.startswith("v=") and d[2:].isdigit()]
-    path = f"{root}/v={max(taken, default=0) + 1}"
+    path = f"{root}/v={max(_snapshots(df.sparkSession, root), default=0) + 1}"
     df.write.mode("errorifexists").parquet(path)
     return path
 
@@ -106,8 +108,7 @@ def write_snapshot(df: DataFrame, root: str) -> str:
 def read_optional_json(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A JSON file or folder with a fixed schema; a typed empty DataFrame when the path does not exist
     (a benchmark that wrote no metrics file, for example)."""
-    local = path.replace("file:", "")
-    if "://" not in path or path.startswith("file:"):
-        if not os.path.exists(local):
-            return spark.createDataFrame([], schema)
+    at, fs = _file_system(spark, path)
+    if not fs.exists(at):
+        return spark.createDataFrame([], schema)
     return spark.read.schema(schema).option("multiLine", "true").json(path)

@@ -6,14 +6,15 @@ import json
 import os
 import tempfile
 
+from conftest import rows_of
 from pyspark.sql import functions as F
 
 from convlake.operators import augment as aug_ops
 from convlake.plans import augment as aug
+from convlake.plans import corpus as cp
 from convlake.plans import jobs
 from convlake.plans import runs as rn
 from convlake.plans.common import first_value
-from convlake.sources.files import read_jsonl_lines
 from convlake.sources.tables import read_table
 
 
@@ -79,30 +80,30 @@ def test_corpus_augment_rows(spark, base):
 
 def test_build_next_version_round_trip(spark, base):
     out = tempfile.mkdtemp(prefix="augment-")
-    lines = read_table(spark, base, "corpus_lines")
-    ds = first_value(lines, "dataset")
-    report = jobs.build_next_version(spark, base, out, ds, 99, 50, seed=1)
-    assert report["total"] == report["original"] + report["synthetic"]
-    files = sorted(os.path.join(out, ds, "version=99", f) for f in os.listdir(os.path.join(out, ds, "version=99")) if f.endswith(".json"))
-    back = read_jsonl_lines(spark, files, ds, "train", 99)
-    assert back.count() == report["total"]
-    from convlake.functions.jsonlines import with_conversation
-    assert with_conversation(back).filter(~F.col("readable")).count() == 0
+    ds = first_value(read_table(spark, base, "corpus_lines"), "dataset")
+    rows = jobs.build_next_version(spark, base, out, ds, 99, 50, seed=1).orderBy("position").collect()
+    assert rows == aug.corpus_augment(spark, base, ds, 99, 50, seed=1).orderBy("position").collect()
+    report = {r.origin: r.rows for r in spark.read.parquet(f"{out}/report").collect()}
+    assert report["total"] == len(rows) == report.get("original", 0) + report.get("synthetic", 0)
+    files = sorted(os.path.join(out, "corpus", f) for f in os.listdir(os.path.join(out, "corpus")) if f.endswith(".json"))
+    written = [json.loads(line)["conversations"] for f in files for line in open(f, encoding="utf-8")]
+    templates = {(r["family"], r["key"]): r["turns"] for r in rows_of(base, "template_catalog")}
+    assert len(written) == len(rows)
+    for row, turns in zip(rows, written):  # the lines stand in the order of their positions
+        assert row.family is None or turns == templates[row.family, row.key]
 
 
 def test_history_merge_is_idempotent(spark, base):
     out = tempfile.mkdtemp(prefix="history-")
-    first = jobs.ingest_history(spark, base, out)
-    second = jobs.ingest_history(spark, base, out)
-    a = spark.read.parquet(first["snapshot"]).drop("modified")
-    b = spark.read.parquet(second["snapshot"]).drop("modified")
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
-    assert first["rows"] == rn.iteration_history_ingest(spark, base).count()
+    first = jobs.ingest_history(spark, base, out).collect()
+    second = jobs.ingest_history(spark, base, out).collect()
+    assert sorted(map(repr, first)) == sorted(map(repr, second)) == sorted(map(repr, rn.iteration_history_ingest(spark, base).collect()))
+    assert sorted(os.listdir(f"{out}/history")) == ["v=1", "v=2"]
 
 
 def test_prepare_corpus_job(spark, base):
     out = tempfile.mkdtemp(prefix="prepare-")
-    report = jobs.prepare_corpus(spark, base, out)
-    counts = read_table(spark, base, "corpus_lines").filter("version = 0")
-    total = sum(report["rows_per_split"].values()) + report["quarantined"]
-    assert total == counts.count()
+    samples = jobs.prepare_corpus(spark, base, out)
+    assert sorted(samples.collect()) == sorted(cp.corpus_prepare(spark, base).collect())
+    report = spark.read.parquet(f"{out}/report").agg({"rows": "sum"}).first()[0]
+    assert report + spark.read.parquet(f"{out}/quarantine").count() == read_table(spark, base, "corpus_lines").filter("version = 0").count()

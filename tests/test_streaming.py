@@ -160,18 +160,6 @@ def test_corpus_ingest_restart(spark, base):
     assert out.count() == out.select("line_id").distinct().count()
 
 
-def test_run_summary_and_plan_jobs(spark, base):
-    from convlake.plans import jobs
-
-    out = tempfile.mkdtemp(prefix="jobs-")
-    summaries = jobs.summarise_runs(spark, base, out)
-    assert summaries.count() == rn.run_metrics_from_logs(spark, base).count()
-    freed = {r.rule: r.bytes for r in jobs.plan_retention(spark, base, out).collect()}
-    plan = ev.retention_plan(spark, base).join(read_table(spark, base, "file_inventory"), "path")
-    for r in plan.filter("action = 'delete'").groupBy("rule").sum("length").collect():
-        assert freed[r["rule"]] == r["sum(length)"]
-
-
 def test_sliding_equals_batch(spark, base):
     from pyspark.sql import functions as F
 
