@@ -6,7 +6,7 @@ import json
 import os
 import tempfile
 
-from conftest import rows_of
+from compare import rows_of
 from pyspark.sql import functions as F
 
 from convlake.operators import augment as aug_ops

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import brute
-from conftest import assert_same, rows_of
+from compare import assert_same, rows_of
 
 from convlake.plans import corpus as cp
 from convlake.plans.common import first_value

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import brute3
-from conftest import assert_same, rows_of
+from compare import assert_same, rows_of
 
 from convlake.operators import runs
 from convlake.plans import corpus as cp

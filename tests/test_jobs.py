@@ -12,7 +12,7 @@ from glob import glob
 
 import brute
 import pytest
-from conftest import assert_same, rows_of
+from compare import assert_same, rows_of
 
 from convlake.operators import augment, corpus, evaluate, storage
 from convlake.plans import augment as aug

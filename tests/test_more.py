@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import brute2 as b
-from conftest import assert_same, rows_of
+from compare import assert_same, rows_of
 
 from convlake.plans import evaluation as ev
 from convlake.plans import runs as rn

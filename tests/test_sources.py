@@ -6,7 +6,7 @@ import json
 import os
 import tempfile
 
-from conftest import rows_of
+from compare import rows_of
 
 from convlake.operators import runs
 from convlake.sources.files import list_files, read_jsonl_lines, read_optional_json, read_summary_files

@@ -7,7 +7,7 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
-from conftest import assert_same
+from compare import assert_same
 
 from convlake.operators import logs
 from convlake.plans import evaluation as ev
