@@ -1,8 +1,8 @@
 """Synthetic augmentation: template lookup and fan-out, balanced allocation, seeded shuffle, the next dataset
 version, and the general-instruction mix.
 
-The template catalog is fixed and small (tens of rows), so it is broadcast once its size is checked; every
-synthetic copy is a row produced by ``explode(sequence(1, copies))`` next to it, never a driver-side loop.
+Every synthetic copy is a row produced by ``explode(sequence(1, copies))`` next to its template, never a driver-side
+loop.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from convlake.functions.jsonlines import STRICT_JSON, readable_conversations, with_conversation
 from convlake.operators.corpus import conversation_digest
-from convlake.operators.joins import broadcast_if_small
 from convlake.operators.ordering import number_within
 
 TEMPLATE_KEY = ["family", "key"]
@@ -29,7 +28,7 @@ def template_lookup(templates: DataFrame, requests: list[tuple[str, str, int]])
     req = spark.createDataFrame(
         [(i, f, k, int(c)) for i, (f, k, c) in enumerate(requests)], "req_no int, family string, key string, copies int"
     )
-    cat = broadcast_if_small(unique_templates(templates).select(*TEMPLATE_KEY, "turns"))
+    cat = unique_templates(templates).select(*TEMPLATE_KEY, "turns")
     j = req.join(cat, TEMPLATE_KEY, "left").withColumn("found", F.col("turns").isNotNull())
     copies = F.when(F.col("found"), F.when(F.col("copies") > 0, F.sequence(F.lit(1), F.col("copies"))).otherwise(F.array().cast("array<int>"))) \
         .otherwise(F.when(F.col("copies") > 0, F.array(F.lit(0))).otherwise(F.array().cast("array<int>")))
@@ -59,9 +58,9 @@ def shuffle_positions(df: DataFrame, identity: list, seed: int, name: str = "pos
     """Seeded permutation 0..n-1: rows ordered by a 64-bit hash of (seed, identity), identity breaking ties.
 
     Depends only on row contents and seed, never on input order or partitioning; numbered with the
-    skew-safe ``number_within`` over hash ranges, so no single task holds the whole set.
+    skew-safe ``number_within``, so no single task holds the whole set.
     """
-    out = number_within(with_shuffle_key(df, identity, seed), [], ["_h", "_id"], name=name, slice_by=F.col("_h"))
+    out = number_within(with_shuffle_key(df, identity, seed), [], ["_h", "_id"], name=name)
     return out.withColumn(name, F.col(name) - 1).drop("_h", "_id")
 
 
@@ -95,7 +94,7 @@ def next_version_rows(corpus: DataFrame, templates: DataFrame, dataset: str, k:
         F.lit(None).cast("string").alias("key"), F.lit(None).cast("int").alias("copy_no"), F.col("conv").alias("turns"),
     )
     alloc = augment_balanced(templates, num_synthetic)
-    cat = broadcast_if_small(mix_templates(templates).select(*TEMPLATE_KEY, "turns").join(alloc, TEMPLATE_KEY))
+    cat = mix_templates(templates).select(*TEMPLATE_KEY, "turns").join(alloc, TEMPLATE_KEY)
     synth = cat.select(
         F.lit(None).cast("long").alias("source_line_id"), *TEMPLATE_KEY,
         F.explode(F.when(F.col("copies") > 0, F.sequence(F.lit(1), F.col("copies").cast("int"))).otherwise(
@@ -128,7 +127,7 @@ def general_mix(corpus: DataFrame, num_examples: int = 100, seed: int = 42) -> D
     """A seeded sample of at most num_examples general instruction pairs, in shuffled order, to append."""
     pairs = general_pairs(corpus).withColumn("_h", F.xxhash64(F.lit(int(seed)), F.col("line_id")))
     picked = pairs.orderBy("_h", "line_id").limit(num_examples)
-    return number_within(picked, [], ["_h", "line_id"], name="position", slice_by=F.col("_h")).select(
+    return number_within(picked, [], ["_h", "line_id"], name="position").select(
         (F.col("position") - 1).alias("position"), F.col("line_id").alias("source_line_id"),
         F.col("dataset").alias("source_dataset"), "instruction", "response",
     )

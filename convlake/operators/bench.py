@@ -7,7 +7,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from convlake.operators.joins import broadcast_if_small
 
 REPORT_COLUMNS = ["run_id", "model", "suite", "category", "task_id", "success", "seconds", "cost", "finished_at"]
 
@@ -117,8 +116,7 @@ def augment_performance(templates: DataFrame, results: DataFrame, num_synthetic:
     rates = distinct_reports(results).groupBy("category").agg(
         F.try_divide(F.count(F.when(~F.col("success"), 1)), F.count("success")).alias("fail_rate")
     )
-    # the template mix is the small side: broadcast it (after a size check) and keep every template
-    j = rates.join(broadcast_if_small(mix), "category", "right").withColumn("_w", F.coalesce("fail_rate", F.lit(0.0)))
+    j = rates.join(mix, "category", "right").withColumn("_w", F.coalesce("fail_rate", F.lit(0.0)))
     total = Window.partitionBy(F.lit(1))
     share = F.when(F.sum("_w").over(total) > 0, F.lit(float(num_synthetic)) * F.col("_w") / F.sum("_w").over(total)).otherwise(0.0)
     j = j.withColumn("_share", share).withColumn("_base", F.floor("_share").cast("long"))

@@ -1,10 +1,8 @@
 """Order-dependent helpers that stay distributed when one group holds a large share of the rows.
 
-A plain ``row_number().over(partitionBy(g).orderBy(o))`` sends each group to a single task. Here a group
-larger than ``slice_rows`` is cut into slices by equal ranges of its ordering key (from its exact count,
-minimum and maximum, so the cut is the same however often a stage is recomputed). Each slice is numbered
-in its own window partition and shifted by the row counts of the earlier slices of the group, which form
-a small table.
+A plain ``row_number().over(partitionBy(g).orderBy(o))`` sends each group to a single task. Here rows are sorted
+by range over all tasks, or cut into chunks of an integer key, and the row counts of the earlier parts of a group,
+a small table, shift the positions inside each part.
 """
 
 from __future__ import annotations
@@ -14,16 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SLICE_ROWS_KEY = "convlake.slice.rows"
-DEFAULT_SLICE_ROWS = 1_000_000
 CHUNK_WIDTH_KEY = "convlake.chunk.width"
 DEFAULT_CHUNK_WIDTH = 10_000
 
 
-def slice_rows(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get(SLICE_ROWS_KEY, str(DEFAULT_SLICE_ROWS)))
-
-
 def chunk_width(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get(CHUNK_WIDTH_KEY, str(DEFAULT_CHUNK_WIDTH)))
 
@@ -38,81 +30,52 @@ def _join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: s
     return left.join(renamed, cond, how).drop(*[f"_r_{c}" for c in keys])
 
 
-def number_within(
-    df: DataFrame,
-    group: Sequence[str],
-    order: Sequence[Column | str],
-    name: str = "rn",
-    slice_by: Column | None = None,
-    rows_per_slice: int | None = None,
-) -> DataFrame:
+def number_within(df: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str = "rn") -> DataFrame:
     """Add ``name``: 1-based position of each row inside its group in the given order.
 
-    The order must be unique within a group, so that the numbering is deterministic. ``slice_by`` is a
-    numeric expression that never decreases along the order; it defaults to the first order column.
-    The input is materialized once (it is read by three branches: sizes, local numbers, slice counts).
+    The order must be unique within a group, so that the numbering is deterministic. Rows are range-partitioned and
+    sorted by group and the whole order, so neither a large group nor many rows with the same first value end up in
+    one task. The sorted rows are written once: their positions must not change while the parts are counted.
     """
     from convlake.session import materialize
 
     group = list(group)
-    order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
-    key = slice_by if slice_by is not None else F.col(order[0])
-    target = rows_per_slice or slice_rows(df)
-    keyed = materialize(df.withColumn("_k", key.cast("double")))
-    span = F.col("_hi") - F.col("_lo")
-    cut = F.least(F.col("_parts") - 1, F.floor((F.col("_k") - F.col("_lo")) / span * F.col("_parts")))
-    whole = F.col("_parts").isNull() | (span <= 0) | F.col("_k").isNull()
-
-    parts = None
-    if group:
-        sizes = (
-            keyed.groupBy(*group)
-            .agg(F.count(F.lit(1)).alias("_n"), F.min("_k").alias("_lo"), F.max("_k").alias("_hi"))
-            .filter(F.col("_n") > target)
-            .withColumn("_parts", F.ceil(F.col("_n") / target))
-        )
-        sliced = _join_on_keys(keyed, sizes, group, "left")
-    else:
-        # one group: its size and key range are three numbers, used as literals
-        stats = keyed.agg(F.count(F.lit(1)).alias("n"), F.min("_k").alias("lo"), F.max("_k").alias("hi")).first()
-        parts = -(-stats["n"] // target) if stats["n"] > target else None
-        sliced = keyed.withColumn("_parts", F.lit(parts).cast("long")).withColumn("_lo", F.lit(stats["lo"]).cast("double")) \
-            .withColumn("_hi", F.lit(stats["hi"]).cast("double"))
-    sliced = sliced.withColumn("_slice", F.when(whole, F.lit(0)).otherwise(cut).cast("long")).drop(
-        "_k", "_n", "_lo", "_hi", "_parts")
-
-    local = sliced.withColumn("_local", F.row_number().over(Window.partitionBy(*group, "_slice").orderBy(*order_cols)))
-    if not group and parts is None:
-        # a single slice of at most rows_per_slice rows: positions need no offsets
-        return local.withColumn(name, F.col("_local").cast("long")).drop("_slice", "_local")
-    counts = sliced.groupBy(*group, "_slice").agg(F.count(F.lit(1)).alias("_cnt"))
-    before = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_cnt").over(before), F.lit(0))).drop("_cnt")
-    out = _join_on_keys(local, offsets, [*group, "_slice"], "inner")
-    return out.withColumn(name, (F.col("_offset") + F.col("_local")).cast("long")).drop("_slice", "_local", "_offset")
+    by = [*group, *order]
+    rows = materialize(df.repartitionByRange(*by).sortWithinPartitions(*by).withColumn("_at", F.monotonically_increasing_id()))
+    rows = rows.withColumn("_part", F.shiftright("_at", 33))  # the upper bits are the number of the partition
+    parts = rows.groupBy(*group, "_part").agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_c"))
+    before = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = parts.withColumn("_shift", F.coalesce(F.sum("_c").over(before), F.lit(0)) - F.col("_first") + 1).drop("_first", "_c")
+    out = _join_on_keys(rows, shifts, [*group, "_part"], "inner")
+    return out.withColumn(name, F.col("_at") + F.col("_shift")).drop("_at", "_part", "_shift")
 
 
-def count_before(df: DataFrame, group: Sequence[str], order: str, flag: Column, name: str,
-                 width: int | None = None) -> DataFrame:
-    """Add ``name``: how many rows of the same group come earlier by ``order`` and satisfy ``flag``.
+def sum_before(df: DataFrame, group: Sequence[str], order: str, amount: Column, name: str,
+               width: int | None = None) -> DataFrame:
+    """Add ``name``: the sum of ``amount``, an integer, over the rows of the same group that come earlier by ``order``.
 
     ``order`` must be an integer column unique within a group (a line number, say). Rows are cut into chunks
-    of ``width`` consecutive order values, so a chunk holds at most ``width`` rows and is counted in its own
-    window partition. Flagged rows of earlier chunks are summed over a small table of per-chunk counts. Nothing
-    has to be written out first: the counts and the running sums read the same shuffle.
+    of ``width`` consecutive order values, so a chunk holds at most ``width`` rows and is summed in its own
+    window partition. The amounts of earlier chunks are summed over a small table of per-chunk sums. Nothing
+    has to be written out first: both sums read the same shuffle.
     """
     group = list(group)
     width = width or chunk_width(df)
-    keyed = df.withColumn("_chunk", F.floor(F.col(order) / width).cast("long")).withColumn(
-        "_f", F.when(flag, 1).otherwise(0))
-    counts = keyed.groupBy(*group, "_chunk").agg(F.sum("_f").alias("_c"))
+    keyed = df.withColumn("_chunk", F.floor(F.col(order) / width).cast("long")).withColumn("_a", amount)
+    sums = keyed.groupBy(*group, "_chunk").agg(F.sum("_a").alias("_c"))
     before = Window.partitionBy(*group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_c").over(before), F.lit(0))).drop("_c")
+    offsets = sums.withColumn("_offset", F.coalesce(F.sum("_c").over(before), F.lit(0))).drop("_c")
     inside = Window.partitionBy(*group, "_chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    local = keyed.withColumn("_local", F.coalesce(F.sum("_f").over(inside), F.lit(0)))
+    local = keyed.withColumn("_local", F.coalesce(F.sum("_a").over(inside), F.lit(0)))
     out = _join_on_keys(local, offsets, [*group, "_chunk"], "inner")
     return out.withColumn(name, (F.col("_offset") + F.col("_local")).cast("long")).drop(
-        "_chunk", "_f", "_local", "_offset")
+        "_chunk", "_a", "_local", "_offset")
+
+
+def count_before(df: DataFrame, group: Sequence[str], order: str, flag: Column, name: str,
+                 width: int | None = None) -> DataFrame:
+    """Add ``name``: how many rows of the same group come earlier by ``order`` and satisfy ``flag``; see ``sum_before``."""
+    return sum_before(df, group, order, F.when(flag, 1).otherwise(0), name, width)
 
 
 def number_by_chunks(df: DataFrame, group: Sequence[str], order: str, name: str = "rn",
@@ -183,32 +146,34 @@ def bounded_frame(
     return out.filter("_own").drop("_block", "_own")
 
 
-def nearest_rank(
-    df: DataFrame,
-    group: Sequence[str],
-    value: str,
-    tiebreak: str,
-    percents: Sequence[int],
-    prefix: str = "p",
-) -> DataFrame:
+def nearest_rank(df: DataFrame, group: Sequence[str], value: str, percents: Sequence[int], prefix: str = "p",
+                 accuracy: int = 10_000) -> DataFrame:
     """Nearest-rank percentiles per group: the smallest value with at least p% of the group at or below it.
 
-    The rank ceil(p * n / 100) is computed in integers, so no floating-point rounding moves it; values are
-    ranked with the skew-safe ``number_within``. Returns group columns plus ``{prefix}{p}`` per percent.
+    A sketch proposes a narrow range of values around each percentile. Exact counts tell whether its rank,
+    ceil(p * n / 100), lies below, in or above that range, and only the rows of that part are counted by value. So the
+    sketch decides how many values have to be sorted, never the result. Returns group columns plus ``{prefix}{p}``
+    per percent.
     """
-    group = list(group)
-    ranked = number_within(df.select(*group, value, tiebreak), group, [value, tiebreak], name="_rk",
-                           slice_by=F.col(value))
-    sizes = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
-    targets = sizes.select(
-        *group, F.explode(F.array(*[F.struct(F.lit(int(p)).alias("p"),
-                                             F.floor((F.col("_n") * int(p) + 99) / 100).cast("long").alias("k"))
-                                    for p in percents])).alias("t")
-    ).select(*group, "t.p", "t.k")
-    hits = _join_on_keys(ranked, targets, group, "inner").filter(F.col("_rk") == F.col("k"))
-    return hits.groupBy(*group).pivot("p", [int(p) for p in percents]).agg(F.first(value)).select(
-        *group, *[F.col(str(int(p))).alias(f"{prefix}{int(p)}") for p in percents]
-    )
+    group, percents = list(group), [int(p) for p in percents]
+    rows = df.select(*group, value)
+    shares = [min(max(p / 100 + side / accuracy, 0.0), 1.0) for p in percents for side in (-2, 2)]
+    sketch = rows.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"), F.percentile_approx(value, shares, accuracy).alias("_q"))
+    ranges = sketch.select(*group, F.inline(F.array(*[
+        F.struct(F.lit(p).alias("_p"), F.floor((F.col("_n") * p + 99) / 100).cast("long").alias("_k"),
+                 F.col("_q")[2 * i].alias("_lo"), F.col("_q")[2 * i + 1].alias("_hi"))
+        for i, p in enumerate(percents)])))
+    placed = _join_on_keys(rows, ranges, group, "inner").withColumn(
+        "_part", F.when(F.col(value) < F.col("_lo"), 0).when(F.col(value) <= F.col("_hi"), 1).otherwise(2))
+    counts = placed.groupBy(*group, "_p", "_part").agg(F.first("_k").alias("_k"), F.count(F.lit(1)).alias("_c"))
+    before = Window.partitionBy(*group, "_p").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    rest = F.col("_k") - F.coalesce(F.sum("_c").over(before), F.lit(0))
+    wanted = counts.withColumn("_rest", rest).filter((F.col("_rest") > 0) & (F.col("_rest") <= F.col("_c"))).drop("_k", "_c")
+    hist = _join_on_keys(placed, wanted, [*group, "_p", "_part"], "inner").groupBy(*group, "_p", "_rest", value).agg(
+        F.count(F.lit(1)).alias("_c"))
+    upto = Window.partitionBy(*group, "_p").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    hits = hist.withColumn("_cum", F.sum("_c").over(upto)).filter(F.col("_cum") >= F.col("_rest"))
+    return hits.groupBy(*group).agg(*[F.min(F.when(F.col("_p") == p, F.col(value))).alias(f"{prefix}{p}") for p in percents])
 
 
 def nearest_rank_from_counts(

@@ -63,10 +63,8 @@ def retain_newest(files: DataFrame) -> DataFrame:
 def ranked_logs(files: DataFrame) -> DataFrame:
     """training_*.log files ranked per dir, newest first (ties by path, descending)."""
     logs = files.filter(paths.name("path").rlike(paths.LOG_NAME))
-    return number_within(
-        logs, ["dir"], [F.desc("modificationTime"), F.desc("path")], name="rank",
-        slice_by=-F.unix_micros("modificationTime"),
-    ).withColumn("rank", F.col("rank").cast("int"))
+    ranked = number_within(logs, ["dir"], [F.desc("modificationTime"), F.desc("path")], name="rank")
+    return ranked.withColumn("rank", F.col("rank").cast("int"))
 
 
 def retain_newest_k(files: DataFrame, k: int = 3) -> DataFrame:

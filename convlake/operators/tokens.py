@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from convlake.functions.jsonlines import readable_conversations
 from convlake.functions.text import conversation_text, conversation_tokens, tokens
-from convlake.operators.ordering import first_k, nearest_rank_from_counts, number_by_chunks
+from convlake.operators.ordering import first_k, nearest_rank_from_counts, number_by_chunks, sum_before
 
 IGNORE_INDEX = -100  # label value a causal-LM loss skips
 
@@ -89,34 +89,29 @@ def batch_padding(
     )
 
 
-def label_mask(
-    corpus: DataFrame,
-    dataset: str,
-    version: int = 0,
-    batch_size: int = 2,
-    max_tokens: int = 2048,
-    multiple: int = 8,
-    vocab_size: int = 1 << 20,
-    pad_id: int = 0,
-) -> DataFrame:
-    """Per sample: hashed token ids padded to its batch's padded length, causal-LM labels and attention mask.
+def label_mask(corpus: DataFrame, batch_size: int = 2, max_tokens: int = 2048, multiple: int = 8,
+               vocab_size: int = 1 << 20, pad_id: int = 0) -> DataFrame:
+    """Causal-LM training samples of every readable line: token ids, labels and attention mask, padded by batch.
 
-    Token ids come from a hash of the token text (ids 1..vocab_size, 0 is padding), so no vocabulary has
-    to be built or broadcast. Labels copy the ids and put IGNORE_INDEX on padding positions.
+    A line with more than ``max_tokens`` tokens gives several samples (``chunk_no`` 0, 1, ...), so that no token is lost.
+    Samples are batched by line and chunk within their dataset version and split. Token ids are hashes of the token text
+    (ids 1..vocab_size), so no vocabulary has to be built. Labels copy the ids and put IGNORE_INDEX on padding.
     """
-    b = _batches(corpus, dataset, version, batch_size, max_tokens).withColumn(
-        "_ids",
-        F.slice(
-            F.transform(tokens(conversation_text(F.col("conv"))), lambda w: (F.pmod(F.xxhash64(w), F.lit(vocab_size)) + 1).cast("int")),
-            1, max_tokens,
-        ),
-    )
+    keys = ["dataset", "version", "split"]
+    chunks = F.greatest(F.ceil(F.col("n_tokens") / max_tokens), F.lit(1)).cast("int")
+    lines = sum_before(token_counts(corpus, "line_id", *keys).withColumn("_chunks", chunks), keys, "line_id", F.col("_chunks"), "_before")
+    ids = F.transform(tokens(conversation_text(F.col("conv"))), lambda w: (F.pmod(F.xxhash64(w), F.lit(vocab_size)) + 1).cast("int"))
+    # as the single element of an array, the ids are made once and not once for each chunk
+    cut = F.transform(F.array(ids), lambda all_ids: F.transform(
+        F.sequence(F.lit(0), F.col("_chunks") - 1), lambda i: F.slice(all_ids, i * max_tokens + 1, F.lit(max_tokens))))
+    samples = lines.select("line_id", *keys, "_before", F.posexplode(cut[0]).alias("chunk_no", "_ids")).withColumn(
+        "batch_no", F.floor((F.col("_before") + F.col("chunk_no")) / batch_size).cast("long"))
     # a batch holds at most batch_size rows, so this window partition is tiny and needs no join back
-    in_batch = Window.partitionBy("split", "batch_no")
-    j = b.withColumn("padded_len", (F.ceil(F.max("n").over(in_batch) / multiple) * multiple).cast("int"))
-    fill = F.greatest(F.col("padded_len") - F.size("_ids"), F.lit(0))
-    return j.select(
-        "line_id", "split", "batch_no", F.col("n").cast("int").alias("n_tokens"), "padded_len",
+    in_batch = Window.partitionBy(*keys, "batch_no")
+    padded = samples.withColumn("padded_len", (F.ceil(F.max(F.size("_ids")).over(in_batch) / multiple) * multiple).cast("int"))
+    fill = F.col("padded_len") - F.size("_ids")
+    return padded.select(
+        "line_id", "chunk_no", *keys, "batch_no", F.size("_ids").alias("n_tokens"), "padded_len",
         F.concat("_ids", F.array_repeat(F.lit(pad_id), fill)).alias("input_ids"),
         F.concat("_ids", F.array_repeat(F.lit(IGNORE_INDEX), fill)).alias("labels"),
         F.concat(F.array_repeat(F.lit(1), F.size("_ids")), F.array_repeat(F.lit(0), fill)).alias("attention_mask"),

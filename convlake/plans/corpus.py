@@ -84,9 +84,8 @@ def batch_padding(spark: SparkSession, base: str, dataset: str | None = None, ve
     return tokens.batch_padding(lines, dataset or first_value(lines, "dataset"), version)
 
 
-def label_mask(spark: SparkSession, base: str, dataset: str | None = None, version: int = 0) -> DataFrame:
-    lines = _lines(spark, base)
-    return tokens.label_mask(lines, dataset or first_value(lines, "dataset"), version)
+def label_mask(spark: SparkSession, base: str) -> DataFrame:
+    return tokens.label_mask(_lines(spark, base))
 
 
 def epoch_accounting(spark: SparkSession, base: str) -> DataFrame:

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from itertools import islice
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from convlake.session import fresh_dir, materialize
+
+LISTING_BATCH = 100_000
 CORPUS_LINE_COLUMNS = ["line_id", "path", "dataset", "split", "version", "line_no", "raw"]
 
 
@@ -12,17 +17,20 @@ def read_jsonl_lines(spark: SparkSession, paths: list[str] | str, dataset: str,
                      first_id: int = 0) -> DataFrame:
     """Raw JSON-lines files as ``corpus_lines`` rows, keeping each line's position within its file.
 
-    Each file is read whole (``wholetext``) and split on line breaks, so line numbers follow the file
-    order exactly; a plain text read gives no order guarantee. Empty trailing lines are dropped.
+    Spark reads large files in blocks, and the lines of a block in order. They are written out once with their place
+    in it, and the lines of earlier blocks shift them. So a file may be larger than the memory of any task.
     """
-    text = spark.read.text(paths, wholetext=True).select(F.col("_metadata.file_path").alias("path"), "value")
-    lines = text.select("path", F.size(F.split("value", "\n", -1)).alias("_n"),
-                        F.posexplode(F.split("value", "\n", -1)).alias("pos", "raw"))
-    lines = lines.filter(~((F.col("raw") == "") & (F.col("pos") == F.col("_n") - 1)))
+    text = materialize(spark.read.option("lineSep", "\n").text(paths).select(
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_at"), "value"))
+    blocks = text.groupBy("path", "_block").agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+    before = Window.partitionBy("path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = blocks.select("path", "_block", (F.coalesce(F.sum("_lines").over(before), F.lit(0)) - F.col("_first")).alias("_shift"))
+    lines = text.join(shifts, ["path", "_block"]).withColumn("pos", (F.col("_at") + F.col("_shift")).cast("int"))
     return lines.select(
         (F.lit(first_id) + F.xxhash64("path", "pos")).alias("line_id"), "path", F.lit(dataset).alias("dataset"),
         F.lit(split).alias("split"), F.lit(int(version)).alias("version"), (F.col("pos") + 1).cast("long").alias("line_no"),
-        F.regexp_replace("raw", "\r$", "").alias("raw"),
+        F.regexp_replace("value", "\r$", "").alias("raw"),
     )
 
 
@@ -58,15 +66,23 @@ def _hadoop_listing(spark: SparkSession, folder: str, glob: str) -> DataFrame:
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(folder)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    it = fs.listFiles(path, True)
-    rows = []
-    while it.hasNext():
-        st = it.next()
-        p = st.getPath().toString()
-        if fnmatch.fnmatchcase(p.rsplit("/", 1)[-1], glob):
-            rows.append((p, datetime.fromtimestamp(st.getModificationTime() / 1000, tz=timezone.utc), int(st.getLen())))
-    df = spark.createDataFrame(rows, "path string, modificationTime timestamp, length long")
-    return df.withColumn("dir", F.regexp_extract("path", r"^(.*)/[^/]*$", 1)).select("path", "dir", "modificationTime", "length")
+
+    def found():
+        it = fs.listFiles(path, True)
+        while it.hasNext():
+            st = it.next()
+            p = st.getPath().toString()
+            if fnmatch.fnmatchcase(p.rsplit("/", 1)[-1], glob):
+                yield p, datetime.fromtimestamp(st.getModificationTime() / 1000, tz=timezone.utc), int(st.getLen())
+
+    # written in batches, so that the driver never holds the whole listing
+    at, rows, schema = fresh_dir(spark, "listing"), found(), "path string, modificationTime timestamp, length long"
+    size = LISTING_BATCH
+    while size == LISTING_BATCH:
+        batch = list(islice(rows, LISTING_BATCH))
+        spark.createDataFrame(batch, schema).write.mode("append").parquet(at)
+        size = len(batch)
+    return spark.read.schema(schema).parquet(at).withColumn("dir", F.regexp_extract("path", r"^(.*)/[^/]*$", 1)).select("path", "dir", "modificationTime", "length")
 
 
 def read_summary_files(spark: SparkSession, folder: str, glob: str = "iter_*.json") -> DataFrame:

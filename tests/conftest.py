@@ -21,8 +21,6 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": work,
             "spark.ui.showConsoleProgress": "false",
-            # small slices so the skew-safe numbering cuts groups even on test-sized tables
-            "convlake.slice.rows": "40",
             # narrow chunks so the tail search spans several chunks per file
             "convlake.chunk.width": "7",
         },

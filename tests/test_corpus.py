@@ -5,6 +5,7 @@ from __future__ import annotations
 import brute
 from compare import assert_same, rows_of
 
+from convlake.operators import tokens
 from convlake.plans import corpus as cp
 from convlake.plans.common import first_value
 from convlake.sources.tables import read_table
@@ -88,6 +89,22 @@ def test_label_mask_pads_to_batch(spark, base):
         assert all(x == -100 for x in r.labels[kept:]) and r.labels[:kept] == r.input_ids[:kept]
 
 
+def test_label_mask_keeps_every_token(spark, base):
+    want = {r.line_id: r.n_tokens for r in cp.tokenize_truncate(spark, base).collect()}
+    rows = tokens.label_mask(read_table(spark, base, "corpus_lines"), batch_size=3, max_tokens=16).collect()
+    got, batches = {}, {}
+    for r in rows:
+        got[r.line_id] = got.get(r.line_id, 0) + r.n_tokens
+        batches.setdefault((r.dataset, r.version, r.split, r.batch_no), []).append(r)
+        assert r.n_tokens <= 16
+    assert got == want and max(r.chunk_no for r in rows) > 0
+    last = {}
+    for k in batches:
+        last[k[:3]] = max(last.get(k[:3], 0), k[3])
+    for k, batch in batches.items():
+        assert len({r.padded_len for r in batch}) == 1 and (len(batch) == 3 or k[3] == last[k[:3]])
+
+
 def test_approx_quantiles_within_rank_error(spark, base):
     exact = {}
     for r in brute.tokenize_truncate(rows_of(base, "corpus_lines")):

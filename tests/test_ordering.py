@@ -1,31 +1,48 @@
-"""Size-checked broadcast: a small side is broadcast, a side over the bound is joined by shuffling."""
+"""Positions, sums and percentiles within groups, compared with sorting in plain Python."""
 
 from __future__ import annotations
 
-from convlake.operators.joins import broadcast_if_small
+import pytest
 
 
-def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+def tied_rows():
+    """Made-up rows (group, value, id): nine tenths of a hot group share one value; a null group; a single row."""
+    rows = [("hot", 0.0 if i % 10 else float(i % 70), i) for i in range(4000)]
+    return rows + [(None, float(i % 5), i) for i in range(60)] + [("one", 3.5, 1)]
 
 
-def test_broadcast_only_below_bound(spark):
-    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")
-    saved = {k: spark.conf.get(k) for k in keys}
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
+def test_number_within_spreads_ties(spark):
+    from convlake.operators.ordering import number_within
+
+    rows = tied_rows()
+    df = spark.createDataFrame(rows, "g string, v double, id long").repartition(5)
+    want = []
+    for g in {r[0] for r in rows}:
+        want += [(g or "", r[2], i + 1) for i, r in enumerate(sorted((r for r in rows if r[0] == g), key=lambda r: r[1:]))]
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        big = spark.range(1000).withColumnRenamed("id", "k")
-        small = spark.range(10).withColumnRenamed("id", "k")
-        hinted = big.join(broadcast_if_small(small, max_rows=10), "k")
-        assert "BroadcastHashJoin" in _plan(hinted)
-        assert hinted.count() == 10
-        unhinted = big.join(broadcast_if_small(small, max_rows=9), "k")
-        assert "BroadcastHashJoin" not in _plan(unhinted)
-        assert unhinted.count() == 10
+        numbered = number_within(df, ["g"], ["v", "id"])
+        assert sorted((r.g or "", r.id, r.rn) for r in numbered.collect()) == sorted(want)
+        parts = df.repartitionByRange("g", "v", "id").where("g = 'hot' AND v = 0").selectExpr("spark_partition_id() AS p")
+        assert parts.distinct().count() > 3
     finally:
-        for k, v in saved.items():
-            spark.conf.set(k, v)
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", adaptive)
+    whole = number_within(df, [], ["v", "g", "id"], name="at").orderBy("at").collect()
+    assert [r.at for r in whole] == list(range(1, len(rows) + 1))
+    assert [(r.v, r.g or "", r.id) for r in whole] == sorted((v, g or "", i) for g, v, i in rows)
+
+
+@pytest.mark.parametrize("accuracy", [2, 10, 10_000])
+def test_nearest_rank_is_exact_for_any_sketch(spark, accuracy):
+    from convlake.operators.ordering import nearest_rank
+
+    rows = tied_rows() + [("spread", float(i * 37 % 1009), i) for i in range(1009)]
+    df = spark.createDataFrame(rows, "g string, v double, id long")
+    got = {r.g: (r.p1, r.p50, r.p90, r.p100) for r in nearest_rank(df, ["g"], "v", [1, 50, 90, 100], accuracy=accuracy).collect()}
+    for g in {r[0] for r in rows}:
+        values = sorted(r[1] for r in rows if r[0] == g)
+        assert got[g] == tuple(values[-(-p * len(values) // 100) - 1] for p in (1, 50, 90, 100))
 
 
 def test_last_k_matches_sorting(spark):

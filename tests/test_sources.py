@@ -25,6 +25,26 @@ def test_jsonl_lines_keep_order(spark):
     assert got == [(i + 1, x) for i, x in enumerate(lines)]
 
 
+def test_jsonl_lines_of_a_file_in_many_blocks(spark):
+    folder = tempfile.mkdtemp(prefix="jsonl-")
+    files = {"a.jsonl": ["", *(str(i) * (i % 40) for i in range(900)), ""], "b.jsonl": ["only"], "c.jsonl": []}
+    for name, lines in files.items():
+        with open(os.path.join(folder, name), "w", newline="") as f:
+            f.write("".join(x + "\r\n" for x in lines))
+    sizes = {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "0"}
+    saved = {k: spark.conf.get(k) for k in sizes}
+    for k, v in sizes.items():
+        spark.conf.set(k, v)
+    try:
+        rows = read_jsonl_lines(spark, folder, "made-up", "train", 0).collect()
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    got = sorted((os.path.basename(r.path), r.line_no, r.raw) for r in rows)
+    assert got == [(name, i + 1, x) for name, lines in files.items() for i, x in enumerate(lines)]
+    assert len({r.line_id for r in rows}) == len(rows)
+
+
 def test_list_files(spark):
     folder = tempfile.mkdtemp(prefix="listing-")
     os.makedirs(os.path.join(folder, "a", "checkpoint-5"))
