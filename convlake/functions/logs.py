@@ -14,7 +14,7 @@ EVAL_LOSS_PATTERN = r"'eval_loss':\s*'([0-9.]+)'"
 RECORD_KEY = r"'loss'\s*:"
 TOTAL_STEPS_PATTERN = r"Total steps = ([0-9]+)"
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-LOG_NAME_TS = r"training_([0-9]{8}_[0-9]{6})"
+LOG_NAME_TS = r"training_([0-9]{8}_[0-9]{6})[^/]*$"  # in the file's name, not in a folder's
 
 
 def _c(col: Column | str) -> Column:

@@ -213,15 +213,16 @@ def lr_schedule_check(log: DataFrame, peak_lr: float = 2e-4, warmup_ratio: float
     )
 
 
-def log_name_ts(log: DataFrame) -> DataFrame:
-    files = log.groupBy("log_path").agg(F.max("file_mtime").alias("file_mtime"))
+def file_starts(log: DataFrame, *keep: str) -> DataFrame:
+    """Each log file with its last change and the start (UTC) that its name gives, null if it gives none or no valid time."""
     text = F.regexp_extract("log_path", pat.LOG_NAME_TS, 1)
-    started = F.when(text != "", F.try_to_timestamp(text, F.lit("yyyyMMdd_HHmmss")))
-    return files.select(
-        "log_path",
-        started.alias("started"),
-        ((F.unix_micros("file_mtime") - F.unix_micros(started)) / 1000000).cast("long").alias("lag_seconds"),
-    )
+    started = F.when(text != "", F.try_to_timestamp(F.concat(text, F.lit("+0000")), F.lit("yyyyMMdd_HHmmssxx")))
+    return log.groupBy(*keep, "log_path").agg(F.max("file_mtime").alias("file_mtime")).withColumn("started", started)
+
+
+def log_name_ts(log: DataFrame) -> DataFrame:
+    lag = (F.unix_micros("file_mtime") - F.unix_micros("started")) / 1000000
+    return file_starts(log).select("log_path", "started", lag.cast("long").alias("lag_seconds"))
 
 
 def best_checkpoint(log: DataFrame) -> DataFrame:
@@ -284,7 +285,7 @@ QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY file_mtime DESC, log_pat
 
 LOG_NAME_TS_SQL = """
 WITH f AS (SELECT log_path, max(file_mtime) AS file_mtime FROM log_lines GROUP BY log_path),
-t AS (SELECT *, try_strptime(nullif(regexp_extract(log_path, 'training_([0-9]{8}_[0-9]{6})', 1), ''), '%Y%m%d_%H%M%S') AS s FROM f)
+t AS (SELECT *, try_strptime(nullif(regexp_extract(log_path, 'training_([0-9]{8}_[0-9]{6})[^/]*$', 1), ''), '%Y%m%d_%H%M%S') AS s FROM f)
 SELECT log_path, s AS started, CAST(trunc(epoch(file_mtime) - epoch(s)) AS BIGINT) AS lag_seconds FROM t
 """
 

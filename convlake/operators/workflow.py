@@ -1,54 +1,35 @@
-"""Workflow time budget: the planned minutes of each workflow phase against what each study recorded."""
+"""Workflow time budget: the planned minutes of each study's phases beside the training time that its logs show."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Planned workflow phases: (name, minimum minutes, maximum minutes, optional).
-PHASES = [
-    ("baseline_training", 20, 30, False),
-    ("baseline_evaluation", 5, 5, False),
-    ("iteration", 20, 30, True),
-    ("dead_head_analysis", 5, 10, False),
-    ("pruning", 5, 5, False),
-    ("post_pruning_eval", 5, 5, False),
-    ("recovery", 10, 10, True),
-]
+from convlake.operators.logs import file_starts
 
+# Planned minutes of a phase: least, most.
+ONCE = {"training": (20, 30), "evaluation": (5, 5), "head analysis": (5, 10), "pruning": (5, 5), "evaluation after pruning": (5, 5)}
+FURTHER_ITERATION = {"training": (20, 30), "evaluation": (5, 5)}
+RECOVERY = (10, 10)
 
-def phase_totals(phases=PHASES) -> dict[str, int]:
-    req = [p for p in phases if not p[3]]
-    opt = [p for p in phases if p[3]]
-    return {
-        "required_min": sum(p[1] for p in req), "required_max": sum(p[2] for p in req),
-        "optional_min": sum(p[1] for p in opt), "optional_max": sum(p[2] for p in opt),
-    }
 
+def phase_budget(log: DataFrame, requests: DataFrame) -> DataFrame:
+    """Per study of the log: its runs, how many of them were recovered, the planned minutes of required and optional
+    phases, and the minutes from the start in each log file's name to its last change.
 
-def phase_budget(history: DataFrame, log: DataFrame, requests: DataFrame, phases=PHASES) -> DataFrame:
-    """Per study: required and optional phase minutes, the plan for its iteration count and recovery runs,
-    and the training minutes its logs actually span.
-
-    planned = required + (iterations - 1) x iteration phase + recovery phase when any run was recovered.
+    Required phases count once; each further run and each recovery is optional. Files whose name gives no start add 0.
     """
-    t = phase_totals(phases)
-    it = next(p for p in phases if p[0] == "iteration")
-    rec = next(p for p in phases if p[0] == "recovery")
-    iters = history.groupBy("study_id").agg(F.count(F.lit(1)).alias("iterations"))
-    runs = log.select("run_id", "study_id").distinct()
-    recovered = requests.filter(F.col("stage") == "recovered").select("run_id").distinct().join(runs, "run_id").select(
-        "study_id").distinct().withColumn("recovered", F.lit(True))
-    spans = log.groupBy("study_id", "log_path").agg(
-        ((F.unix_micros(F.max("written_at")) - F.unix_micros(F.min("written_at"))) / 6e7).alias("m")
-    ).groupBy("study_id").agg(F.sum("m").alias("measured_training_min"))
-    j = iters.join(recovered, "study_id", "left").join(spans, "study_id", "left")
-    extra = F.greatest(F.col("iterations") - 1, F.lit(0))
-    has_rec = F.coalesce(F.col("recovered"), F.lit(False))
-    return j.select(
-        "study_id", "iterations",
-        *[F.lit(v).alias(k) for k, v in t.items()],
-        (F.lit(t["required_min"]) + extra * it[1] + F.when(has_rec, rec[1]).otherwise(0)).alias("planned_min"),
-        (F.lit(t["required_max"]) + extra * it[2] + F.when(has_rec, rec[2]).otherwise(0)).alias("planned_max"),
-        has_rec.alias("recovered"), "measured_training_min",
-    )
+    pairs = log.select("study_id", "run_id").distinct()
+    recovered = requests.filter(F.col("stage") == "recovered").select("run_id", F.lit(1).alias("_r")).distinct()
+    runs = pairs.join(recovered, "run_id", "left").groupBy("study_id").agg(F.count(F.lit(1)).alias("runs"), F.count("_r").alias("recoveries"))
+    minutes = file_starts(log, "study_id").groupBy("study_id").agg(
+        (F.coalesce(F.sum(F.unix_micros("file_mtime") - F.unix_micros("started")), F.lit(0)) / 6e7).alias("logged_minutes"))
+
+    def planned(side: int) -> tuple:
+        once, further = (sum(m[side] for m in phases.values()) for phases in (ONCE, FURTHER_ITERATION))
+        return F.lit(once).cast("long"), (F.col("runs") - 1) * further + F.col("recoveries") * RECOVERY[side]
+
+    (required_min, optional_min), (required_max, optional_max) = planned(0), planned(1)
+    return runs.join(minutes, "study_id").select(
+        "study_id", "runs", "recoveries", required_min.alias("required_min"), required_max.alias("required_max"),
+        optional_min.alias("optional_min"), optional_max.alias("optional_max"), "logged_minutes")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from convlake.operators import bench, corpus, evaluate, heads, runs, storage
+from convlake.operators import bench, corpus, evaluate, heads, runs, storage, workflow
 from convlake.plans.common import first_value
 from convlake.sources.tables import read_table
 
@@ -76,7 +76,8 @@ def next_action(spark: SparkSession, base: str) -> DataFrame:
     """Run ids are tied to (study, iteration) through the training logs they wrote."""
     keys = read_table(spark, base, "log_lines").select("run_id", "study_id", "iteration").distinct()
     hist = runs.history(read_table(spark, base, "iteration_files"))
-    return evaluate.next_action(hist, keys, read_table(spark, base, "head_couplings"), read_table(spark, base, "gen_requests"))
+    return evaluate.next_action(keys, hist, read_table(spark, base, "head_couplings"), prune_degradation(spark, base),
+                                read_table(spark, base, "bench_results"))
 
 
 def _files(spark, base):
@@ -132,10 +133,7 @@ def dead_heads_by_layer(spark: SparkSession, base: str) -> DataFrame:
 
 
 def phase_budget(spark: SparkSession, base: str) -> DataFrame:
-    from convlake.operators.workflow import phase_budget as budget
-
-    hist = runs.history(read_table(spark, base, "iteration_files"))
-    return budget(hist, read_table(spark, base, "log_lines"), read_table(spark, base, "gen_requests"))
+    return workflow.phase_budget(read_table(spark, base, "log_lines"), read_table(spark, base, "gen_requests"))
 
 
 def leak_free_loss(spark: SparkSession, base: str) -> DataFrame:

@@ -83,7 +83,7 @@ def log_name_ts(log):
     for r in log:
         p = r["log_path"]
         mt = max(out[p]["_m"], r["file_mtime"]) if p in out else r["file_mtime"]
-        m = re.search(r"training_(\d{8}_\d{6})", p)
+        m = re.search(r"training_(\d{8}_\d{6})[^/]*$", p)
         started = None
         if m:
             try:
