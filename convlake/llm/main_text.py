@@ -5,6 +5,10 @@ one. A path is made of tags and classes without their numbers, so that `div.post
 Spark adds up the votes of each host. The pages are then read again with the path that won on their host; pages that
 lack it keep their own best container.
 
+An article is often more than one container, so the best one is widened: to the outermost main or article around it, or
+else to the outermost container in the page's body. Text directly in the elements around that belongs to it as well, and so
+do sections and articles beside it, but not other divisions of the body. Outside articles, lists of links are menus.
+
 Left out everywhere: menus, headers, footers, sidebars, notices, adverts, forms, comments by readers, scripts and styles.
 A null or empty page, or one with nothing else on it, has an empty text. A null URL counts as a host without a name.
 """
@@ -35,6 +39,9 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 CONTAINERS = {"html", "body", "main", "article", "section", "div", "td", "center", "details", "figure"}
 BLOCKS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "ul", "ol", "dl", "dt", "dd", "pre", "blockquote", "table", "thead", "tbody", "tfoot",
           "tr", "th", "caption", "figcaption", "address", "hr", "summary", "head", "legend"}
+#: Elements that hold text of the article wherever they are; divisions and table cells are used for anything.
+PARTS = {"main", "article", "section", "figure", "details"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: Elements and class, id or role words of what surrounds an article.
 ASIDE = {"nav", "header", "footer", "aside", "form", "menu", "dialog", "button", "select", "fieldset"}
 ASIDE_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "sponsor", "sponsored", "promo", "banner", "nav", "navbar", "navigation", "menu",
@@ -44,7 +51,7 @@ ASIDE_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "sponsor", "sp
 #: An opening tag of the first kind ends an open element of the second.
 ENDS_PARAGRAPH = CONTAINERS | BLOCKS | ASIDE
 
-Block = tuple[str, str, int]  # path of the container, text, characters outside links
+Block = tuple[str, str, int, bool]  # path of the container, text, characters outside links, whether it is a heading
 
 
 def _is_aside(tag: str, attributes: str) -> bool:
@@ -80,7 +87,7 @@ def blocks(page: str) -> list[Block]:
         if buffer:
             text = " ".join(html.unescape("".join(buffer)).split())
             if text:
-                out.append((stack[-1][1] if stack else "", text, max(0, len(text) - linked)))
+                out.append((stack[-1][1] if stack else "", text, max(0, len(text) - linked), any(s[0] in HEADINGS for s in stack[-3:])))
             buffer.clear()
         linked = 0
 
@@ -130,18 +137,60 @@ def blocks(page: str) -> list[Block]:
 def best_path(found: list[Block]) -> str | None:
     """Path of the container with the most text outside links. A container also gets half of what its children have."""
     scores: dict[str, float] = defaultdict(float)
-    for path, _, own in found:
+    for path, _, own, _ in found:
         scores[path] += own
         scores[path.rpartition("/")[0]] += own / 2
     return max(scores, key=lambda p: (scores[p], p)) if scores else None
 
 
+def _within(own: str, path: str) -> bool:
+    return own == path or own.startswith(f"{path}/")
+
+
+def _tag(step: str) -> str:
+    return step.partition(".")[0]
+
+
+def widen(path: str) -> str:
+    """Path of the outermost main or article around a container, or else of the outermost container in the body."""
+    steps = path.split("/")
+    tags = [_tag(s) for s in steps]
+    end = next((i for t in ("main", "article") for i, x in enumerate(tags) if x == t), None)
+    if end is None:
+        end = next((i for i, x in enumerate(tags) if x not in ("", "html", "body")), len(steps) - 1)
+    return "/".join(steps[: end + 1])
+
+
+def article(found: list[Block], path: str) -> list[str]:
+    """The blocks of the article that has its text in the containers of this path."""
+    root = widen(path)
+    around = root.split("/")
+    plain: dict[str, int] = defaultdict(int)  # characters outside links less those in links, without headings
+    for own, text, free, heading in found:
+        plain[own] += 0 if heading else 2 * free - len(text)
+
+    def belongs(own: str, text: str, free: int, heading: bool) -> bool:
+        if _within(own, path):
+            return True
+        steps = own.split("/")
+        if not _within(own, root):
+            if _tag(around[-1]) == "main":
+                return False
+            shared = next((i for i, (a, b) in enumerate(zip(steps, around)) if a != b), len(steps))
+            if shared < len(steps) and _tag(steps[shared]) not in PARTS:
+                return False
+        if any(_tag(s) == "article" for s in steps):
+            return True
+        return heading or 2 * free >= len(text) if _within(path, own) else plain[own] >= 0
+
+    return [block[1] for block in found if belongs(*block)]
+
+
 def text_at(found: list[Block], path: str | None) -> str:
-    """Blocks in the containers of this path, or else in the page's best one, with an empty line between them."""
-    inside = [text for own, text, _ in found if path is not None and (own == path or own.startswith(f"{path}/"))]
-    if not inside and (path := best_path(found)) is not None:
-        inside = [text for own, text, _ in found if own == path or own.startswith(f"{path}/")]
-    return "\n\n".join(inside)
+    """The article in the containers of this path, or else in the page's best one, with an empty line between blocks."""
+    if path is None or not any(_within(block[0], path) for block in found):
+        path = best_path(found)
+    return "" if path is None else "\n\n".join(article(found, path))
 
 
 def _vote(pages: pa.Array) -> pa.Array:

@@ -56,3 +56,19 @@ def test_host_decides_where_the_text_is(pages):
     body = "<div class='story'><p>%s</p></div><div class='extra'><p>%s</p></div>"
     rows = [(i, "http://a.org/", body % ("story " * 9, "more")) for i in range(3)] + [(9, "http://a.org/", body % ("brief story", "extra " * 9))]
     assert {r.page_id: r.text for r in main_text.extract(pages(rows)).collect()}[9] == "brief story"
+
+
+LONG = "long text " * 30
+
+
+@pytest.mark.parametrize("page, text", [
+    ("<article><h1>Title</h1><p>Lead</p><div class='body'>{}</div></article>", ["Title", "Lead", LONG]),
+    ("<html><body><article><section class='a'>One</section><section class='b'>{}</section><section class='c'>Three</section></article>", ["One", LONG, "Three"]),
+    ("<body><main><h1>Title</h1><article>{}</article></main><p>Site", ["Title", LONG]),
+    ("<body><h1><a href='/1'>Title</a></h1><div class='body'>{}</div><div class='extra'>Extra</div>", ["Title", LONG]),
+    ("<body><section class='a'>One</section><section class='b'>{}</section>", ["One", LONG]),
+    ("<div class='page'><ul><li><a href='/'>Home</a></ul><p>Lead<div class='links'><h3>More</h3><a href='/2'>Another page</a></div><div class='body'>{}</div></div>", ["Lead", LONG]),
+])
+def test_whole_article_around_its_largest_container(page, text):
+    found = main_text.blocks(page.format(LONG))
+    assert main_text.text_at(found, main_text.best_path(found)) == "\n\n".join(t.strip() for t in text)
