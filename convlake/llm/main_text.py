@@ -2,8 +2,9 @@
 
 Each page's containers are scored by the text that lies directly in them, and the page votes for the path of its best
 one. A path is made of tags and classes without their numbers, so that `div.post-17` and `div.post-18` count together.
-Spark adds up the votes of each host. The pages are then read again with the path that won on their host; pages that
-lack it keep their own best container.
+A host may have several kinds of pages, so a page goes by the votes of those pages of its host that also have text in its
+own best container. Spark adds these up. Pages that lack the path that won keep their own best container; those with hardly
+any text there keep both.
 
 An article is often more than one container, so the best one is widened: to the outermost main or article around it, or
 else to the outermost container in the page's body. Text directly in the elements around that belongs to it as well, and so
@@ -51,6 +52,9 @@ ASIDE_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "sponsor", "sp
 #: An opening tag of the first kind ends an open element of the second.
 ENDS_PARAGRAPH = CONTAINERS | BLOCKS | ASIDE
 
+#: The host's choice stands alone if it has at least one part in so many of the text that the page's own choice has.
+FAIR_SHARE = 10
+
 Block = tuple[str, str, int, bool]  # path of the container, text, characters outside links, whether it is a heading
 
 
@@ -161,8 +165,8 @@ def widen(path: str) -> str:
     return "/".join(steps[: end + 1])
 
 
-def article(found: list[Block], path: str) -> list[str]:
-    """The blocks of the article that has its text in the containers of this path."""
+def article(found: list[Block], path: str) -> list[bool]:
+    """Which blocks are of the article that has its text in the containers of this path."""
     root = widen(path)
     around = root.split("/")
     plain: dict[str, int] = defaultdict(int)  # characters outside links less those in links, without headings
@@ -183,29 +187,51 @@ def article(found: list[Block], path: str) -> list[str]:
             return True
         return heading or 2 * free >= len(text) if _within(path, own) else plain[own] >= 0
 
-    return [block[1] for block in found if belongs(*block)]
+    return [belongs(*block) for block in found]
 
 
 def text_at(found: list[Block], path: str | None) -> str:
-    """The article in the containers of this path, or else in the page's best one, with an empty line between blocks."""
-    if path is None or not any(_within(block[0], path) for block in found):
-        path = best_path(found)
-    return "" if path is None else "\n\n".join(article(found, path))
+    """The article in the containers of this path, with an empty line between blocks. The one in the page's best container
+    takes its place if the page lacks the path, and is added if there is hardly any text."""
+    best = best_path(found)
+    if best is None:
+        return ""
+    chosen = article(found, best)
+    if path not in (None, best) and any(_within(block[0], path) for block in found):
+        voted = article(found, path)
+        size, own = (sum(block[2] for block, inside in zip(found, which) if inside) for which in (voted, chosen))
+        chosen = voted if FAIR_SHARE * size >= own else [a or b for a, b in zip(voted, chosen)]
+    return "\n\n".join(block[1] for block, inside in zip(found, chosen) if inside)
 
 
 def _vote(pages: pa.Array) -> pa.Array:
-    return pa.array([best_path(blocks(p)) if p else None for p in pages.to_pylist()], pa.string())
+    out = []
+    for page in pages.to_pylist():
+        found = blocks(page) if page else []
+        best = best_path(found)
+        out.append({"path": best, "containers": sorted({best, *(block[0] for block in found)}) if found else []})
+    return pa.array(out, pa.struct([("path", pa.string()), ("containers", pa.list_(pa.string()))]))
+
+
+def _read(pages: pa.Array) -> pa.Array:
+    found = [blocks(p) if p else [] for p in pages.to_pylist()]
+    return pa.StructArray.from_arrays([pa.array([best_path(f) for f in found], pa.string()), pa.array([text_at(f, None) for f in found], pa.string())], ["path", "text"])
 
 
-def _extract(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+def _read_at(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     for pages, paths in batches:
-        yield pa.array([text_at(blocks(p), path) if p else "" for p, path in zip(pages.to_pylist(), paths.to_pylist())], pa.string())
+        yield pa.array([text_at(blocks(p), path) if p else None for p, path in zip(pages.to_pylist(), paths.to_pylist())], pa.string())
 
 
 def host_paths(df: DataFrame, page: str = "html", host: Column | None = None) -> DataFrame:
-    """The path with the most votes on each host (the first by name of equal ones): columns host and path."""
-    votes = df.select((url_host(F.col("url")) if host is None else host).alias("host"), F.arrow_udf(_vote, "string")(F.col(page)).alias("path")).where("path is not null")
-    return votes.groupBy("host", "path").agg(F.count("*").alias("n")).groupBy("host").agg(F.min_by("path", F.struct(-F.col("n"), "path")).alias("path"))
+    """Where a host's pages overrule the best container of some: columns host, own (the path of that container) and path.
+
+    The path has the most votes among the host's pages with text in that container (the first by name of equal ones).
+    """
+    votes = df.select((url_host(F.col("url")) if host is None else host).alias("host"), F.arrow_udf(_vote, "struct<path: string, containers: array<string>>")(F.col(page)).alias("vote"))
+    counts = votes.select("host", F.explode("vote.containers").alias("own"), "vote.path").groupBy("host", "own", "path").agg(F.count("*").alias("n"))
+    won = counts.groupBy("host", "own").agg(F.min_by("path", F.struct(-F.col("n"), "path")).alias("path"), F.bool_or(F.col("own") == F.col("path")).alias("wanted"))
+    return won.where("wanted and own != path").drop("wanted")
 
 
 def extract(df: DataFrame, page: str = "html", url: str = "url", text: str = "text") -> DataFrame:
@@ -215,9 +241,11 @@ def extract(df: DataFrame, page: str = "html", url: str = "url", text: str = "te
     tasks only if they are small.
     """
     at = fresh_dir(df.sparkSession, "host-paths")
-    host_paths(df, page, url_host(F.col(url))).select(F.col("host").alias("host_of_path"), F.col("path").alias("host_path")).write.mode("overwrite").parquet(at)
+    host_paths(df, page, url_host(F.col(url))).select(F.col("host").alias("host_of_path"), "own", F.col("path").alias("host_path")).write.mode("overwrite").parquet(at)
     paths = df.sparkSession.read.parquet(at)
-    rows = df.select(F.struct(*[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(df.columns)]).alias("row"), url_host(F.col(url)).alias("host_of_page"))
-    joined = rows.join(paths, F.col("host_of_page") == F.col("host_of_path"), "left")
-    whole = joined.withColumn("found", F.arrow_udf(_extract, "string")(F.col(f"row.c{df.columns.index(page)}"), F.col("host_path")))
-    return whole.select(*[F.col(f"row.c{i}").alias(c) for i, c in enumerate(df.columns) if c != text], F.col("found").alias(text))
+    rows = df.select(F.struct(*[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(df.columns)]).alias("row"), url_host(F.col(url)).alias("host_of_page"),
+                     F.arrow_udf(_read, "struct<path: string, text: string>")(F.col(page)).alias("found"))
+    joined = rows.join(paths, (F.col("host_of_page") == F.col("host_of_path")) & (F.col("found.path") == F.col("own")), "left")
+    overruled = F.when(F.col("host_path").isNotNull(), F.col(f"row.c{df.columns.index(page)}"))
+    whole = joined.withColumn("text_at_path", F.arrow_udf(_read_at, "string")(overruled, F.col("host_path")))
+    return whole.select(*[F.col(f"row.c{i}").alias(c) for i, c in enumerate(df.columns) if c != text], F.coalesce("text_at_path", "found.text").alias(text))

@@ -72,3 +72,12 @@ LONG = "long text " * 30
 def test_whole_article_around_its_largest_container(page, text):
     found = main_text.blocks(page.format(LONG))
     assert main_text.text_at(found, main_text.best_path(found)) == "\n\n".join(t.strip() for t in text)
+
+
+def test_rarer_kinds_of_pages_keep_their_article(pages):
+    usual = "<html><body><div class='story'><p>%s</p></div><div class='extra'><p>%s</p></div></body></html>"
+    other = "<html><body><div class='story'><p>Line</p></div><div class='review'><p>%s</p></div></body></html>"
+    rows = [(i, "http://a.org/", usual % (LONG, "more")) for i in range(5)]
+    rows += [(8, "http://a.org/", other % LONG), (9, "http://a.org/", usual % ("Line", LONG))]
+    found = {r.page_id: r.text for r in main_text.extract(pages(rows)).collect()}
+    assert found == {**dict.fromkeys(range(5), LONG.strip()), 8: LONG.strip(), 9: f"Line\n\n{LONG.strip()}"}
