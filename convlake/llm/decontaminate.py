@@ -5,7 +5,8 @@ between words not yet used is found and marked, again and again, until no match
 part of the test item is its coverage. As matches may come in any order, passages whose parts were moved around are
 found as well.
 
-Words are compared in lower case and without ASCII signs. An item with fewer than `least` words is too short to be
+Words are compared in lower case and without ASCII signs. In scripts that put no spaces between words, such as Chinese,
+Japanese and Thai, each character counts as a word, and their own signs are left out as well. An item with fewer than `least` words is too short to be
 recognised and is never found. Null or empty texts have no leaks. An item that occurs twice is reported twice.
 """
 
@@ -28,8 +29,16 @@ LEAST_WORDS, LEAST_COVERAGE = 5, 0.6
 PART_BYTES = 32 << 20
 
 
+#: Characters of scripts without spaces between words, and signs used with them.
+UNSPACED = r"\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}"
+SIGNS = r"\x{3000}-\x{3003}\x{3008}-\x{3020}\x{30FB}\x{FF01}-\x{FF0F}\x{FF1A}-\x{FF20}\x{FF5F}-\x{FF65}"
+
+
 def _names(texts: pa.Array):
-    return words(pc.utf8_lower(texts), lower=True, plain=True)
+    texts = pc.utf8_lower(texts)
+    if pc.any(pc.match_substring_regex(texts, f"[{UNSPACED}{SIGNS}]")).as_py():
+        texts = pc.replace_substring_regex(pc.replace_substring_regex(texts, f"[{SIGNS}]+", " "), f"([{UNSPACED}])", r" \1 ")
+    return words(texts, lower=True, plain=True)
 
 
 @dataclass

@@ -181,6 +181,12 @@ def test_leaks_in_any_order(table, odd_rows, spark):
     assert decontaminate.find_leaks(table(rows), items.limit(0)).count() == 0
 
 
+def test_leaks_in_scripts_without_spaces(table, spark):
+    items = spark.createDataFrame([(1, "小明有七个苹果，他吃了两个。还剩几个？"), (2, "りんごはいくつ残っていますか"), (3, "เหลือแอปเปิลกี่ผล")], "item_id int, text string")
+    rows = [(1, "题目:小明有七个苹果,他吃了两个,还剩几个?答案是五"), (2, "問題。りんごはいくつ残っていますか。"), (3, "ถามว่าเหลือแอปเปิลกี่ผลครับ"), (4, "小红没有苹果"), (5, None)]
+    assert sorted((r.doc_id, r.item_id) for r in decontaminate.find_leaks(table(rows), items).collect()) == [(1, 1), (2, 2), (3, 3)]
+
+
 def test_reference_sql(spark, table, odd_rows):
     duckdb = pytest.importorskip("duckdb")
     rows = [*((i, t) for i, t in odd_rows if i is not None and len(t or "") < 1000 and not (i == 5)), *enumerate(random_texts(6), 100)]
