@@ -33,7 +33,8 @@ WORDS = {
     "report": "said says wrote called claimed sagte schrieb nannte dit écrit dijo escribió llamó",
 }
 KIND = {word: kind for kind, row in WORDS.items() for word in row.split()}
-CLAUSE_END = re.compile(r"[.;:!?\n]")
+CLAUSE_ENDS = ".;:!?\n"
+CLAUSE_END = re.compile(f"[{CLAUSE_ENDS}]")
 #: Lengths of the word beginnings that can become insults, in characters. Shorter words count as a whole.
 STEMS = range(3, 8)
 
@@ -99,7 +100,7 @@ class ToxicityModel:
             for hit in find.finditer(text):
                 if hit.start() < end:
                     continue  # this clause has been read
-                begin = max((m.end() for m in CLAUSE_END.finditer(text, max(end, hit.start() - 400), hit.start())), default=max(end, hit.start() - 400))
+                begin = max(end, *(text.rfind(mark, end, hit.start()) + 1 for mark in CLAUSE_ENDS))
                 stop = CLAUSE_END.search(text, hit.end())
                 end = stop.start() if stop else len(text)
                 for match in clause_matches([self.kind(w) for w in re.findall(r"\w+", text[begin:end])]):

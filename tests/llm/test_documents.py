@@ -122,6 +122,12 @@ def test_clause_grammar():
     assert toxicity.clause_matches(["target", "negation"]) == []
 
 
+def test_clauses_are_read_from_their_beginning():
+    model = toxicity.ToxicityModel(frozenset({"grump"}), np.zeros(len(toxicity.MATCHES) + 1))
+    found = model.features(["you " + "word " * 200 + "grumpelwick", "you. " + "word " * 200 + "grumpelwick"])
+    assert [toxicity.MATCHES[i] for i in found[:, :-1].argmax(axis=1)] == ["insult at target", "insult"]
+
+
 @pytest.mark.parametrize("cell", [near_dedup.CELL, 60])
 def test_near_duplicates(table, odd_rows, monkeypatch, cell):
     monkeypatch.setattr(near_dedup, "CELL", cell)
