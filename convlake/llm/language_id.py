@@ -29,6 +29,8 @@ _FOLD[65:91] = np.arange(97, 123)
 _FOLD[128:] = np.arange(128, 256)
 GRAM_BYTES = 4
 PROBES = 3
+#: A text is in known languages if they have this share of its n-grams.
+KNOWN_SHARE = 0.5
 #: N-grams take over a hundred bytes of memory for each byte of text, so that texts are read in small pieces.
 PIECE = 1 << 18
 
@@ -64,6 +66,15 @@ class LanguageFilters:
     table: np.ndarray
     false_rate: np.ndarray
 
+    def known(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """For each text the share of its n-grams that any language has, corrected likewise, and the number of all."""
+        grams, owner = gram_names(texts)
+        found = np.bitwise_and.reduce(self.table[_positions(grams, len(self.table))], axis=0).any(axis=1)
+        total = np.bincount(owner, minlength=len(texts))
+        false_rate = 1 - np.prod(1 - self.false_rate)
+        hits = np.maximum(np.bincount(owner, found, minlength=len(texts)) - total * false_rate, 0) / (1 - false_rate + 1e-9)
+        return hits / np.maximum(total, 1), total
+
     def shares(self, texts: pa.Array) -> np.ndarray:
         """A row per text, a column per language: corrected count of the language's n-grams over all n-grams."""
         grams, owner = gram_names(texts)
@@ -149,3 +160,27 @@ def predict(text: Column, model: LanguageFilters) -> Column:
         return tidy(answer(batches))
 
     return run(text)
+
+
+def is_known(text: Column, model: LanguageFilters) -> Column:
+    """Whether each text is in the model's languages, at least for a good part.
+
+    They must have half of its n-grams, less two standard errors of that share: short texts say little about it, and
+    neighbouring n-grams overlap. Texts without a known n-gram or without letters are not in them.
+    """
+
+    def answer(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            out = np.zeros(len(batch), bool)
+            for first, part in pieces(batch, PIECE) if model.languages else ():
+                share, n = model.known(part)
+                letters = pc.fill_null(pc.match_substring_regex(part, r"\p{L}"), False).to_numpy(zero_copy_only=False)
+                error = np.sqrt(KNOWN_SHARE * (1 - KNOWN_SHARE) * GRAM_BYTES / np.maximum(n, 1))
+                out[first : first + len(part)] = letters & (share > 0) & (share >= KNOWN_SHARE - 2 * error)
+            yield pa.array(out)
+
+    @F.arrow_udf("boolean")
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return tidy(answer(batches))
+
+    return run(text)

@@ -15,13 +15,12 @@ from convlake.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents with any text in the languages that the corpus names; mixed and short ones stay. If it names none, those
-    with any letters."""
+    """Documents in the languages that the corpus names, at least for a good part; short ones need less. If it names none,
+    those with any letters."""
     model = language_id.train(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language_id.predict(F.col("text"), model)
-    return docs.where((found["lang"] != language_id.UNKNOWN) & (found["score"] > 0))
+    return docs.where(language_id.is_known(F.col("text"), model))
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
