@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from convlake.llm import (bpe, decontaminate, exact_dedup, language_id, language_model, main_text, near_dedup, repeats, toxicity,
-                          url_rules)
+from convlake.llm import (bpe, decontaminate, exact_dedup, language_id, language_model, main_text, near_dedup, repeats, token_alignment,
+                          toxicity, url_rules, word_bpe)
 from convlake.sources.tables import read_table
 
 
@@ -78,3 +78,18 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold most of a benchmark item, with the item."""
     return decontaminate.find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def token_alignments(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies cover each document together, with a digest of the groups."""
+    found = token_alignment.align(read_table(spark, folder, "documents"), token_alignment.read_vocabularies())
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))
+
+
+def word_token_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of tokens of each document by a vocabulary of lower-case words, with digests of ids and decoded tokens."""
+    vocabulary = word_bpe.read_vocabulary()
+    coded = word_bpe.encode_texts(read_table(spark, folder, "documents").select("doc_id", "text"), vocabulary)
+    return coded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                        F.sha2(word_bpe.decode(F.col("ids"), vocabulary).cast("binary"), 256).alias("decoded_sha256"))
