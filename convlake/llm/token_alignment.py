@@ -8,9 +8,9 @@ Ends are matched by galloping intersection: each end of the shorter list is look
 from where its run of neighbours begins, and then by halving the last step. Equal ends give the groups, and the ranks of
 neighbouring ends in the other list give the tokens that overlap.
 
-Neither tokenizer joins letters across a single space, so each distinct word of a block of texts is aligned once. How many
-texts hold a pair of linked tokens is counted over the whole corpus by Spark: blocks send their distinct pairs, not their
-links, and get the counts of these back.
+Neither tokenizer joins letters across a single space, so each distinct word of a block of texts is encoded and aligned once. A
+block then consists of its texts as word numbers, its words as group numbers, and its distinct groups. How many texts hold a pair of linked tokens
+is counted over the whole corpus by Spark: blocks send their distinct pairs, not their links, and get the counts of these back.
 
 A null or empty text has no tokens, nor has one that a tokenizer does not spell exactly (as with U+2581, which stands for a
 space in one of the vocabularies). Repeated rows count as texts of their own. An empty table gives an empty result.
@@ -20,22 +20,24 @@ from __future__ import annotations
 
 import base64
 import os
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property, lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from convlake.llm.blocks import deal
 from convlake.llm.bpe import PRETOKEN
 from convlake.llm.word_bpe import ragged
-from convlake.llm.words import utf8
+from convlake.llm.words import pieces, tidy, utf8
 
 BYTE_FILES, PIECE_FILE = ("byte_bpe_50k.json", "byte_bpe_50k.tiktoken"), "piece_bpe_32k.model"
 NOTHING = pa.scalar("", pa.large_string())
@@ -43,6 +45,8 @@ NOTHING = pa.scalar("", pa.large_string())
 RUN = 16
 #: Words beyond this length go to the slower of two equal byte-level tokenizers, whose matcher needs no stack.
 LONG_WORD = 1 << 12
+#: Text per block; distinct words encoded, and words of texts counted, at a time.
+BLOCK_BYTES, WORDS, COUNTED = 1 << 23, 1 << 14, 1 << 17
 #: A space between two visible ASCII characters begins a token in both vocabularies.
 _VISIBLE = (np.arange(256) > 32) & (np.arange(256) < 127)
 
@@ -81,8 +85,7 @@ class Tokenizers:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabularies[1].splitlines())}
         self.short = tiktoken.Encoding("byte-bpe", pat_str=PRETOKEN, mergeable_ranks=table, special_tokens={})
-        self.long = Tokenizer.from_buffer(vocabularies[0])
-        self.long.encode_special_tokens = True
+        self.vocabulary = vocabularies[0]
         self.pieces = sentencepiece.SentencePieceProcessor(model_proto=vocabularies[2])
         spelled = [b""] * (max(table.values()) + 1)
         for token, rank in table.items():
@@ -91,14 +94,23 @@ class Tokenizers:
         self.b = Spelling.of([bytes([int(p[3:5], 16)]) if self.pieces.is_byte(i) else p.replace("▁", " ").encode()
                               for i in range(len(self.pieces)) for p in [self.pieces.id_to_piece(i)]])
 
-    def encode_a(self, text: str) -> list[int]:
-        return self.short.encode_ordinary(text) if len(text) < LONG_WORD else self.long.encode(text, add_special_tokens=False).ids
+    @cached_property
+    def long(self) -> Tokenizer:
+        found = Tokenizer.from_buffer(self.vocabulary)
+        found.encode_special_tokens = True
+        return found
 
-    def encode_b(self, texts: list[str]) -> list[list[int]]:
-        return self.pieces.encode(texts, num_threads=1)
+    def encode_a(self, words: list[str]) -> list[list[int]]:
+        return [self.short.encode_ordinary(w) if len(w) < LONG_WORD else self.long.encode(w, add_special_tokens=False).ids for w in words]
 
+    def encode_b(self, words: list[str]) -> list[list[int]]:
+        """This tokenizer adds the space before each text itself."""
+        return self.pieces.encode([w[1:] for w in words], num_threads=1)
 
-_tokenizers = lru_cache(maxsize=1)(Tokenizers)
+
+@lru_cache(maxsize=1)
+def _tokenizers(vocabularies: tuple[bytes, bytes, bytes]) -> Tokenizers:
+    return Tokenizers(vocabularies)
 
 
 def gallop(wanted: np.ndarray, found: np.ndarray) -> np.ndarray:
@@ -132,106 +144,165 @@ def overlaps(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.n
     return np.flatnonzero(same), at[same], np.repeat(np.arange(len(a)), count), ragged(first, count)
 
 
-class Block:
-    """The aligned words of a block of texts."""
-
-    def __init__(self, texts: pa.ChunkedArray, vocabularies: tuple[bytes, bytes, bytes]):
-        tok = _tokenizers(vocabularies)
-        spaced = pc.binary_join_element_wise(NOTHING, pc.fill_null(texts.cast(pa.large_string()), NOTHING), pa.scalar(" ", pa.large_string()))
-        data, at = utf8(spaced)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-2] = (data[1:-1] == 32) & _VISIBLE[data[:-2]] & _VISIBLE[data[2:]]
-        is_cut[at] = True
-        cuts = np.flatnonzero(is_cut)
-        coded = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(np.ascontiguousarray(data))).dictionary_encode()
-        #: the words of text i are word[first[i]:first[i + 1]], numbers of distinct words
-        self.word, self.first = coded.indices.to_numpy().astype(np.int64), np.searchsorted(cuts, at)
-        words = coded.dictionary
-        strings = words.to_pylist()
-        a, b = [tok.encode_a(w) for w in strings], tok.encode_b([w[1:] for w in strings])
-        self.spelled = np.ones(len(words), bool)
-        source, where = utf8(words)
-        for ids, spelling in ((a, tok.a), (b, tok.b)):
-            flat, size = self._flat(ids)
-            owner = np.repeat(np.arange(len(ids)), size)
-            length = np.bincount(owner, spelling.size[flat], len(ids)).astype(np.int64)
-            self.spelled &= length == np.diff(where)
-            fits = self.spelled[owner]
-            taken = np.flatnonzero(self.spelled)
-            wrong = spelling.spell(flat[fits]) != source[ragged(where[:-1][taken], length[taken])]
-            self.spelled[np.repeat(taken, length[taken])[wrong]] = False
-        self.a, self.n_a = self._flat([ids if ok else [] for ids, ok in zip(a, self.spelled)])
-        self.b, self.n_b = self._flat([ids if ok else [] for ids, ok in zip(b, self.spelled)])
-        self.end_a, self.end_b, x, y = overlaps(np.cumsum(tok.a.size[self.a]), np.cumsum(tok.b.size[self.b]))
-        owner = np.repeat(np.arange(len(words)), self.n_a)
-        self.n_groups = np.bincount(owner[self.end_a], minlength=len(words))
-        self.n_links = np.bincount(owner[x], minlength=len(words))
-        order = np.argsort(owner[x], kind="stable")
-        self.pairs, self.pair = np.unique((self.a[x] << 32 | self.b[y])[order], return_inverse=True)
-        #: a text counts only if all of its words are spelled exactly
-        self.whole = np.ones(len(self.first) - 1, bool)
-        self.whole[np.repeat(np.arange(len(self.whole)), np.diff(self.first))[~self.spelled[self.word]]] = False
-
-    @staticmethod
-    def _flat(ids: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
-        size = np.fromiter(map(len, ids), np.int64, len(ids))
-        return np.fromiter((i for x in ids for i in x), np.int64, int(size.sum())), size
-
-    def sums(self, of_word: np.ndarray) -> np.ndarray:
-        """Sums over the words of each text."""
-        total = np.r_[0, np.cumsum(of_word[self.word])]
-        return np.where(self.whole, np.diff(total[self.first]), 0)
-
-    def texts_with_pair(self) -> np.ndarray:
-        """For each distinct pair, how many texts of the block hold it."""
-        text = np.repeat(np.arange(len(self.whole)), np.diff(self.first))
-        held = np.unique((text * len(self.n_links) + self.word)[self.whole[text]])
-        text, word = np.divmod(held, max(1, len(self.n_links)))
-        link = ragged((np.cumsum(self.n_links) - self.n_links)[word], self.n_links[word])
-        every = np.unique(np.repeat(text, self.n_links[word]) * max(1, len(self.pairs)) + self.pair[link])
-        return np.bincount(every % max(1, len(self.pairs)), minlength=len(self.pairs))
-
-    def groups(self) -> pa.Array:
-        """The groups of each text, as in ``a1,a2|b1;a3|b2,b3``; empty without tokens."""
-        a, b = list(map(str, self.a.tolist())), list(map(str, self.b.tolist()))
-        cut_a, cut_b = [0, *(self.end_a + 1).tolist()], [0, *(self.end_b + 1).tolist()]
-        every = [f"{','.join(a[i:j])}|{','.join(b[k:m])}" for i, j, k, m in zip(cut_a, cut_a[1:], cut_b, cut_b[1:])]
-        last = np.cumsum(self.n_groups).tolist()
-        of_word = pa.array([";".join(every[i:j]) for i, j in zip([0, *last], last)], pa.large_string())
-        words = pa.LargeListArray.from_arrays(pa.array(self.first.astype(np.int64)), of_word.take(pa.array(self.word)))
-        return pc.if_else(pa.array(self.whole), pc.binary_join(words, pa.scalar(";", pa.large_string())), NOTHING).cast(pa.string())
+@dataclass
+class Lists:
+    """Lists of numbers, one after the other."""
+
+    values: np.ndarray
+    size: np.ndarray
+
+    def __post_init__(self):
+        self.first = np.cumsum(self.size) - self.size
+
+    def of(self, which: np.ndarray) -> np.ndarray:
+        return self.values[ragged(self.first[which], self.size[which])]
+
+    def sums(self, of_value: np.ndarray) -> np.ndarray:
+        return np.diff(np.r_[0, np.cumsum(of_value[self.values])][np.r_[self.first, len(self.values)]])
+
+    def arrow(self) -> pa.Array:
+        return pa.ListArray.from_arrays(pa.array(np.r_[self.first, len(self.values)].astype(np.int32)), pa.array(self.values.astype(np.uint32)))
+
+    @classmethod
+    def from_arrow(cls, lists: pa.ChunkedArray) -> Lists:
+        lists = lists.combine_chunks()
+        return cls(lists.values.to_numpy().astype(np.int64), np.diff(lists.offsets.to_numpy()))
+
+
+def encode_words(words: pa.Array, encode: Callable[[list[str]], list[list[int]]]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all words, one after the other, and how many each has."""
+    flat, size = [np.zeros(0, np.int64)], np.zeros(len(words), np.int64)
+    for at in range(0, len(words), WORDS):
+        ids = encode(words.slice(at, WORDS).to_pylist())
+        size[at : at + WORDS] = list(map(len, ids))
+        flat.append(np.fromiter(chain.from_iterable(ids), np.int64, int(size[at : at + WORDS].sum())))
+    return np.concatenate(flat), size
+
+
+def spelled_by(ids: np.ndarray, size: np.ndarray, spelling: Spelling, words: pa.Array) -> np.ndarray:
+    """Whether the bytes of each word's tokens are those of the word."""
+    source, at = utf8(words)
+    owner = np.repeat(np.arange(len(words)), size)
+    right = np.bincount(owner, spelling.size[ids], len(words)).astype(np.int64) == np.diff(at)
+    length = np.where(right, np.diff(at), 0)
+    wrong = spelling.spell(ids[right[owner]]) != source[ragged(at[:-1], length)]
+    right[np.repeat(np.arange(len(words)), length)[wrong]] = False
+    return right
+
+
+def words_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """The words of texts with a space before each: word numbers, where each text begins in them, and the distinct words."""
+    data, at = utf8(pc.binary_join_element_wise(NOTHING, pc.fill_null(texts.cast(pa.large_string()), NOTHING), pa.scalar(" ", pa.large_string())))
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-2] = (data[1:-1] == 32) & _VISIBLE[data[:-2]] & _VISIBLE[data[2:]]
+    is_cut[at] = True
+    cuts = np.flatnonzero(is_cut)
+    coded = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(np.ascontiguousarray(data))).dictionary_encode()
+    return coded.indices.to_numpy().astype(np.int64), np.searchsorted(cuts, at), coded.dictionary
+
+
+def group_names(a: np.ndarray, b: np.ndarray, cut_a: np.ndarray, cut_b: np.ndarray) -> pa.Array:
+    """Each group as its ids, ``a1,a2|b1``. Some are written at a time, as Python's strings take more memory than Arrow's."""
+    found = [pa.array([], pa.string())]
+    for at in range(0, len(cut_a) - 1, WORDS):
+        i, k = cut_a[at : at + WORDS + 1].tolist(), cut_b[at : at + WORDS + 1].tolist()
+        of_a, of_b = list(map(str, a[i[0] : i[-1]].tolist())), list(map(str, b[k[0] : k[-1]].tolist()))
+        found.append(pa.array([f"{','.join(of_a[p - i[0] : q - i[0]])}|{','.join(of_b[r - k[0] : s - k[0]])}" for p, q, r, s in zip(i, i[1:], k, k[1:])], pa.string()))
+    return pa.concat_arrays(found)
+
+
+def texts_with_pair(word: np.ndarray, first: np.ndarray, words: Lists, links: Lists, n_pairs: int) -> np.ndarray:
+    """How many texts hold each pair, from the words of the texts, the groups of the words and the pairs of the groups. Some
+    texts are counted at a time."""
+    n, a = np.zeros(n_pairs, np.int64), 0
+    while a < len(first) - 1:
+        b = max(a + 1, int(np.searchsorted(first, first[a] + COUNTED, side="right")) - 1)
+        text, held = np.repeat(np.arange(b - a), np.diff(first[a : b + 1])), word[first[a] : first[b]]
+        for inner, size in ((words, len(links.size)), (links, n_pairs)):
+            text, held = np.divmod(np.unique(np.repeat(text, inner.size[held]) * max(1, size) + inner.of(held)), max(1, size))
+        n += np.bincount(held, minlength=n_pairs)
+        a = b
+    return n
+
+
+def pack(columns: dict) -> bytes:
+    table, out = pa.table(columns), pa.BufferOutputStream()
+    with pa.ipc.new_stream(out, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_table(table)
+    return out.getvalue().to_pybytes()
+
+
+def align_block(texts: pa.Array, tok: Tokenizers) -> tuple[list[bytes], bytes, bytes, bytes]:
+    """For each text its packed word numbers (none if it has no tokens), and the tables of words, groups and pairs."""
+    word, first, words = words_of(texts)
+    (a, n_a), (b, n_b) = encode_words(words, tok.encode_a), encode_words(words, tok.encode_b)
+    spelled = spelled_by(a, n_a, tok.a, words) & spelled_by(b, n_b, tok.b, words)
+    a, b = a[np.repeat(spelled, n_a)], b[np.repeat(spelled, n_b)]
+    end_a, end_b, x, y = overlaps(np.cumsum(tok.a.size[a]), np.cumsum(tok.b.size[b]))
+    cut_a, cut_b = np.r_[0, end_a + 1], np.r_[0, end_b + 1]
+    group = group_names(a, b, cut_a, cut_b).dictionary_encode()
+    number = group.indices.to_numpy().astype(np.int64)
+    shown = np.zeros(len(group.dictionary), np.int64)
+    shown[number[::-1]] = np.arange(len(number))[::-1]  # where each distinct group occurs first
+    n_groups = np.bincount(np.repeat(np.arange(len(words)), n_a * spelled)[end_a], minlength=len(words))
+    pairs, pair = np.unique(a[x] << 32 | b[y], return_inverse=True)
+    links = Lists(pair, np.bincount(np.searchsorted(end_a, x), minlength=len(end_a)))  # links are in the order of the groups
+    of_word, of_group = Lists(number, n_groups), Lists(links.of(shown), links.size[shown])
+    whole = np.logical_and.reduceat(spelled[word], first[:-1]) if len(first) > 1 else np.zeros(0, bool)
+    n = texts_with_pair(word[np.repeat(whole, np.diff(first))], np.r_[0, np.cumsum(np.diff(first) * whole)], of_word, of_group, len(pairs))
+    numbers = word.astype("<u4")
+    return ([numbers[i:j].tobytes() if w else b"" for i, j, w in zip(first, first[1:], whole)], pack({"groups": of_word.arrow()}),
+            pack({"name": group.dictionary, "n_a": np.diff(cut_a)[shown], "n_b": np.diff(cut_b)[shown], "pairs": of_group.arrow()}), pack({"pair": pairs, "n": n}))
 
 
 def align(df: DataFrame, vocabularies: tuple[bytes, bytes, bytes], text: str = "text", id_col: str = "doc_id") -> DataFrame:
-    """For each row its id, n_a and n_b (tokens), n_groups, n_links, and groups (the ids of each group, in order).
+    """For each row its id, n_a and n_b (tokens), n_groups, n_links, n_best, count_sum, and groups (the ids of each group, in order).
 
     A pair of tokens counts for as many texts as hold it linked. n_best are the links whose count is the highest that their
     first token has with any, ties included; count_sum is the sum of the counts over all links.
     """
-    dealt, _ = deal(df, text, F.col(id_col).alias("id"))
+    rows = df.select(F.col(id_col).alias("id"), F.col(text).alias("text"))
+    kind = dict(rows.dtypes)["id"]
 
-    def pairs_of(block: pa.Table) -> pa.Table:
-        found = Block(block["text"], vocabularies)
-        return pa.table([pa.array(np.full(len(found.pairs), block["block"][0].as_py())), pa.array((found.pairs >> 32).astype(np.int32)),
-                         pa.array((found.pairs & 0xFFFFFFFF).astype(np.int32)), pa.array(found.texts_with_pair())], names=["block", "a", "b", "n"])
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 32
+        for batch in batches:
+            for at, texts in pieces(batch.column("text"), BLOCK_BYTES):
+                words, *tables = align_block(texts, _tokenizers(vocabularies))
+                ids, number = batch.column("id").slice(at, len(texts)), number + 1
+                yield pa.RecordBatch.from_arrays([pa.array([number] * len(ids)), ids, pa.array(words, pa.binary()), *[pa.nulls(len(ids), pa.binary())] * 3], names=names)
+                yield pa.RecordBatch.from_arrays([pa.array([number]), pa.nulls(1, ids.type), pa.nulls(1, pa.binary()), *(pa.array([t], pa.binary()) for t in tables)], names=names)
 
-    def result(block: pa.Table, counts: pa.Table) -> pa.Table:
-        found = Block(block["text"], vocabularies)
-        key = counts["a"].to_numpy().astype(np.int64) << 32 | counts["b"].to_numpy()
-        order = np.argsort(key)  # the pairs of the block, which are in order there
-        n, best = counts["n"].to_numpy()[order], counts["best"].to_numpy()[order]
-        edge = np.r_[0, np.cumsum(found.n_links)]
+    names = ["block", "id", "words", "word_table", "group_table", "pair_table"]
+    # both uses below read all columns, so that Spark encodes and sends the blocks once
+    blocks = rows.mapInArrow(lambda batches: tidy(code(batches)), f"block long, id {kind}, words binary, word_table binary, group_table binary, pair_table binary").repartition("block")
 
-        def of_word(values: np.ndarray) -> np.ndarray:
-            return np.diff(np.r_[0, np.cumsum(values[found.pair])][edge])
+    def unpack(block: pa.Table, name: str) -> pa.Table:
+        return pa.ipc.open_stream(block[name].drop_null()[0].as_buffer()).read_all().combine_chunks()
 
-        columns = [found.sums(x) for x in (found.n_a, found.n_b, found.n_groups, found.n_links, of_word(best.astype(np.int64)), of_word(n))]
-        return pa.table([block["id"], *map(pa.array, columns), found.groups()], names=["id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"])
+    def pairs_of(block: pa.Table) -> pa.Table:
+        found = unpack(block, "pair_table")
+        pair = found["pair"].to_numpy()
+        return pa.table([pa.array(np.full(len(pair), block["block"][0].as_py())), pa.array((pair >> 32).astype(np.int32)), pa.array((pair & 0xFFFFFFFF).astype(np.int32)), found["n"]],
+                        names=["block", "a", "b", "n"])
 
-    pairs = dealt.groupBy("block").applyInArrow(pairs_of, "block long, a int, b int, n long")
+    def result(block: pa.Table, counts: pa.Table) -> pa.Table:
+        words, table, block = Lists.from_arrow(unpack(block, "word_table")["groups"]), unpack(block, "group_table"), block.filter(pc.is_valid(block["words"]))
+        order = np.argsort(counts["a"].to_numpy().astype(np.int64) << 32 | counts["b"].to_numpy())  # as the block numbers its pairs
+        pairs = Lists.from_arrow(table["pairs"])
+        packed = block["words"].to_pylist()
+        texts = Lists(np.frombuffer(b"".join(packed), "<u4").astype(np.int64), np.fromiter((len(p) // 4 for p in packed), np.int64, len(packed)))
+        of_group = [table["n_a"].to_numpy(), table["n_b"].to_numpy(), np.ones(len(table), np.int64), pairs.size,
+                    *(pairs.sums(counts[c].to_numpy().astype(np.int64)[order]) for c in ("best", "n"))]
+        semicolon = pa.scalar(";", pa.large_string())
+        in_words = pa.LargeListArray.from_arrays(pa.array(np.r_[words.first, len(words.values)]), table["name"].combine_chunks().cast(pa.large_string()).take(pa.array(words.values)))
+        in_texts = pa.LargeListArray.from_arrays(pa.array(np.r_[texts.first, len(texts.values)]), pc.binary_join(in_words, semicolon).take(pa.array(texts.values)))
+        return pa.table([block["id"], *(pa.array(texts.sums(words.sums(x))) for x in of_group), pc.binary_join(in_texts, semicolon).cast(pa.string())],
+                        names=["id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"])
+
+    pairs = blocks.groupBy("block").applyInArrow(pairs_of, "block long, a int, b int, n long")
     counted = pairs.withColumn("n", F.sum("n").over(Window.partitionBy("a", "b")))
     counted = counted.withColumn("best", F.col("n") == F.max("n").over(Window.partitionBy("a")))
-    kinds = dict(dealt.dtypes)
-    out = dealt.groupBy("block").cogroup(counted.groupBy("block")).applyInArrow(
-        result, f"id {kinds['id']}, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string")
+    out = blocks.groupBy("block").cogroup(counted.groupBy("block")).applyInArrow(
+        result, f"id {kind}, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string")
     return out.withColumnRenamed("id", id_col)

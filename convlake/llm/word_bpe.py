@@ -18,6 +18,7 @@ import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain, takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +32,8 @@ from convlake.llm.words import pieces, tidy, utf8
 VOCABULARY_FILE = "word_bpe_49k.json"
 #: Characters of a part, and the characters on each side of a cut that are encoded again at first.
 PART, WINDOW = 1 << 15, 1 << 6
-#: Text whose distinct words are encoded together.
-TOGETHER = 1 << 23
+#: Text whose distinct words are gathered, and words encoded at a time.
+TOGETHER, WORDS = 1 << 23, 1 << 14
 WHITE = " \t\n\v\f\r"
 #: Tokens end between white space (8) and anything else, and between an ASCII letter (1) and one of these signs (2).
 _KIND = np.zeros(256, np.uint8)
@@ -78,11 +79,13 @@ def encode_words(texts: pa.Array, vocabulary: str) -> pa.Array:
     is_cut[at] = True
     cuts = np.flatnonzero(is_cut)
     units = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(np.ascontiguousarray(data))).dictionary_encode()
-    found = [e.ids for e in _tokenizer(vocabulary).encode_batch_fast(units.dictionary.to_pylist(), add_special_tokens=False)]
-    size = np.fromiter(map(len, found), np.int64, len(found))
-    flat = np.fromiter((i for ids in found for i in ids), "<u4", int(size.sum()))
+    size, flat, encode = np.zeros(len(units.dictionary), np.int64), [np.zeros(0, "<u4")], _tokenizer(vocabulary).encode_batch_fast
+    for a in range(0, len(size), WORDS):  # few at a time, as their encodings take much more memory than their ids
+        found = [e.ids for e in encode(units.dictionary.slice(a, WORDS).to_pylist(), add_special_tokens=False)]
+        size[a : a + WORDS] = list(map(len, found))
+        flat.append(np.fromiter(chain.from_iterable(found), "<u4", int(size[a : a + WORDS].sum())))
     which = units.indices.to_numpy()
-    ids = flat[ragged((np.cumsum(size) - size)[which], size[which])]
+    ids = np.concatenate(flat)[ragged((np.cumsum(size) - size)[which], size[which])]
     ends = np.r_[0, np.cumsum(size[which])][np.searchsorted(cuts, at)]
     return pa.BinaryArray.from_buffers(pa.binary(), len(at) - 1, [None, pa.py_buffer((4 * ends).astype(np.int32)), pa.py_buffer(ids)])
 
@@ -159,32 +162,36 @@ def encode_texts(df: DataFrame, vocabulary: str, text: str = "text", ids: str =
     Texts longer than a part are encoded as rows of their own, one for each part. One text's ids come together in one task at
     the end, as its characters did when it was read.
     """
-    coded_type = "struct<ids: binary, starts: binary, ends: binary>"
     others = [c for c in df.columns if c not in (ids, text)]
+    spans = pa.struct([("ids", pa.binary()), ("starts", pa.binary()), ("ends", pa.binary())])
 
     @F.arrow_udf("binary")
     def whole(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return tidy(pa.concat_arrays([pa.array([], pa.binary()), *(encode_words(part, vocabulary) for _, part in pieces(batch, TOGETHER))]) for batch in batches)
 
-    @F.arrow_udf("array<struct<inside: boolean, part: string>>")
+    @F.arrow_udf("array<struct<inside: boolean, joins: boolean, part: string>>")
     def parts(texts: pa.Array) -> pa.Array:
-        return pa.array([[{"inside": inside, "part": part} for inside, part in cut(t, size)] for t in texts.to_pylist()],
-                        pa.list_(pa.struct([("inside", pa.bool_()), ("part", pa.string())])))
+        found = [list(cut(t, size)) for t in texts.to_pylist()]
+        return pa.array([[{"inside": inside, "joins": inside or after, "part": part} for (inside, part), after in zip(p, [*(i for i, _ in p[1:]), False])] for p in found],
+                        pa.list_(pa.struct([("inside", pa.bool_()), ("joins", pa.bool_()), ("part", pa.string())])))
 
-    @F.arrow_udf(coded_type)
+    @F.arrow_udf("struct<ids: binary, starts: binary, ends: binary>")
     def apart(texts: pa.Array) -> pa.Array:
-        found = (Coded.of(t, vocabulary) for t in texts.to_pylist())
-        return pa.array([{"ids": c.ids.tobytes(), "starts": c.starts.tobytes(), "ends": c.ends.tobytes()} for c in found],
-                        pa.struct([(name, pa.binary()) for name in ("ids", "starts", "ends")]))
+        found = (Coded.of(t, vocabulary) if t else None for t in texts.to_pylist())
+        return pa.array([c and {k: getattr(c, k).astype("<u4").tobytes() for k in ("ids", "starts", "ends")} for c in found], spans)
 
     @F.arrow_udf("binary")
     def joined(texts: pa.Array) -> pa.Array:
-        out = []
-        for rows in texts.to_pylist():
-            coded = [Coded(r["part"], *(np.frombuffer(r["c"][k], np.int64) for k in ("ids", "starts", "ends"))) for r in rows]
-            first = [i for i, r in enumerate(rows) if not r["inside"]] + [len(rows)]
-            out.append(b"".join(join_tree(coded[a:b], vocabulary, window).ids.astype("<u4").tobytes() for a, b in zip(first, first[1:])))
-        return pa.array(out, pa.binary())
+        def join(rows: list[dict]) -> Iterator[bytes]:
+            for i, r in enumerate(rows):
+                if not r["joins"]:
+                    yield r["ids"]
+                elif not r["inside"]:
+                    run = [r, *takewhile(lambda more: more["inside"], rows[i + 1 :])]
+                    coded = [Coded(x["part"], *(np.frombuffer(x["c"][k], "<u4").astype(np.int64) for k in ("ids", "starts", "ends"))) for x in run]
+                    yield join_tree(coded, vocabulary, window).ids.astype("<u4").tobytes()
+
+        return pa.array([b"".join(join(rows.as_py())) for rows in texts], pa.binary())
 
     length = F.coalesce(F.length(text), F.lit(0))
     short = df.where(length <= size).withColumn(ids, whole(F.col(text)))
@@ -192,8 +199,8 @@ def encode_texts(df: DataFrame, vocabulary: str, text: str = "text", ids: str =
     row = F.struct(*[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(others)], F.lit(0).alias("end"))
     cut_up = (df.where(length > size).select(F.xxhash64(text).alias("x"), F.monotonically_increasing_id().alias("k"), row.alias("row"), parts(F.col(text)).alias("p"))
               .select("x", "k", "row", F.posexplode("p").alias("no", "p")).repartition("x", "k", "no"))
-    coded = cut_up.select("x", "k", "row", "no", "p.inside", "p.part", apart(F.col("p.part")).alias("c"))
-    together = coded.groupBy("x", "k").agg(F.first("row").alias("row"), F.array_sort(F.collect_list(F.struct("no", "inside", "part", "c"))).alias("s"))
+    coded = cut_up.select("x", "k", "row", "no", "p.*", whole(F.when(~F.col("p.joins"), F.col("p.part"))).alias("ids"), apart(F.when(F.col("p.joins"), F.col("p.part"))).alias("c"))
+    together = coded.groupBy("x", "k").agg(F.first("row").alias("row"), F.array_sort(F.collect_list(F.struct("no", "inside", "joins", "part", "ids", "c"))).alias("s"))
     long = together.select(*[F.concat_ws("", "s.part").alias(text) if c == text else F.col(f"row.c{others.index(c)}").alias(c)
                              for c in df.columns if c != ids], joined(F.col("s")).alias(ids))
     return short.unionByName(long)
