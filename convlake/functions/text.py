@@ -15,7 +15,7 @@ def _c(col: Column | str) -> Column:
 
 def strip_ws(text: Column | str) -> Column:
     """Remove leading and trailing white space of any kind (spaces, tabs, line breaks)."""
-    return F.regexp_replace(_c(text), r"(?U)^\s+|\s+$", "")
+    return F.regexp_replace(_c(text), r"(?U)\A\s++|(?<!\s)\s++\z", "")
 
 
 def token_count(text: Column | str) -> Column:

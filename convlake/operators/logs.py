@@ -156,7 +156,7 @@ def progress_table(log: DataFrame) -> DataFrame:
         step.alias("step"),
         "loss",
         pat.record_value("line", "learning_rate").alias("learning_rate"),
-        F.round(100.0 * step / F.col("max_steps"), 1).alias("pct"),
+        F.round(F.try_divide(100.0 * step, F.col("max_steps")), 1).alias("pct"),
     )
 
 
@@ -225,18 +225,21 @@ def log_name_ts(log: DataFrame) -> DataFrame:
     return file_starts(log).select("log_path", "started", lag.cast("long").alias("lag_seconds"))
 
 
-def best_checkpoint(log: DataFrame) -> DataFrame:
-    """Lowest evaluation loss in each run's newest file, at step 5 x (loss points before the eval line)."""
-    newest = newest_paths(log)
+def evaluations(log: DataFrame, by: list[str]) -> DataFrame:
+    """Evaluation lines of the newest file per key, each at step 5 x (loss points before it)."""
+    newest = newest_paths(log, by)
     marked = log.filter(F.col("line").contains("loss'")).select(
-        "run_id", "log_path", "line_no", pat.loss_point("line").alias("loss"), pat.eval_loss("line").alias("eval_loss")
+        *by, "log_path", "line_no", pat.loss_point("line").alias("loss"), pat.eval_loss("line").alias("eval_loss")
     ).filter(F.col("loss").isNotNull() | F.col("eval_loss").isNotNull())
-    marked = unique_lines(marked, "run_id", "loss", "eval_loss").join(newest.select("log_path"), "log_path", "left_semi")
+    marked = unique_lines(marked, *by, "loss", "eval_loss").join(newest.select("log_path"), "log_path", "left_semi")
     counted = count_before(marked, ["log_path"], "line_no", F.col("loss").isNotNull(), name="_points_before")
-    evals = counted.filter(F.col("eval_loss").isNotNull()).withColumn(
-        "step", (F.col("_points_before") * STEPS_PER_POINT).cast("long"))
+    return counted.filter(F.col("eval_loss").isNotNull()).withColumn("step", (F.col("_points_before") * STEPS_PER_POINT).cast("long"))
+
+
+def best_checkpoint(log: DataFrame) -> DataFrame:
+    """The evaluated step with the lowest evaluation loss in each run's newest file."""
     best = F.min_by(F.struct("step", "eval_loss"), F.struct("eval_loss", "step"))
-    return evals.groupBy("run_id").agg(best.alias("b"), F.count(F.lit(1)).alias("evals")).select(
+    return evaluations(log, ["run_id"]).groupBy("run_id").agg(best.alias("b"), F.count(F.lit(1)).alias("evals")).select(
         "run_id", F.col("b.step").alias("best_step"), F.col("b.eval_loss").alias("best_eval_loss"), "evals"
     )
 

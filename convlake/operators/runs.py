@@ -55,7 +55,10 @@ def readable_summaries(files: DataFrame) -> DataFrame:
 
 def _flat(p: DataFrame) -> DataFrame:
     s = F.col("s")
-    train = F.coalesce(s["train_metrics"], s["metrics"])
+
+    def train(name: str) -> Column:
+        return F.coalesce(s["train_metrics"][name], s["metrics"][name])
+
     return p.select(
         "study_id",
         "iteration",
@@ -68,10 +71,10 @@ def _flat(p: DataFrame) -> DataFrame:
         s["config"]["lora_r"].alias("lora_r"),
         s["config"]["lora_alpha"].alias("lora_alpha"),
         s["config"]["dataset_path"].alias("dataset_path"),
-        train["loss"].alias("train_loss"),
-        train["avg_loss"].alias("train_avg_loss"),
-        train["perplexity"].alias("train_perplexity"),
-        train["num_steps"].alias("num_steps"),
+        train("loss").alias("train_loss"),
+        train("avg_loss").alias("train_avg_loss"),
+        train("perplexity").alias("train_perplexity"),
+        train("num_steps").alias("num_steps"),
         s["val_metrics"]["val_loss"].alias("val_loss"),
         s["val_metrics"]["val_perplexity"].alias("val_perplexity"),
         s["val_metrics"]["num_samples"].alias("val_samples"),
@@ -95,6 +98,11 @@ def latest_per_iteration(rows: DataFrame) -> DataFrame:
     return rows.groupBy("study_id", "iteration").agg(pick.alias("_w")).select("study_id", "iteration", "_w.*")
 
 
+def summary_losses(files: DataFrame) -> DataFrame:
+    """Each readable summary with its validation loss; also for streams."""
+    return _flat(readable_summaries(files)).select("study_id", "iteration", "modified", "path", "val_loss")
+
+
 def history(files: DataFrame) -> DataFrame:
     """Typed history: one row per (study_id, iteration), plus path, modified and perplexity."""
     return latest_per_iteration(_flat(readable_summaries(files)))

@@ -52,6 +52,27 @@ def kept_checkpoints(ckpt: DataFrame) -> DataFrame:
     )
 
 
+def retain_best_and_newest(files: DataFrame, evaluations: DataFrame) -> DataFrame:
+    """Each checkpoint folder with whether it is its owner's newest, holds its best model, and is therefore kept.
+
+    ``evaluations`` has owner, step and eval_loss. An evaluation scores the checkpoint saved last before it: the steps saved
+    by a run are few, so each evaluation looks its step up among them, and no run's evaluations have to be sorted.
+    """
+    name = paths.name("dir")
+    number = F.regexp_replace(F.regexp_extract(name, paths.CHECKPOINT_FOLDER, 1), "^0+(?=.)", "")
+    order = F.struct(F.length(number).alias("digits"), number.alias("n"), F.col("dir"))  # numbers of any length in order
+    folders = files.where(name.rlike(paths.CHECKPOINT_FOLDER)).groupBy(paths.parent("dir").alias("owner"), order.alias("at")).agg(
+        F.sum("length").alias("bytes"), F.max("modificationTime").alias("saved"))
+    saved = folders.groupBy("owner").agg(F.collect_list("at").alias("steps"), F.max_by("at", F.struct("saved", "at")).alias("newest_at"))
+    step = F.col("step").cast("string")
+    last = F.array_max(F.filter("steps", lambda s: F.struct(s["digits"], s["n"]) <= F.struct(F.length(step), step)))
+    scores = evaluations.join(saved, "owner").groupBy("owner", last.alias("at")).agg(F.min("eval_loss").alias("eval_loss")).where("at is not null")
+    best = scores.groupBy("owner").agg(F.min_by("at", F.struct("eval_loss", "at")).alias("best_at"))
+    plan = folders.join(saved.drop("steps"), "owner").join(scores, ["owner", "at"], "left").join(best, "owner", "left")
+    newest, is_best = F.col("at") == F.col("newest_at"), F.coalesce(F.col("at") == F.col("best_at"), F.lit(False))
+    return plan.select("owner", F.col("at.dir").alias("checkpoint"), "bytes", "eval_loss", newest.alias("newest"), is_best.alias("best"), (newest | is_best).alias("keep"))
+
+
 def retain_newest(files: DataFrame) -> DataFrame:
     ckpt = checkpoint_files(files)
     kept = kept_checkpoints(ckpt).select("owner", "kept_folder")
@@ -108,6 +129,31 @@ def retention_rules(files: DataFrame, rules=DEFAULT_RULES) -> DataFrame:
     )
 
 
+#: Files are spread over so many groups to meet the patterns that begin with a wildcard.
+ANYWHERE = 64
+
+
+def match_patterns(files: DataFrame, patterns: DataFrame) -> DataFrame:
+    """(path, pattern, length) for each pattern of a table that matches a file's whole path.
+
+    ``**`` stands for any characters, ``*`` for any but ``/``, and everything else for itself. A pattern begins with whole
+    folder names, which lead to its place in the tree of folders. Each file meets only the patterns at the folders
+    above it, so that the work does not grow with the number of patterns elsewhere.
+    """
+    folder = F.regexp_extract("pattern", r"(?s)\A((?:[^*/]*/)*)", 1)
+    literal = F.replace("pattern", F.lit("\\E"), F.lit("\\E\\\\E\\Q"))
+    anything = F.replace(literal, F.lit("**"), F.lit("\\E.{0,}\\Q"))
+    regex = F.concat(F.lit("(?s)\\A\\Q"), F.replace(anything, F.lit("*"), F.lit("\\E[^/]{0,}\\Q")), F.lit("\\E\\z"))
+    rules = patterns.select("pattern").where("pattern is not null").distinct().select("pattern", folder.alias("folder"), regex.alias("regex"))
+    groups = F.when(F.col("folder") == "", F.sequence(F.lit(0), F.lit(ANYWHERE - 1))).otherwise(F.array(F.lit(0)))
+    names = F.split("path", "/")
+    above = F.transform(F.sequence(F.lit(0), F.size(names) - 1), lambda n: F.when(n == 0, "").otherwise(F.concat(F.array_join(F.slice(names, 1, n), "/"), F.lit("/"))))
+    placed = files.select("path", "length", F.explode(above).alias("folder")).withColumn(
+        "group", F.when(F.col("folder") == "", F.pmod(F.xxhash64("path"), F.lit(ANYWHERE)).cast("int")).otherwise(0))
+    met = placed.join(rules.withColumn("group", F.explode(groups)), ["folder", "group"])
+    return met.where(F.expr("path rlike regex")).select("path", "pattern", "length")
+
+
 def storage_by_dir(files: DataFrame) -> DataFrame:
     agg = files.groupBy(paths.top("path").alias("top")).agg(
         F.count(F.lit(1)).alias("files"), F.sum("length").cast("long").alias("bytes")

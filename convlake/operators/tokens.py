@@ -164,6 +164,47 @@ def ngram_perplexity(corpus: DataFrame, n: int = 100) -> DataFrame:
     ).withColumn("perplexity", F.exp("loss"))
 
 
+DISCOUNT = 0.75  # taken from each count for words that were not seen in a place
+
+
+def bigram_model(pairs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Counts of an interpolated Kneser-Ney model from pairs of neighbouring words (dataset, v, w): of each pair, of what follows
+    v, of how many words come before w, and of all."""
+    seen = pairs.groupBy("dataset", "v", "w").agg(F.count(F.lit(1)).alias("c"))
+    after = seen.groupBy("dataset", "v").agg(F.sum("c").alias("c_v"), F.count(F.lit(1)).alias("n_v"))
+    before = seen.groupBy("dataset", "w").agg(F.count(F.lit(1)).alias("m_w"))
+    return seen, after, before, before.groupBy("dataset").agg(F.sum("m_w").alias("pairs"), F.count(F.lit(1)).alias("words"))
+
+
+def bigram_probability(pairs: DataFrame, model: tuple[DataFrame, DataFrame, DataFrame, DataFrame]) -> DataFrame:
+    """Distinct pairs with p, the probability of w after v. All words together and one unknown word share a total of 1."""
+    seen, after, before, total = model
+    found = pairs.join(total, "dataset").join(seen, ["dataset", "v", "w"], "left").join(after, ["dataset", "v"], "left").join(before, ["dataset", "w"], "left")
+
+    def left_of(count: str):
+        return F.greatest(F.coalesce(F.col(count), F.lit(0)) - DISCOUNT, F.lit(0.0))
+
+    anywhere = (left_of("m_w") + DISCOUNT * F.col("words") / (F.col("words") + 1)) / F.col("pairs")
+    p = F.when(F.col("c_v").isNull(), anywhere).otherwise((left_of("c") + DISCOUNT * F.col("n_v") * anywhere) / F.col("c_v"))
+    return found.select("dataset", "v", "w", p.alias("p"))
+
+
+def bigram_perplexity(corpus: DataFrame) -> DataFrame:
+    """Loss and perplexity of all held-out conversations under a word-order model of their dataset's train lines.
+
+    Each distinct pair of held-out words is looked up once, however many lines have it.
+    """
+    base = readable_conversations(corpus.filter(F.col("version") == 0), "dataset", "split", "line_id")
+    words = base.select("dataset", "split", "line_id", tokens(conversation_text(F.col("conv"))).alias("t"))
+    # an empty word, which no text has, stands before the first one
+    pair = F.explode(F.arrays_zip(F.concat(F.array(F.lit("")), F.slice("t", 1, F.greatest(F.size("t") - 1, F.lit(0)))).alias("v"), F.col("t").alias("w")))
+    pairs = words.where(F.size("t") > 0).select("dataset", "split", "line_id", pair.alias("p")).select("dataset", "split", "line_id", "p.v", "p.w")
+    held = pairs.where("split <> 'train'").groupBy("dataset", "split", "line_id", "v", "w").agg(F.count(F.lit(1)).alias("k"))
+    known = bigram_probability(held.select("dataset", "v", "w").distinct(), bigram_model(pairs.where("split = 'train'")))
+    lines = held.join(known, ["dataset", "v", "w"]).groupBy("dataset", "split", "line_id").agg((F.sum(-F.log("p") * F.col("k")) / F.sum("k")).alias("loss"))
+    return lines.groupBy("dataset", "split").agg(F.count(F.lit(1)).alias("samples"), F.avg("loss").alias("loss")).withColumn("perplexity", F.exp("loss"))
+
+
 # Reference SQL (DuckDB dialect) over corpus_lines.
 EPOCH_ACCOUNTING_SQL = """
 SELECT dataset, version, count(*) AS rows, 8 AS effective_batch, ceil(count(*) / 8)::BIGINT AS steps_per_epoch,

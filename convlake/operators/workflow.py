@@ -11,6 +11,7 @@ from convlake.operators.logs import file_starts
 ONCE = {"training": (20, 30), "evaluation": (5, 5), "head analysis": (5, 10), "pruning": (5, 5), "evaluation after pruning": (5, 5)}
 FURTHER_ITERATION = {"training": (20, 30), "evaluation": (5, 5)}
 RECOVERY = (10, 10)
+TRAINING_LOG = r"(^|/)training_[0-9]{8}_[0-9]{6}\.log\z"
 
 
 def phase_budget(log: DataFrame, requests: DataFrame) -> DataFrame:
@@ -22,8 +23,8 @@ def phase_budget(log: DataFrame, requests: DataFrame) -> DataFrame:
     pairs = log.select("study_id", "run_id").distinct()
     recovered = requests.filter(F.col("stage") == "recovered").select("run_id", F.lit(1).alias("_r")).distinct()
     runs = pairs.join(recovered, "run_id", "left").groupBy("study_id").agg(F.count(F.lit(1)).alias("runs"), F.count("_r").alias("recoveries"))
-    minutes = file_starts(log, "study_id").groupBy("study_id").agg(
-        (F.coalesce(F.sum(F.unix_micros("file_mtime") - F.unix_micros("started")), F.lit(0)) / 6e7).alias("logged_minutes"))
+    logged = F.when(F.col("log_path").rlike(TRAINING_LOG), F.unix_micros("file_mtime") - F.unix_micros("started"))
+    minutes = file_starts(log, "study_id").groupBy("study_id").agg((F.coalesce(F.sum(logged), F.lit(0)) / 6e7).alias("logged_minutes"))
 
     def planned(side: int) -> tuple:
         once, further = (sum(m[side] for m in phases.values()) for phases in (ONCE, FURTHER_ITERATION))

@@ -104,6 +104,10 @@ def approx_distinct_conversations(spark: SparkSession, base: str) -> DataFrame:
     return corpus.approx_distinct_conversations(_lines(spark, base))
 
 
+def bigram_perplexity(spark: SparkSession, base: str) -> DataFrame:
+    return tokens.bigram_perplexity(read_table(spark, base, "corpus_lines"))
+
+
 def ngram_perplexity(spark: SparkSession, base: str, n: int = 100) -> DataFrame:
     return tokens.ngram_perplexity(_lines(spark, base), n)
 

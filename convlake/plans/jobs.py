@@ -140,6 +140,14 @@ def plan_retention(spark: SparkSession, base: str, out_dir: str | None = None) -
     return plan.select("path", "action", "rule")
 
 
+def plan_best_and_newest(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Which checkpoint folders to keep: each run output's newest and its best by evaluation loss. No folder is touched."""
+    evaluated = logs.evaluations(read_table(spark, base, "log_lines"), ["study_id", "iteration"])
+    owner = F.concat(F.lit("outputs/s"), "study_id", F.lit("/iter_"), "iteration")
+    plan = storage.retain_best_and_newest(read_table(spark, base, "file_inventory"), evaluated.select(owner.alias("owner"), "step", "eval_loss"))
+    return _parquet(plan, f"{out_dir or fresh_dir(spark, 'checkpoints')}/plan")
+
+
 def write_release_manifest(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """The files of each study's best model, and the studies whose best model has none. Nothing is copied or deleted."""
     out = out_dir or fresh_dir(spark, "release")
