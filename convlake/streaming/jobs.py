@@ -1,8 +1,11 @@
 """Structured Streaming jobs over growing tables.
 
-Each micro-batch drops the rows it repeats, compares the rest with the stored rows of the same part (the day in a log's
-name, the day of a reading), and stores what is new. Results are then computed again for the windows, runs or owners that
-got new rows, and for no others. A row therefore counts however late it comes, and no state has to be kept for it.
+Each micro-batch drops the rows it repeats and those that are stored already, and stores what is new. Which stored rows could
+be meant is known from the stretches that each earlier batch covers, such as the line numbers of a log: lines that go on where
+a log had ended are compared with nothing. A row counts however late it comes, and no state has to be kept for it.
+
+Windows, sessions and best values are stored as the contribution of each batch, from its new rows alone. Readers add the
+contributions up, so a batch never reads old results, however long the job has been running.
 
 Every job takes a ``work`` folder that holds its checkpoints, rows and results; running a job again with the same
 folder resumes where it stopped. Without one, a fresh folder under spark.checkpoint.dir is used.
@@ -32,23 +35,42 @@ def _work(spark: SparkSession, work: str | None, label: str) -> str:
 
 
 def _log_day() -> Column:
-    """The day in a log's name; all copies of a line share it."""
-    return F.regexp_extract("log_path", r"(\d{8})_\d{6}", 1)
+    """The day in a log's name; all copies of a line share it. (An empty name of a part would be read back as null.)"""
+    day = F.regexp_extract("log_path", r"(\d{8})_\d{6}", 1)
+    return F.when(day == "", "undated").otherwise(day)
+
 
+def follow(source: DataFrame, work: str, key: list[str], part: Column, results: dict[ChangelogSink, Results] | None = None,
+           series: str = "log_path", position: str = "line_no") -> DataFrame:
+    """Store each distinct row of a stream once and keep the results up to date; returns all stored rows.
 
-def follow(source: DataFrame, work: str, key: list[str], part: Column, results: dict[ChangelogSink, Results] | None = None) -> DataFrame:
-    """Store each distinct row of a stream once and keep the results up to date; returns all stored rows."""
+    Copies of a row share its part, series and position. Only batches whose positions in a series overlap with the new ones
+    are searched for copies.
+    """
     spark = source.sparkSession
     table = BatchTable(spark, f"{work}/rows", source.schema)
+    covered = BatchTable(spark, f"{work}/covered", source.select(series, F.col(position).alias("low"), F.col(position).alias("high")).schema)
+
+    def stretches(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("part", series).agg(F.min(position).alias("low"), F.max(position).alias("high"))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        new = batch.dropDuplicates(key).withColumn("part", part).withColumn("_key", F.struct(*key))
+        new = batch.dropDuplicates(key).withColumn("part", part).persist()
         parts = [r["part"] for r in new.select("part").distinct().collect()]  # days, not rows
-        before = table.read().filter((F.col("batch") < batch_id) & F.col("part").isin(parts)).select(F.struct(*key).alias("_key"))
-        table.write(new.join(before, "_key", "left_anti").drop("_key"), batch_id)
+        earlier = covered.read().filter((F.col("batch") < batch_id) & F.col("part").isin(parts)).alias("old")
+        overlap = earlier.join(stretches(new).alias("new"), ["part", series]).filter("old.low <= new.high and new.low <= old.high")
+        batches = [r["batch"] for r in overlap.select("batch").distinct().collect()]
+        unseen = new
+        if batches:
+            before = table.read().filter(F.col("part").isin(parts) & F.col("batch").isin(batches)).select(F.struct(*key).alias("_key"))
+            unseen = new.withColumn("_key", F.struct(*key)).join(before, "_key", "left_anti").drop("_key")
+        table.write(unseen, batch_id)
+        new.unpersist()
         stored = table.read().filter(F.col("batch") <= batch_id)
+        added = stored.filter(F.col("batch") == batch_id)
+        covered.write(stretches(added), batch_id)
         for sink, result in (results or {}).items():
-            sink.write(result(stored, stored.filter(F.col("batch") == batch_id)), batch_id)
+            sink.write(result(stored, added), batch_id)
 
     run_available(source.writeStream.foreachBatch(on_batch), f"{work}/_checkpoints/rows")
     return table.read().drop("batch", "part")
@@ -75,73 +97,66 @@ def log_stream_monitor(spark: SparkSession, base: str, work: str | None = None)
     return rows.select("run_id", "log_path", "line_no", "written_at", "loss")
 
 
-def _windows(spark: SparkSession, base: str, work: str, schema: str, length: str, slide: str, *measures: Column) -> DataFrame:
-    """Measures of the loss points in each run's windows."""
-    sink = ChangelogSink(spark, f"{work}/windows", schema, ["run_id", "window_start"])
+def _windows(spark: SparkSession, base: str, work: str, length: str, slide: str) -> DataFrame:
+    """Loss points in each run's windows, added up over the batches."""
+    latest = "struct<written_at: timestamp, log_path: string, line_no: bigint>"
+    sink = ChangelogSink(spark, f"{work}/windows", f"run_id bigint, window_start timestamp, points bigint, total double, least double, last double, last_at {latest}", ["run_id", "window_start"])
 
-    def in_windows(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("w", F.window("written_at", length, slide)).withColumn("window_start", F.col("w.start")).drop("w")
+    def share(_: DataFrame, new: DataFrame) -> DataFrame:
+        at = F.struct("written_at", "log_path", "line_no")
+        return new.groupBy("run_id", F.window("written_at", length, slide).alias("w")).agg(
+            F.count(F.lit(1)).alias("points"), F.sum("loss").alias("total"), F.min("loss").alias("least"), F.max_by("loss", at).alias("last"), F.max(at).alias("last_at")
+        ).withColumn("window_start", F.col("w.start")).drop("w")
 
-    def result(stored: DataFrame, new: DataFrame) -> DataFrame:
-        touched = in_windows(new).select("run_id", "window_start").distinct()
-        return in_windows(stored).join(touched, ["run_id", "window_start"], "left_semi").groupBy("run_id", "window_start").agg(*measures)
-
-    follow(_points(spark, base), work, LOG_KEY, _log_day(), {sink: result})
-    return sink.current()
+    follow(_points(spark, base), work, LOG_KEY, _log_day(), {sink: share})
+    return sink.written().groupBy("run_id", "window_start").agg(
+        F.sum("points").alias("points"), (F.sum("total") / F.sum("points")).alias("mean_loss"), F.min("least").alias("min_loss"), F.max_by("last", "last_at").alias("last_loss"))
 
 
 def stream_loss_tumbling(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
-    last = F.max_by("loss", F.struct("written_at", "log_path", "line_no"))
-    schema = "run_id bigint, window_start timestamp, points bigint, mean_loss double, min_loss double, last_loss double"
-    return _windows(spark, base, _work(spark, work, "stream_loss_tumbling"), schema, "1 hour", "1 hour",
-                    F.count(F.lit(1)).alias("points"), F.avg("loss").alias("mean_loss"), F.min("loss").alias("min_loss"), last.alias("last_loss"))
+    return _windows(spark, base, _work(spark, work, "stream_loss_tumbling"), "1 hour", "1 hour")
 
 
 def stream_loss_sliding(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
-    schema = "run_id bigint, window_start timestamp, points bigint, mean_loss double"
-    return _windows(spark, base, _work(spark, work, "stream_loss_sliding"), schema, "30 minutes", "10 minutes",
-                    F.count(F.lit(1)).alias("points"), F.avg("loss").alias("mean_loss"))
-
+    return _windows(spark, base, _work(spark, work, "stream_loss_sliding"), "30 minutes", "10 minutes").drop("min_loss", "last_loss")
 
-def sessions(lines: DataFrame, gap_minutes: int) -> DataFrame:
-    """Sessions of each run, which end where no line follows within the gap.
 
-    Lines are summed up per minute first, so that the ordered part of a run grows with its duration and not its lines.
-    """
-    gap = F.expr(f"interval {gap_minutes} minutes")
-    minutes = lines.groupBy("run_id", F.date_trunc("minute", "written_at").alias("minute")).agg(
-        F.min("written_at").alias("first"), F.max("written_at").alias("last"), F.count(F.lit(1)).alias("lines"))
-    by_time = Window.partitionBy("run_id").orderBy("minute")
-    starts = F.coalesce(F.col("first") >= F.lag("last").over(by_time) + gap, F.lit(True))
-    numbered = minutes.withColumn("starts", starts.cast("int")).withColumn("no", F.sum("starts").over(by_time))
-    return numbered.groupBy("run_id", "no").agg(F.min("first").alias("session_start"), (F.max("last") + gap).alias("session_end"),
-                                                F.sum("lines").alias("lines")).drop("no")
+def join_spans(spans: DataFrame, gap_minutes: int) -> DataFrame:
+    """Spans of time (run_id, first, last, lines) joined wherever one begins within the gap after those before it."""
+    before = Window.partitionBy("run_id").orderBy("first", "last").rowsBetween(Window.unboundedPreceding, -1)
+    starts = F.coalesce(F.col("first") >= F.max("last").over(before) + F.expr(f"interval {gap_minutes} minutes"), F.lit(True))
+    numbered = spans.withColumn("starts", starts.cast("int")).withColumn("no", F.sum("starts").over(Window.partitionBy("run_id").orderBy("first", "last")))
+    return numbered.groupBy("run_id", "no").agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("lines").alias("lines")).drop("no")
 
 
 def stream_sessions(spark: SparkSession, base: str, work: str | None = None, gap_minutes: int = 30) -> DataFrame:
-    """Sessions of each run's lines, closed by a silence of at least the gap. A late line may join two sessions, so all
-    sessions of its run are written again."""
+    """Sessions of each run's lines, closed by a silence of at least the gap.
+
+    Each batch stores the sessions of its own lines. Reading joins those that touch, so a late line may still join two. Lines
+    are summed up per minute first: the ordered part of a run grows with its duration and not its lines.
+    """
     work = _work(spark, work, "stream_sessions")
-    schema = "run_id bigint, session_start timestamp, session_end timestamp, lines bigint"
-    sink = ChangelogSink(spark, f"{work}/sessions", schema, ["run_id"])
-    follow(_lines(spark, base).drop("line"), work, LOG_KEY, _log_day(),
-           {sink: lambda stored, new: sessions(stored.join(new.select("run_id").distinct(), "run_id", "left_semi"), gap_minutes)})
-    return sink.current()
+    sink = ChangelogSink(spark, f"{work}/sessions", "run_id bigint, first timestamp, last timestamp, lines bigint", ["run_id"])
 
+    def share(_: DataFrame, new: DataFrame) -> DataFrame:
+        minutes = new.groupBy("run_id", F.date_trunc("minute", "written_at").alias("minute")).agg(
+            F.min("written_at").alias("first"), F.max("written_at").alias("last"), F.count(F.lit(1)).alias("lines"))
+        return join_spans(minutes.drop("minute"), gap_minutes)
 
-def stream_best_so_far(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
-    """The lowest loss of each run; earlier results and new points are enough to find it."""
-    work = _work(spark, work, "stream_best_so_far")
-    schema = "run_id bigint, best_loss double, best_log_path string, best_line_no bigint, points bigint"
-    sink = ChangelogSink(spark, f"{work}/best", schema, ["run_id"])
+    follow(_lines(spark, base).drop("line"), work, LOG_KEY, _log_day(), {sink: share})
+    gap = F.expr(f"interval {gap_minutes} minutes")
+    return join_spans(sink.written(), gap_minutes).select("run_id", F.col("first").alias("session_start"), (F.col("last") + gap).alias("session_end"), "lines")
 
-    def result(stored: DataFrame, new: DataFrame) -> DataFrame:
-        best = F.min_by(F.struct("loss", "log_path", "line_no"), F.struct("loss", "written_at", "log_path", "line_no"))
-        rows = stored.join(new.select("run_id").distinct(), "run_id", "left_semi").groupBy("run_id").agg(best.alias("b"), F.count(F.lit(1)).alias("points"))
-        return rows.select("run_id", F.col("b.loss").alias("best_loss"), F.col("b.log_path").alias("best_log_path"), F.col("b.line_no").alias("best_line_no"), "points")
 
-    follow(_points(spark, base), work, LOG_KEY, _log_day(), {sink: result})
-    return sink.current()
+def stream_best_so_far(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
+    """The lowest loss of each run, found among the lowest of each batch."""
+    work = _work(spark, work, "stream_best_so_far")
+    best = F.struct("loss", "written_at", "log_path", "line_no")
+    sink = ChangelogSink(spark, f"{work}/best", "run_id bigint, best struct<loss: double, written_at: timestamp, log_path: string, line_no: bigint>, points bigint", ["run_id"])
+    follow(_points(spark, base), work, LOG_KEY, _log_day(),
+           {sink: lambda _, new: new.groupBy("run_id").agg(F.min(best).alias("best"), F.count(F.lit(1)).alias("points"))})
+    return sink.written().groupBy("run_id").agg(F.min("best").alias("b"), F.sum("points").alias("points")).select(
+        "run_id", F.col("b.loss").alias("best_loss"), F.col("b.log_path").alias("best_log_path"), F.col("b.line_no").alias("best_line_no"), "points")
 
 
 GAUGE_KEY = ["host", "ts", "run_id", "utilisation", "allocated_bytes", "reserved_bytes", "total_bytes"]
@@ -168,7 +183,7 @@ def gauge_stream_alerts(spark: SparkSession, base: str, work: str | None = None,
         was_open = sink.current(batch_id["batch"] if batch_id else 0).filter("open").select(*keys)
         return rows.filter("open").unionByName(rows.filter(~F.col("open")).join(was_open, keys, "left_semi"))
 
-    follow(source, work, GAUGE_KEY, F.date_format("ts", "yyyyMMdd"), {sink: result})
+    follow(source, work, GAUGE_KEY, F.date_format("ts", "yyyyMMdd"), {sink: result}, "host", "ts")
     return sink.current().filter("open").drop("open")
 
 
@@ -190,7 +205,7 @@ def _follow_checkpoints(spark: SparkSession, base: str, work: str) -> tuple[Chan
             F.max("modificationTime").alias("last_saved"), F.count(F.lit(1)).alias("files"), F.sum("length").alias("bytes"))
         return folders.join(kept_checkpoints(files).select("owner", F.col("kept_folder").alias("superseded_by")), "owner").filter("checkpoint <> superseded_by")
 
-    follow(source, work, ["path", "modificationTime", "length"], F.pmod(F.xxhash64("owner"), F.lit(64)).cast("string"), {newest: kept, old: superseded})
+    follow(source, work, ["path", "modificationTime", "length"], F.pmod(F.xxhash64("owner"), F.lit(64)).cast("string"), {newest: kept, old: superseded}, "owner", "modificationTime")
     return newest, old
 
 

@@ -42,6 +42,10 @@ class ChangelogSink:
     def write(self, rows: DataFrame, batch_id: int) -> None:
         rows.write.mode("overwrite").parquet(f"{self.root}/batch={batch_id}")
 
+    def written(self) -> DataFrame:
+        """The rows of all batches, for results that add up."""
+        return self.spark.read.schema(f"{self.schema}, batch long").parquet(self.root).drop("batch")
+
     def current(self, before: int | None = None) -> DataFrame:
         """All rows that hold, or those that held before a batch."""
         rows = self.spark.read.schema(f"{self.schema}, batch long").parquet(self.root)

@@ -194,6 +194,23 @@ def test_rows_a_month_late_count(spark):
     assert sorted((r.host, r.samples) for r in found["gauge_stream_alerts"]) == [("h0", 3), ("h1", 1)]
 
 
+def test_logs_without_a_date_count_once_after_a_restart(spark):
+    """Log lines made up for the test; the second delivery repeats the first and adds a line between and one after."""
+    from datetime import datetime, timedelta
+
+    src, work = tempfile.mkdtemp(prefix="stream-src-"), tempfile.mkdtemp(prefix="stream-work-")
+    for n, numbers in enumerate([[1, 3], [1, 2, 3, 4]]):
+        lines = [(1, "run.log", i, datetime(2025, 5, 1) + timedelta(minutes=25 * i), f"{{'loss': '{i}.5'}}") for i in numbers]
+        spark.createDataFrame(lines, "run_id long, log_path string, line_no long, written_at timestamp, line string").coalesce(1).write.parquet(f"{src}/log_lines-{n}.parquet")
+        found = {name: getattr(st, name)(spark, src, f"{work}/{name}").collect() for name in (
+            "log_stream_monitor", "stream_dedup", "stream_loss_tumbling", "stream_loss_sliding", "stream_sessions", "stream_best_so_far")}
+        assert len(found["log_stream_monitor"]) == len(found["stream_dedup"]) == len(numbers)
+        assert sum(r.points for r in found["stream_loss_tumbling"]) == len(numbers)
+        assert sum(r.points for r in found["stream_loss_sliding"]) == 3 * len(numbers)
+        assert [(r.best_loss, r.points) for r in found["stream_best_so_far"]] == [(1.5, len(numbers))]
+        assert [r.lines for r in found["stream_sessions"]] == ([4] if n else [1, 1])  # the late line joins two sessions
+
+
 def test_superseded_in_any_order(spark):
     """A listing made up for the test, delivered with the newest folder first."""
     from datetime import datetime
