@@ -28,6 +28,8 @@ from convlake.llm.words import pieces, tidy
 PRETOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: The same for the regex package, whose \\s also has four control characters that are not white space in Unicode.
 _BOUNDARIES = regex.compile(PRETOKEN.replace(r"\S", r"\P{White_Space}").replace(r"\s", r"\p{White_Space}"))
+#: White space that the encoder's own matcher would not survive, as it goes back and forth in it.
+_LONG_SPACE = regex.compile(r"\p{White_Space}{4096,}")
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 CHUNK, OVERLAP = 1 << 16, 1 << 10
 
@@ -45,6 +47,16 @@ def _encoding(ranks: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte-bpe", pat_str=PRETOKEN, mergeable_ranks=table, special_tokens={})
 
 
+def token_ids(text: str, encoding: tiktoken.Encoding) -> list[int]:
+    """The ids of a text. Long white space is a pre-token of its own, apart from its last character if text follows."""
+    ids, at = [], 0
+    for run in _LONG_SPACE.finditer(text) if len(text) >= 4096 else ():
+        end = run.end() - (run.end() < len(text))
+        ids += encoding.encode_ordinary(text[at : run.start()]) + encoding._encode_single_piece(text[run.start() : end])
+        at = end
+    return ids + encoding.encode_ordinary(text[at:])
+
+
 def _each(f: Callable, values: pa.Array) -> pa.Array:
     """f of each value as binary; null and empty values give nothing. Only a piece at a time is held as Python objects."""
     return pa.concat_arrays([pa.array([], pa.binary()), *(pa.array([f(v) if v else b"" for v in part.to_pylist()], pa.binary()) for _, part in pieces(values))])
@@ -55,8 +67,8 @@ def encode(text: Column, ranks: bytes) -> Column:
 
     @F.arrow_udf("binary")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        to_ids = _encoding(ranks).encode_ordinary
-        return tidy(_each(lambda t: np.array(to_ids(t), "<u4").tobytes(), batch) for batch in batches)
+        encoding = _encoding(ranks)
+        return tidy(_each(lambda t: np.array(token_ids(t, encoding), "<u4").tobytes(), batch) for batch in batches)
 
     return run(text)
 

@@ -6,8 +6,9 @@ part of the test item is its coverage. As matches may come in any order, passage
 found as well.
 
 Words are compared in lower case and without ASCII signs. In scripts that put no spaces between words, such as Chinese,
-Japanese and Thai, each character counts as a word, and their own signs are left out as well. An item with fewer than `least` words is too short to be
-recognised and is never found. Null or empty texts have no leaks. An item that occurs twice is reported twice.
+Japanese and Thai, each character counts as a word, and their own signs are left out as well. An item with fewer than `least`
+words is found where all of its words stand in a row. An item without words is never found. Null or empty texts have no
+leaks. An item that occurs twice is reported twice.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from convlake.llm.words import pieces, run_owner, runs, tidy, words
+from convlake.llm.words import Words, pieces, run_owner, runs, tidy, words
 
 #: A tile has at least this many words; an item counts as leaked from this coverage on.
 LEAST_WORDS, LEAST_COVERAGE = 5, 0.6
@@ -56,6 +57,12 @@ class TestItems:
         seeds = runs(self.names, self.least)[place]
         order = np.argsort(seeds, kind="stable")
         self.seeds, self.seed_item, self.seed_at = seeds[order], owner[place][order], place[order]
+        #: items too short for a run, by their number of words: the names of the whole items in order, and the items
+        size, self.short = np.diff(self.at), {}
+        for k in range(1, self.least):
+            if len(items := np.flatnonzero(size == k)):
+                whole = runs(self.names, k)[self.at[items]]
+                self.short[k] = whole[order := np.argsort(whole, kind="stable")], items[order]
         #: most runs of a document are ruled out by their lowest bits alone
         self.maybe = np.zeros(1 << 22, bool)
         self.maybe[(self.seeds & np.uint64(len(self.maybe) - 1)).astype(np.int64)] = True
@@ -108,8 +115,20 @@ def tiles(document: np.ndarray, item: np.ndarray, least: int, usable: np.ndarray
         most = length
 
 
-def leaks(text: Column, items: TestItems, coverage: float = LEAST_COVERAGE) -> Column:
-    """For each text, an array of the items it leaks: number of the item, its coverage and the number of tiles."""
+def short_leaks(named: Words, items: TestItems) -> Iterator[tuple[int, int]]:
+    """Texts and the short items whose words stand in a row in them."""
+    for k, (whole, numbers) in items.short.items():
+        names, owner = runs(named.names, k), run_owner(named.at, k)
+        near = np.flatnonzero((owner >= 0) & np.isin(names, whole))
+        first = np.searchsorted(whole, names[near], "left")
+        count = np.searchsorted(whole, names[near], "right") - first
+        found = np.unique(np.repeat(owner[near], count) * len(items.ids) + numbers[np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())])
+        yield from zip(*(x.tolist() for x in np.divmod(found, len(items.ids))))
+
+
+def leaks(text: Column, items: TestItems, coverage: float = LEAST_COVERAGE, short: bool = True) -> Column:
+    """For each text, an array of the items it leaks: number of the item, its coverage and the number of tiles. Without `short`,
+    items of fewer words than a tile are passed over."""
 
     def found(part: pa.Array) -> Iterator[list[dict]]:
         named = _names(part)
@@ -126,6 +145,8 @@ def leaks(text: Column, items: TestItems, coverage: float = LEAST_COVERAGE) -> C
         pair, doc_run, seed = pair[order], doc_run[order], seed[order]
         cuts = np.flatnonzero(np.r_[True, pair[1:] != pair[:-1], True]) if len(pair) else [0]
         hits: list[list[dict]] = [[] for _ in range(len(part))]
+        for d, i in short_leaks(named, items) if short else ():
+            hits[d].append({"item": i, "coverage": 1.0, "tiles": 1})
         for a, b in zip(cuts[:-1], cuts[1:]):
             d, i = divmod(int(pair[a]), len(items.ids))
             size = int(items.at[i + 1] - items.at[i])
@@ -165,8 +186,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, text: str = "text", i
 
 
 def drop_leaks(documents: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str = "item_id", coverage: float = LEAST_COVERAGE,
-               least: int = LEAST_WORDS) -> DataFrame:
-    """The documents that leak no test item, with their columns."""
+               least: int = LEAST_WORDS, short: bool = False) -> DataFrame:
+    """The documents that leak no test item, with their columns. Items of fewer than `least` words drop a document only with
+    `short`: a few words in a row occur in many clean texts."""
     for items in read_items(benchmark, item_id=item_id, least=least):
-        documents = documents.where(F.size(leaks(F.col(text), items, coverage)) == 0)
+        documents = documents.where(F.size(leaks(F.col(text), items, coverage, short)) == 0)
     return documents

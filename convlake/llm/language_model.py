@@ -2,8 +2,9 @@
 
 A word is produced in two steps: a latent state picks a word class, and the class picks the word by how often the corpus
 has it. Classes come from the first and last letters of a word, so their number is fixed however many words there are.
-Baum-Welch trains the states: each task counts, for its texts, how often states are expected to follow each other and to
-pick each class; Spark adds the counts up, and the next round starts from their shares. The scaled forward recursion then
+Baum-Welch trains the states on all texts: each task counts, for its texts, how often states are expected to follow each other
+and to pick each class, and adjusts its copy of the model as it goes; Spark adds the counts up, and the next round starts
+from their shares, until the texts' likelihood settles. The scaled forward recursion then
 gives the exact probability of a whole text.
 
 Words are runs of anything but ASCII white space, with A-Z in lower case; every text ends with an end token. A word that the
@@ -26,8 +27,10 @@ from convlake.llm.words import Words, mix, pieces, words
 from convlake.session import fresh_dir
 
 CLASSES, STATES = 1 << 10, 8
-#: Training reads texts in stretches of this many tokens, each beginning anew; scoring reads them whole.
+#: Training reads texts in stretches of this many tokens, so that many advance side by side; scoring reads them whole.
 STRETCH = 256
+#: Text after which a task adjusts its own copy of the model, and what it then keeps of the counts before.
+STEP_BYTES, KEEP = 1 << 18, 0.7
 _CLASS_SHIFT = np.uint64(54)
 END = np.uint64(0)
 PACKED = "bucket long, packed binary"
@@ -57,9 +60,9 @@ class HiddenMarkov:
     move: np.ndarray
     emit: np.ndarray
 
-    def _steps(self, classes: np.ndarray, begins: np.ndarray, length: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    def _steps(self, classes: np.ndarray, begins: np.ndarray, length: np.ndarray, first: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """For each position, in texts ordered from long to short: state probabilities, their scale, and the classes."""
-        state = np.tile(self.start, (len(begins), 1))
+        state = np.tile(self.start, (len(begins), 1)) if first is None else first
         for i in range(int(length[0]) if len(length) else 0):
             n = int(np.searchsorted(-length, -i, side="left"))
             here = classes[begins[:n] + i]
@@ -76,11 +79,14 @@ class HiddenMarkov:
             out[order[: len(scale)]] += np.log10(scale)
         return out
 
-    def expected(self, classes: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """Expected counts given these sequences: of first states, of moves, and of classes by state, in one array."""
+    def expected(self, classes: np.ndarray, at: np.ndarray, opens: np.ndarray | None = None) -> np.ndarray:
+        """Expected counts given these sequences: of first states, of moves, and of classes by state, in one array; then the
+        log10 probability of all. Sequences that do not open a text begin in any state, as often as it occurs."""
         length = np.diff(at)
         order = np.argsort(-length, kind="stable")
-        steps = list(self._steps(classes, at[:-1][order], length[order]))
+        opening = np.ones(len(order), bool) if opens is None else opens[order]
+        usual = self.start @ np.linalg.matrix_power(self.move, 64)
+        steps = list(self._steps(classes, at[:-1][order], length[order], np.where(opening[:, None], self.start, usual)))
         after = np.ones((len(order), len(self.start)))
         moves, shares = np.zeros_like(self.move), []
         for i in range(len(steps) - 1, -1, -1):
@@ -93,7 +99,8 @@ class HiddenMarkov:
                 after[:n] = ahead @ self.move.T
         seen, share = np.concatenate([s[2] for s in reversed(steps)]), np.concatenate(shares)
         picks = np.stack([np.bincount(seen, share[:, k], minlength=len(self.emit)) for k in range(len(self.start))], axis=1)
-        return np.concatenate([shares[-1].sum(axis=0), (moves * self.move).ravel(), picks.ravel()])
+        likelihood = sum(np.log10(scale).sum() for _, scale, _ in steps)
+        return np.concatenate([shares[-1][opening].sum(axis=0), (moves * self.move).ravel(), picks.ravel(), [likelihood]])
 
     @classmethod
     def from_counts(cls, counts: np.ndarray, states: int, classes: int) -> HiddenMarkov:
@@ -104,40 +111,39 @@ class HiddenMarkov:
         return cls((start + 0.01) / (start + 0.01).sum(), move / move.sum(axis=1, keepdims=True), emit / emit.sum(axis=0))
 
 
-def baum_welch(df: DataFrame, text: str, model: HiddenMarkov) -> HiddenMarkov:
-    """One round over all texts. The counts have a fixed size, whatever the corpus."""
+def baum_welch(df: DataFrame, text: str, model: HiddenMarkov) -> tuple[HiddenMarkov, float]:
+    """One round over all texts: the new model, and the log10 probability of a token in this round. The counts have a fixed size,
+    whatever the corpus."""
+    states, classes = len(model.start), len(model.emit)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = 0
+        total, recent, own = 0, 0, model
         for batch in batches:
-            for _, part in pieces(batch.column(0)):
+            for _, part in pieces(batch.column(0), STEP_BYTES):
                 names, at = token_names(words(part, lower=True))
-                inside = np.arange(0, len(names), STRETCH)
-                total = total + model.expected(class_of(names), np.union1d(np.union1d(at, inside), [len(names)]))
+                cuts = np.union1d(np.union1d(at, np.arange(0, len(names), STRETCH)), [len(names)])
+                found = own.expected(class_of(names), cuts, np.isin(cuts[:-1], at))
+                total, recent = total + found, recent * KEEP + found
+                own = HiddenMarkov.from_counts(recent[:-1], states, classes)
         if not np.isscalar(total):
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], names=["k", "v"])
 
     found = df.select(text).mapInArrow(count, "k long, v double").groupBy("k").agg(F.sum("v").alias("v")).toPandas()
-    counts = np.zeros(model.start.size + model.move.size + model.emit.size)
+    counts = np.zeros(states + states * states + classes * states + 1)
     counts[found.k] = found.v
-    return HiddenMarkov.from_counts(counts, len(model.start), len(model.emit))
+    return HiddenMarkov.from_counts(counts[:-1], states, classes), counts[-1] / max(1.0, counts[states + states * states : -1].sum())
 
 
-def train(df: DataFrame, text: str = "text", states: int = STATES, first_rounds: int = 10, rounds: int = 2, first_texts: int = 2000) -> HiddenMarkov:
-    """Random states are first told apart on about `first_texts` texts, then trained on all of them for `rounds` rounds."""
+def train(df: DataFrame, text: str = "text", states: int = STATES, settled: float = 0.01) -> HiddenMarkov:
+    """States that begin at random, trained on all texts until a round gains less than `settled` in the log10 probability of a
+    token."""
     draw = np.random.default_rng(1)
     stay = np.ones((states, states)) + 20 * states * np.eye(states)  # states that last take on kinds of text
     model = HiddenMarkov.from_counts(np.concatenate([np.ones(states), stay.ravel(), draw.gamma(0.5, 1.0, CLASSES * states)]), states, CLASSES)
-    n = df.count()
-    if not n:
-        return model
-    at = fresh_dir(df.sparkSession, "first-texts")
-    df.where(F.pmod(F.xxhash64(text), F.lit(1 << 30)) <= int((1 << 30) * min(1, first_texts / n))).select(text).coalesce(8).write.mode("overwrite").parquet(at)
-    sample = df.sparkSession.read.parquet(at)
-    for _ in range(first_rounds):
-        model = baum_welch(sample, text, model)
-    for _ in range(rounds):
-        model = baum_welch(df, text, model)
+    before, now = -np.inf, -1e9
+    while now - before >= settled:
+        before = now
+        model, now = baum_welch(df, text, model)
     return model
 
 

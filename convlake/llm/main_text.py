@@ -55,17 +55,20 @@ ENDS_PARAGRAPH = CONTAINERS | BLOCKS | ASIDE
 #: The host's choice stands alone if it has at least one part in so many of the text that the page's own choice has.
 FAIR_SHARE = 10
 
+#: Elements whose class, id or role may tell that they surround an article. Headings, paragraphs and what is inside them never do.
+JUDGED = CONTAINERS - {"html", "body", "main", "article"} | {"ul", "ol", "dl", "table"}
+
 Block = tuple[str, str, int, bool]  # path of the container, text, characters outside links, whether it is a heading
 
 
 def _is_aside(tag: str, attributes: str) -> bool:
-    if tag in ASIDE:
-        return True
-    if not attributes or tag in ("html", "body", "main", "article"):
-        return False
-    if _HIDDEN.search(attributes):
-        return True
-    for found in _LABELS.finditer(attributes):
+    """Whether an element surrounds an article by what it is, or is hidden."""
+    return tag in ASIDE or bool(attributes and tag not in ("html", "body", "main", "article") and _HIDDEN.search(attributes))
+
+
+def _is_named_aside(tag: str, attributes: str) -> bool:
+    """Whether a container surrounds an article by its name."""
+    for found in _LABELS.finditer(attributes) if attributes and tag in JUDGED else ():
         words = re.split(r"[-_\s]+", (found[1] or found[2] or found[3] or "").lower())
         if any(w in ASIDE_WORDS and (i == 0 or words[i - 1] not in ("has", "with", "no")) for i, w in enumerate(words)):
             return True
@@ -78,10 +81,15 @@ def _step(tag: str, attributes: str) -> str:
     return f"{tag}.{name}" if name else tag
 
 
-def blocks(page: str) -> list[Block]:
-    """The page's blocks of text in order, without what surrounds an article. White space within a block is one space."""
+def blocks(page: str, kept: frozenset[int] = frozenset()) -> list[Block]:
+    """The page's blocks of text in order, without what surrounds an article. White space within a block is one space.
+
+    A container whose name tells that it surrounds an article, but which leaves next to no text outside, is the page itself
+    and stays, as `kept` says for those found so far by where they begin.
+    """
     out: list[Block] = []
-    stack: list[tuple[str, str, bool]] = []  # open elements: tag, path, whether what is inside is left out
+    stack: list[tuple[str, str, int]] = []  # open elements: tag, path, and where the container begins that is left out (1: by its tag; 0: none)
+    left_out: dict[int, int] = defaultdict(int)  # characters in containers that are left out by name
     buffer: list[str] = []
     linked = 0
     at = 0
@@ -97,7 +105,9 @@ def blocks(page: str) -> list[Block]:
 
     def take(text: str) -> None:
         nonlocal linked
-        if text and not (stack and stack[-1][2]):
+        if stack and stack[-1][2]:
+            left_out[stack[-1][2]] += len(text) - text.count(" ")
+        elif text:
             buffer.append(text)
             if any(s[0] == "a" for s in stack[-3:]):
                 linked += len(text)
@@ -131,10 +141,15 @@ def blocks(page: str) -> list[Block]:
             take(" ")
         if tag in VOID:
             continue
-        path, hidden = (stack[-1][1], stack[-1][2]) if stack else ("", False)
-        stack.append((tag, f"{path}/{_step(tag, attributes)}" if tag in CONTAINERS else path, hidden or _is_aside(tag, attributes)))
+        path, hidden = (stack[-1][1], stack[-1][2]) if stack else ("", 0)
+        hidden = hidden or int(_is_aside(tag, attributes)) or (at if at not in kept and _is_named_aside(tag, attributes) else 0)
+        stack.append((tag, f"{path}/{_step(tag, attributes)}" if tag in CONTAINERS else path, hidden))
     take(page[at:])
     close_block()
+    left_out.pop(1, None)
+    largest = max(left_out, key=left_out.get, default=0)
+    if left_out[largest] > FAIR_SHARE * sum(len(text) for _, text, _, _ in out):
+        return blocks(page, kept | {largest})
     return out
 
 

@@ -73,10 +73,17 @@ def test_token_ids_are_those_of_the_whole_text(table, odd_rows):
         assert all(bytes(r.back).decode() == (r.text or "") for r in found)
 
 
+@pytest.mark.parametrize("text", ["a" + " " * 9000 + "b", " " * 5000, "a\n" + "\n \t" * 3000 + "!", "x" + "\u3000" * 6000 + "y  z"])
+def test_long_white_space(text):
+    encoding = bpe._encoding(bpe.read_ranks())
+    assert bpe.token_ids(text, encoding) == encoding.encode_ordinary(text)
+    assert encoding.decode(bpe.token_ids(text.replace(" ", " " * 300), encoding)) == text.replace(" ", " " * 300)
+
+
 def test_likelihoods(table, odd_rows):
     rows = [*odd_rows, *enumerate(random_texts(12), 100)]
     corpus = [(i, t) for i, t in rows if i != 6]
-    model = language_model.train(table(corpus), first_rounds=2, rounds=1)
+    model = language_model.train(table(corpus), settled=0.1)
     counts = Counter(w for _, t in corpus for w in [*WORD.findall(lower(t)), None])
     n, v = sum(counts.values()), len(counts)
     found = language_model.score(table(rows), table(corpus), model).collect()
@@ -182,7 +189,9 @@ def test_leaks_in_any_order(table, odd_rows, spark):
     items = spark.createDataFrame([(1, SENTENCE), (1, SENTENCE), (2, None), (3, "the quick"), (4, "nothing of this is in any text here")], "item_id int, text string")
     rows = [*odd_rows, (20, moved), (21, " ".join(words[:8])), (22, "Well: " + SENTENCE.replace(" ", ", ").upper())]
     found = decontaminate.find_leaks(table(rows), items).collect()
-    assert Counter((r.doc_id, r.item_id, r.tiles) for r in found) == Counter({(5, 1, 1): 4, (6, 1, 1): 2, (None, 1, 1): 2, (10, 1, 1): 2, (20, 1, 2): 2, (22, 1, 1): 2})
+    assert Counter((r.doc_id, r.item_id, r.tiles) for r in found) == Counter({(5, 1, 1): 4, (6, 1, 1): 2, (None, 1, 1): 2, (10, 1, 1): 2, (20, 1, 2): 2, (22, 1, 1): 2,
+                                                                                (5, 3, 1): 2, **{(i, 3, 1): 1 for i in (6, None, 10, 20, 21, 22)}})
+    assert Counter(r.doc_id for r in decontaminate.drop_leaks(table(rows), items, short=True).collect()) == Counter([1, 2, 3, 4, 7, 8, 9])
     assert Counter(r.doc_id for r in decontaminate.drop_leaks(table(rows), items).collect()) == Counter([1, 2, 3, 4, 7, 8, 9, 21])
     assert decontaminate.find_leaks(table(rows), items.limit(0)).count() == 0
 

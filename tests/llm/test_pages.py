@@ -81,3 +81,18 @@ def test_rarer_kinds_of_pages_keep_their_article(pages):
     rows += [(8, "http://a.org/", other % LONG), (9, "http://a.org/", usual % ("Line", LONG))]
     found = {r.page_id: r.text for r in main_text.extract(pages(rows)).collect()}
     assert found == {**dict.fromkeys(range(5), LONG.strip()), 8: LONG.strip(), 9: f"Line\n\n{LONG.strip()}"}
+
+
+@pytest.mark.parametrize("page", [
+    '<body><div class="sidebar-right site"><nav>home</nav><h1>Title</h1><p>{}</p></div></body>',
+    '<body><div id="alert-story"><h1>Title</h1><p>{}</p></div><div class="ad">buy</div></body>',
+    '<body><article><h2 class="section-header">Title</h2><p>{}</p><div class="comments">nice</div></article></body>',
+    '<body><article><h1>Title</h1><p><span class="search">{}</span></p><ul class="menu"><li>home</li></ul></article></body>'])
+def test_names_of_elements_do_not_hide_an_article(page):
+    """Pages made up for the test."""
+    assert [b[1] for b in main_text.blocks(page.format(LONG))] == ["Title", " ".join(LONG.split())]
+
+
+def test_long_comments_are_left_out():
+    comments = f'<div class="comments"><p>{LONG}</p><p>{LONG}</p></div>'
+    assert [b[1] for b in main_text.blocks(f"<article><p>{LONG}</p>{comments}</article>")] == [" ".join(LONG.split())]
