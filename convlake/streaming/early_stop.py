@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from convlake.operators.runs import summary_losses
@@ -49,7 +50,7 @@ class EarlyStop(StatefulProcessor):
         self.patience = patience
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.losses = handle.getMapState("losses", "iteration int", "modified timestamp, path string, val_loss double")
+        self.losses = handle.getMapState("losses", "iteration int", "modified long, path string, val_loss double")
 
     def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
         for r in rows:
@@ -66,7 +67,8 @@ def live_early_stop(spark: SparkSession, base: str, work: str | None = None, pat
     improvement, null while the study should go on. Running it again with the same ``work`` folder resumes."""
     work = work.rstrip("/") if work else fresh_dir(spark, "live_early_stop")
     sink = ChangelogSink(spark, f"{work}/signals", SIGNAL, ["study_id"])
-    signals = summary_losses(stream_table(spark, base, "iteration_files", files_per_batch)).groupBy("study_id").transformWithState(
+    summaries = summary_losses(stream_table(spark, base, "iteration_files", files_per_batch)).withColumn("modified", F.unix_micros("modified"))
+    signals = summaries.groupBy("study_id").transformWithState(
         EarlyStop(patience), SIGNAL, "Update", "None")
     provider = spark.conf.get(PROVIDER)
     spark.conf.set(PROVIDER, ROCKSDB)  # the only one that holds this kind of state

@@ -107,8 +107,8 @@ def test_skill_usage(spark, base):
             obj = json.loads(args)
             vals = [v for v in obj.values()] if isinstance(obj, dict) else []
             names = [m.group(1) for v in vals if isinstance(v, str) for m in [re.search(r"skills/([^/]+)/SKILL\.md", v)] if m]
-            if names:
-                s = stats.setdefault(min(names), [0, set(), 0])
+            for name in set(names):
+                s = stats.setdefault(name, [0, set(), 0])
                 s[0] += 1
                 s[1].add(r["line_id"])
                 s[2] += len(calls) - 1 - no
