@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from convlake.llm.frequent_keys import add_values
+
 #: Groups into which the copies of one text are dealt before they meet.
 SALTS = 32
 
@@ -40,13 +42,14 @@ def duplicate_groups(df: DataFrame, text: str = "text", id_col: str = "doc_id",
     kept and text_sha256 (the digest).
 
     A row finds its group by two independent hashes of its text. The texts themselves have been compared by then; should
-    two different ones agree in both hashes, the job stops rather than mix them up.
+    two different ones agree in both hashes, the job stops rather than mix them up. The rows of a
+    very frequent text do not meet in one task.
     """
     keys = [F.col("d"), F.xxhash64("t").alias("x")]
     same = F.when(F.count("*") == 1, F.max("keep")).otherwise(F.raise_error(F.lit("two texts share both hashes")).cast("long"))
     groups = _winners(df, text, id_col, digest).groupBy(*keys).agg(same.alias("keep"), F.max("n").alias("n"))
     rows = df.select(F.col(id_col).alias("id"), digest(F.col(text)).alias("d"), F.coalesce(F.col(text), F.lit("")).alias("t")).select("id", *keys)
-    return rows.join(groups, ["d", "x"]).select(
+    return add_values(rows, groups.withColumn("times", F.col("n")), ["d", "x"], "times", df.count(), ["id"]).select(
         F.col("id").alias(id_col), F.col("keep").alias("keep_id"), F.col("n").alias("group_size"),
         F.col("id").eqNullSafe(F.col("keep")).alias("kept"), F.col("d").alias("text_sha256"))
 

@@ -17,7 +17,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from sample_text import SENTENCE
 
-from convlake.llm import (bpe, decontaminate, exact_dedup, language_id, language_model, near_dedup, repeats, toxicity)
+from convlake.llm import (bpe, decontaminate, exact_dedup, frequent_keys, language_id, language_model, near_dedup, repeats, toxicity)
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -158,6 +158,37 @@ def test_near_duplicates(table, odd_rows, monkeypatch, cell):
         assert near_dedup.near_duplicates(df.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize(("shared", "of"), [(3, 4), (6, 8), (12, 16), (24, 32), (30, 40), (33, 44)])
+def test_similar_sets_of_few_shingles_share_a_band(shared, of):
+    draw = np.random.default_rng(of)
+    pairs = draw.integers(0, 1 << 64, (20_000, of), np.uint64)
+    half = (of - shared) // 2
+    keys = []
+    for sets in (pairs[:, : shared + half], np.delete(pairs, np.s_[shared : shared + half], axis=1)):
+        keys.append([np.frombuffer(k, np.uint64) for k in near_dedup.band_keys(sets.ravel(), np.arange(0, sets.size + 1, sets.shape[1]), 75)])
+    assert all(set(a.tolist()) & set(b.tolist()) for a, b in zip(*keys))
+
+
+def test_large_groups_lose_no_link(table, monkeypatch):
+    monkeypatch.setattr(near_dedup, "CELL", 300)
+    draw = random.Random(4)
+    plain = [f"w{i}" for i in range(60)]
+    chain = [plain[i : i + 40] for i in range(0, 20, 2)]  # neighbours are similar, the ends are not
+    rows = [(i, " ".join([*draw.choice(chain), f"end{i}"])) for i in range(200)]
+    apart = [f"v{i}" for i in range(40)]
+    rows += [(1000 + i, " ".join([*apart, f"end{i}"])) for i in range(30)]
+    found = {r.doc_id: r.component_id for r in near_dedup.near_duplicates(table(rows)).collect()}
+    assert found == {i: 0 if i < 1000 else 1000 for i, _ in rows}
+
+
+def test_frequent_keys(spark):
+    rows = spark.createDataFrame([(i, None if i % 7 == 0 else 5 if i % 2 else i) for i in range(3000)], "id int, k long")
+    values = rows.where("k is not null and k % 3 <> 1").groupBy("k").agg(F.count("*").alias("times"), (F.col("k") * 2).alias("v"))
+    found = frequent_keys.add_values(rows, values, ["k"], "times", 3000, ["id"])
+    assert found.columns == ["id", "k", "v"]
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, rows.join(values.drop("times"), "k", "left").select("id", "k", "v").collect()))
+
+
 def test_components(spark):
     links = [(i, i + 1) for i in range(40)] + [(50, 60), (60, 55), (70, 70)]
     found = near_dedup.components(spark.createDataFrame(links, "a long, b long"))
