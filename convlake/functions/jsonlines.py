@@ -90,6 +90,19 @@ def readable_conversations(corpus, *keep: str):
     return with_conversation(corpus.select(*cols)).filter("readable").drop("raw", "readable")
 
 
+def kinds_besides_text(raw: Column | str) -> Column:
+    """Positions and types of the ``from`` and ``value`` entries that are neither texts nor null, such as numbers; parsed
+    turns hold these as text. Empty for most lines, which are not parsed for this."""
+    turns = F.get(F.from_json(F.concat(F.lit("["), _c(raw), F.lit("]")), "array<struct<conversations: array<variant>>>", STRICT_JSON), 0)["conversations"]
+
+    def kind(turn: Column, place: Column, name: str) -> Column:
+        found = F.schema_of_variant(F.try_variant_get(turn, f"$.{name}", "variant"))
+        return F.when(~found.isin("STRING", "VOID"), F.concat_ws(" ", place, F.lit(name), found))
+
+    kinds = F.flatten(F.transform(turns, lambda t, i: F.array(kind(t, i, "from"), kind(t, i, "value"))))
+    return F.when(_c(raw).rlike(r'"(from|value)"\s*:\s*[^"\s]'), F.coalesce(F.array_join(kinds, ","), F.lit(""))).otherwise("")
+
+
 def is_json_object_text(text: Column | str, options: dict | None = None) -> Column:
     """Trimmed text is exactly one JSON object; used for tool calls and tool results."""
     t = _c(text)

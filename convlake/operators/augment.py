@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from convlake.functions.jsonlines import STRICT_JSON, readable_conversations, with_conversation
-from convlake.operators.corpus import conversation_digest
+from convlake.operators.corpus import conversation_digest, digested_lines
 from convlake.operators.ordering import number_within
 
 TEMPLATE_KEY = ["family", "key"]
@@ -181,8 +181,7 @@ def template_balance(corpus: DataFrame, templates: DataFrame) -> DataFrame:
     depends on the catalog alone.
     """
     catalog = unique_templates(templates).select(*TEMPLATE_KEY, "in_mix", conversation_digest("turns").alias("digest"))
-    lines = readable_conversations(corpus.filter(F.col("split") == "train"), "dataset", "version").select(
-        "dataset", "version", conversation_digest().alias("digest"))
+    lines = digested_lines(corpus.filter(F.col("split") == "train"), "dataset", "version")
     known = catalog.select(F.col("digest").alias("template")).distinct()
     counts = lines.join(known, F.col("digest") == F.col("template"), "left").groupBy("dataset", "version", "template").agg(F.count("*").alias("n"))
     versions = counts.groupBy("dataset", "version").agg(

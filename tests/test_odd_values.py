@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from convlake.functions.text import strip_ws
-from convlake.operators import evaluate, logs, runs, trajectory, workflow
+from convlake.operators import corpus, evaluate, logs, runs, trajectory, workflow
 
 LOG = "run_id long, study_id long, iteration int, log_path string, file_mtime timestamp, line_no long, line string"
 
@@ -45,3 +45,11 @@ def test_trimming_takes_linear_time(spark):
     begin = time.monotonic()
     assert [r.t for r in df.collect()] == [t.strip() for t in texts]
     assert time.monotonic() - begin < 20
+
+
+def test_numbers_and_texts_are_no_copies(spark):
+    values = ['1', '"1"', '"1"', '{"a": 1}', r'"{\"a\":1}"', '1', '"x", "note": {"value": 2}', '"x"', 'null', '"\\"value\\": 3"']
+    lines = [(i, '{"conversations": [5, {"from": "human", "value": %s}]}' % v) for i, v in enumerate(values)]
+    lines += [(20, '{"conversations": [5, {"from": "human"}]}'), (21, '{"conversations": []}'), (22, "{}"), (23, '{"value": 1')]
+    df = spark.createDataFrame([("d", 0, *line) for line in lines], "dataset string, version int, line_id long, raw string")
+    assert {(r.first_line_id, r.copies) for r in corpus.dup_audit(df).collect()} == {(0, 2), (1, 2), (6, 2), (8, 2), (21, 2)}
