@@ -128,9 +128,9 @@ def train(documents: DataFrame, labels: DataFrame, text: str = "text", id_col: s
 
     A word beginning is an insult if at least `least_texts` toxic texts have it and it is `least_odds` times as frequent
     in toxic texts as in others. Of beginnings that contain each other the shortest is kept. Without labelled texts
-    nothing is an insult, and all texts get the score 0.5.
+    nothing is an insult, and all texts get the score 0.5. Labels other than 0 and 1 are passed over.
     """
-    chosen = F.broadcast(labels.where(F.col(toxic).isNotNull()).join(documents.select(id_col), id_col, "left_semi").orderBy(F.xxhash64(id_col)).limit(texts)
+    chosen = F.broadcast(labels.where(F.col(toxic).cast("int").isin(0, 1)).join(documents.select(id_col), id_col, "left_semi").orderBy(F.xxhash64(id_col)).limit(texts)
                          .groupBy(F.col(id_col).alias("labelled")).agg(F.max(toxic).alias("y")))
     sample = documents.join(chosen, F.col(id_col) == F.col("labelled")).select(F.lower(F.coalesce(text, F.lit(""))).alias("t"), F.col("y").cast("int").alias("y")).coalesce(64)
 

@@ -114,7 +114,7 @@ def test_toxicity(table, odd_rows, spark):
     draw = random.Random(5)
     plain = SENTENCE.split()
     rows = [(i, " ".join(draw.choices(plain, k=30) + (["grumpelwick" + draw.choice("aeiou")] if i % 5 == 0 else []) + draw.choices(plain, k=9))) for i in range(300)]
-    labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i, _ in rows], "doc_id long, toxic int")
+    labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i, _ in rows] + [(1, 2), (2, -1), (3, None)], "doc_id long, toxic int")
     model = toxicity.train(table(rows[:200]), labels)
     found = table(rows[200:]).select("doc_id", toxicity.score(F.col("text"), model).alias("s")).collect()
     assert all((r.s >= 0.5) == (r.doc_id % 5 == 0) for r in found)
