@@ -9,6 +9,7 @@ import tempfile
 from datetime import datetime, timedelta
 
 from convlake.operators import runs
+from convlake.sources.growing_files import GrowingFilesReader
 from convlake.streaming.early_stop import live_early_stop, stop_signal
 from convlake.streaming.log_files import follow_log_files
 
@@ -38,6 +39,14 @@ def test_each_loss_point_once_while_files_grow(spark):
         assert len(found) == len(want) and {tuple(r) for r in found} == want
 
 
+def test_short_files_share_a_task():
+    start, end = {"a.log": 10}, {"a.log": 30, **{f"b{k}.log": 20 for k in range(8)}, "long.log": 250}
+    tasks = [t.stretches for t in GrowingFilesReader("/logs", ".log", 100).partitions(start, end)]
+    assert [sum(s.end - s.first for s in t) for t in tasks] == [100, 80, 100, 100, 50]
+    read = {path: sorted((s.first, s.end) for t in tasks for s in t if s.path == path) for path in end}
+    assert read == {"a.log": [(10, 30)], **{f"b{k}.log": [(0, 20)] for k in range(8)}, "long.log": [(0, 100), (100, 200), (200, 250)]}
+
+
 def test_early_stop_in_any_order(spark):
     draw, src, work = random.Random(8), tempfile.mkdtemp(prefix="stream-src-"), tempfile.mkdtemp(prefix="stream-work-")
     rows = []
