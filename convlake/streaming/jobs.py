@@ -64,11 +64,12 @@ def follow(source: DataFrame, work: str, key: list[str], part: Column, results:
         if batches:
             before = table.read().filter(F.col("part").isin(parts) & F.col("batch").isin(batches)).select(F.struct(*key).alias("_key"))
             unseen = new.withColumn("_key", F.struct(*key)).join(before, "_key", "left_anti").drop("_key")
-        table.write(unseen, batch_id)
+        # In ranges, a part has few files however many tasks there are, and several tasks write a large part.
+        table.write(unseen.repartitionByRange("part", series, position), batch_id)
         new.unpersist()
         stored = table.read().filter(F.col("batch") <= batch_id)
         added = stored.filter(F.col("batch") == batch_id)
-        covered.write(stretches(added), batch_id)
+        covered.write(stretches(added).repartitionByRange("part", series), batch_id)
         for sink, result in (results or {}).items():
             sink.write(result(stored, added), batch_id)
 

@@ -211,6 +211,21 @@ def test_logs_without_a_date_count_once_after_a_restart(spark):
         assert [r.lines for r in found["stream_sessions"]] == ([4] if n else [1, 1])  # the late line joins two sessions
 
 
+def test_a_batch_of_many_days_is_stored_in_few_files(spark):
+    """Log lines made up for the test: 20 days with 40 loss points each."""
+    from datetime import datetime, timedelta
+    from pathlib import Path
+
+    src, work = tempfile.mkdtemp(prefix="stream-src-"), tempfile.mkdtemp(prefix="stream-work-")
+    days = [datetime(2025, 5, 1) + timedelta(days=n) for n in range(20)]
+    lines = [(n, f"runs/s{n}/training_{day:%Y%m%d_%H%M%S}.log", i, day + timedelta(minutes=i), f"{{'loss': '{i}.5'}}") for n, day in enumerate(days) for i in range(40)]
+    spark.createDataFrame(lines, "run_id long, log_path string, line_no long, written_at timestamp, line string").write.parquet(f"{src}/log_lines.parquet")
+    assert st.log_stream_monitor(spark, src, work).count() == len(lines)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    for stored in ("rows", "covered"):
+        assert len(days) <= len(list(Path(work, stored).rglob("*.parquet"))) < len(days) + tasks
+
+
 def test_superseded_in_any_order(spark):
     """A listing made up for the test, delivered with the newest folder first."""
     from datetime import datetime
