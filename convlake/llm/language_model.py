@@ -104,8 +104,9 @@ class HiddenMarkov:
 
     @classmethod
     def from_counts(cls, counts: np.ndarray, states: int, classes: int) -> HiddenMarkov:
-        """Shares of the counts. Each class keeps a small part of every state, so that no text is impossible."""
-        start, move, emit = np.split(counts, [states, states + states * states])
+        """Shares of the counts; what `expected` adds after them is passed over. Each class keeps a small part of every state, so
+        that no text is impossible."""
+        start, move, emit, _ = np.split(counts, np.cumsum([states, states * states, classes * states]))
         move, emit = move.reshape(states, states) + 0.01, emit.reshape(classes, states)
         emit = emit + 0.01 * (emit.sum(axis=1, keepdims=True) + 1) / states
         return cls((start + 0.01) / (start + 0.01).sum(), move / move.sum(axis=1, keepdims=True), emit / emit.sum(axis=0))
@@ -124,14 +125,14 @@ def baum_welch(df: DataFrame, text: str, model: HiddenMarkov) -> tuple[HiddenMar
                 cuts = np.union1d(np.union1d(at, np.arange(0, len(names), STRETCH)), [len(names)])
                 found = own.expected(class_of(names), cuts, np.isin(cuts[:-1], at))
                 total, recent = total + found, recent * KEEP + found
-                own = HiddenMarkov.from_counts(recent[:-1], states, classes)
+                own = HiddenMarkov.from_counts(recent, states, classes)
         if not np.isscalar(total):
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], names=["k", "v"])
 
     found = df.select(text).mapInArrow(count, "k long, v double").groupBy("k").agg(F.sum("v").alias("v")).toPandas()
     counts = np.zeros(states + states * states + classes * states + 1)
     counts[found.k] = found.v
-    return HiddenMarkov.from_counts(counts[:-1], states, classes), counts[-1] / max(1.0, counts[states + states * states : -1].sum())
+    return HiddenMarkov.from_counts(counts, states, classes), counts[-1] / max(1.0, counts[states + states * states : -1].sum())
 
 
 def train(df: DataFrame, text: str = "text", states: int = STATES, settled: float = 0.01) -> HiddenMarkov:
